@@ -30,6 +30,15 @@ JOB_PATHS: dict[str, str] = {
     "latest_notifications": "certloom.plans.reports:latest_notifications_job",
     "employee_directory": "certloom.plans.reports:employee_directory_job",
     "department_headcount": "certloom.plans.reports:department_headcount_job",
+    "department_compliance_matrix": "certloom.plans.compliance:department_compliance_matrix_job",
+    "manager_compliance_view": "certloom.plans.compliance:manager_compliance_view_job",
+    "employee_self_service": "certloom.plans.compliance:employee_self_service_job",
+    "login_row_scopes": "certloom.plans.compliance:login_row_scopes_job",
+    "department_gaps": "certloom.plans.compliance:department_gaps_job",
+    "department_compliance_rate": "certloom.plans.compliance:department_compliance_rate_job",
+    "employee_compliance_scorecard": "certloom.plans.compliance:employee_compliance_scorecard_job",
+    "job_title_compliance": "certloom.plans.compliance:job_title_compliance_job",
+    "course_requirement_coverage": "certloom.plans.compliance:course_requirement_coverage_job",
 }
 
 
