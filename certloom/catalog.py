@@ -39,6 +39,14 @@ JOB_PATHS: dict[str, str] = {
     "employee_compliance_scorecard": "certloom.plans.compliance:employee_compliance_scorecard_job",
     "job_title_compliance": "certloom.plans.compliance:job_title_compliance_job",
     "course_requirement_coverage": "certloom.plans.compliance:course_requirement_coverage_job",
+    "request_rule_violations": "certloom.plans.quality:request_rule_violations_job",
+    "active_uniqueness_violations": "certloom.plans.quality:active_uniqueness_violations_job",
+    "row_constraint_violations": "certloom.plans.quality:row_constraint_violations_job",
+    "unique_key_violations": "certloom.plans.quality:unique_key_violations_job",
+    "foreign_key_violations": "certloom.plans.quality:foreign_key_violations_job",
+    "history_interval_anomalies": "certloom.plans.quality:history_interval_anomalies_job",
+    "request_department_mismatch": "certloom.plans.quality:request_department_mismatch_job",
+    "stale_queue_items": "certloom.plans.quality:stale_queue_items_job",
 }
 
 
