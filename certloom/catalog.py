@@ -47,6 +47,33 @@ JOB_PATHS: dict[str, str] = {
     "history_interval_anomalies": "certloom.plans.quality:history_interval_anomalies_job",
     "request_department_mismatch": "certloom.plans.quality:request_department_mismatch_job",
     "stale_queue_items": "certloom.plans.quality:stale_queue_items_job",
+    "access_audit": "certloom.plans.access:access_audit_job",
+    "effective_permissions": "certloom.plans.access:effective_permissions_job",
+    "denied_call_summary": "certloom.plans.access:denied_call_summary_job",
+    "login_activity_summary": "certloom.plans.access:login_activity_summary_job",
+    "call_sessions": "certloom.plans.access:call_sessions_job",
+    "approx_top_logins": "certloom.plans.access:approx_top_logins_job",
+    "approx_daily_active_logins": "certloom.plans.access:approx_daily_active_logins_job",
+    "reviewer_decision_summary": "certloom.plans.access:reviewer_decision_summary_job",
+    "course_outcome_summary": "certloom.plans.analytics:course_outcome_summary_job",
+    "monthly_enrollment_trend": "certloom.plans.analytics:monthly_enrollment_trend_job",
+    "expiry_forecast": "certloom.plans.analytics:expiry_forecast_job",
+    "clean_training_requests": "certloom.plans.analytics:clean_training_requests_job",
+    "repeat_failures": "certloom.plans.analytics:repeat_failures_job",
+    "attempt_history": "certloom.plans.analytics:attempt_history_job",
+    "first_attempt_pass_rate": "certloom.plans.analytics:first_attempt_pass_rate_job",
+    "time_to_exam_percentiles": "certloom.plans.analytics:time_to_exam_percentiles_job",
+    "certification_coverage_spans": "certloom.plans.analytics:certification_coverage_spans_job",
+    "valid_certificates_at_month_end": "certloom.plans.analytics:valid_certificates_at_month_end_job",
+    "stale_pending_enrollments": "certloom.plans.analytics:stale_pending_enrollments_job",
+    "queue_backlog_aging": "certloom.plans.analytics:queue_backlog_aging_job",
+    "notification_digest_dedup": "certloom.plans.analytics:notification_digest_dedup_job",
+    "notification_volume_daily": "certloom.plans.analytics:notification_volume_daily_job",
+    "training_status_rollup": "certloom.plans.analytics:training_status_rollup_job",
+    "expiring_soon_digest": "certloom.plans.analytics:expiring_soon_digest_job",
+    "approx_distinct_learners": "certloom.plans.analytics:approx_distinct_learners_job",
+    "approx_score_quantiles": "certloom.plans.analytics:approx_score_quantiles_job",
+    "compliance_history_backfill": "certloom.plans.analytics:compliance_history_backfill_job",
 }
 
 

@@ -48,10 +48,17 @@ def bucket_count(df: DataFrame) -> int:
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFrame:
+    """Range-partition on ``keys`` and record each row's bucket number.
+
+    The range bounds come from a sample of the input, and the bucketed rows are
+    read twice (per-row work and per-bucket summaries), so the assignment is
+    written once with a reliable checkpoint: both reads then see the same
+    buckets, and a lost executor cannot make a recomputed partition disagree
+    with the summaries already taken from it.
+    """
     n = buckets or bucket_count(df)
-    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).withColumn(
-        _B, F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+    return ranged.withColumn(_B, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
