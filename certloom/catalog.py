@@ -74,6 +74,17 @@ JOB_PATHS: dict[str, str] = {
     "approx_distinct_learners": "certloom.plans.analytics:approx_distinct_learners_job",
     "approx_score_quantiles": "certloom.plans.analytics:approx_score_quantiles_job",
     "compliance_history_backfill": "certloom.plans.analytics:compliance_history_backfill_job",
+    "enroll_employees": "certloom.plans.workflows:enroll_employees_job",
+    "enrollment_rejection_summary": "certloom.plans.workflows:enrollment_rejection_summary_job",
+    "record_exam_results": "certloom.plans.workflows:record_exam_results_job",
+    "expiry_sweep": "certloom.plans.workflows:expiry_sweep_job",
+    "rebuild_queue_history": "certloom.plans.workflows:rebuild_queue_history_job",
+    "notify_expiry_queue": "certloom.plans.workflows:notify_expiry_queue_job",
+    "notify_department_gaps": "certloom.plans.workflows:notify_department_gaps_job",
+    "process_certification_reviews": "certloom.plans.workflows:process_certification_reviews_job",
+    "apply_queue_status_updates": "certloom.plans.workflows:apply_queue_status_updates_job",
+    "add_department_requirements": "certloom.plans.workflows:add_department_requirements_job",
+    "delete_training_requests": "certloom.plans.workflows:delete_training_requests_job",
 }
 
 
