@@ -85,6 +85,10 @@ JOB_PATHS: dict[str, str] = {
     "apply_queue_status_updates": "certloom.plans.workflows:apply_queue_status_updates_job",
     "add_department_requirements": "certloom.plans.workflows:add_department_requirements_job",
     "delete_training_requests": "certloom.plans.workflows:delete_training_requests_job",
+    "notification_hourly_stream": "certloom.streaming.streams:notification_hourly_stream_job",
+    "access_denial_stream": "certloom.streaming.streams:access_denial_stream_job",
+    "queue_notification_stream": "certloom.streaming.streams:queue_notification_stream_job",
+    "enrollment_stream": "certloom.streaming.streams:enrollment_stream_job",
 }
 
 

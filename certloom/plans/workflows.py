@@ -120,10 +120,12 @@ def ranked_calls(v: DataFrame) -> DataFrame:
     return v.checkpoint(eager=True)
 
 
-def log_rows(rows: DataFrame, category: str, procedure: str | None, now: dt.datetime) -> DataFrame:
+def log_rows(
+    rows: DataFrame, category: str, procedure: str | None, now: dt.datetime, keep: list[str] | None = None
+) -> DataFrame:
     """Error-log rows from (error_log_id, error_number, error_message) rows."""
     return rows.select(
-        F.col("error_log_id").cast("bigint").alias("error_log_id"),
+        *(keep or []), F.col("error_log_id").cast("bigint").alias("error_log_id"),
         F.col("error_number").cast("int").alias("error_number"), "error_message",
         F.lit(procedure).cast("string").alias("error_procedure"), F.lit(None).cast("int").alias("error_line"),
         F.lit(category).alias("log_category"), _ts(now).alias("logged_date"),
@@ -216,9 +218,14 @@ def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DAT
 
 
 def enroll_employees(
-    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME
+    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME,
+    keep_call_id: bool = False,
 ) -> WorkflowResult:
-    """Validate enrollment calls; accepted ones become Pending requests with confirmations."""
+    """Validate enrollment calls; accepted ones become Pending requests with confirmations.
+
+    With ``keep_call_id`` the appended rows keep the ``call_id`` that caused
+    them, for callers that append only the rows of some calls.
+    """
     v = enrollment_verdicts(t, as_of)
     cur = current_department(t).select(
         F.col("business_entity_id").alias("business_employee_id"), F.col("department_id").alias("_home")
@@ -235,23 +242,25 @@ def enroll_employees(
         "department_id",
     )
     ok = v.filter(F.col("error_number").isNull())
+    tag = ["call_id"] if keep_call_id else []
     new_requests = ok.select(
-        "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "enrollment_date",
+        *tag, "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "enrollment_date",
         F.lit(None).cast("date").alias("exam_date"), F.lit(None).cast(schemas.SCORE_TYPE).alias("score"),
         F.lit(None).cast("date").alias("certification_expiry_date"), F.lit(c.PENDING).alias("request_status"),
         "department_id", _ts(now).alias("created_date"),
     )
     confirmations = ok.select(
-        (F.lit(base_note) + F.col("_acc_rank")).alias("notification_id"), "business_employee_id",
+        *tag, (F.lit(base_note) + F.col("_acc_rank")).alias("notification_id"), "business_employee_id",
         F.lit(c.ENROLLMENT_CONFIRMATION).alias("notification_type"),
         F.concat(F.lit("Enrolled in course "), F.col("code"), F.lit(" on "), c.fmt_date("enrollment_date"),
                  F.lit(". RequestID="), F.col("training_request_id").cast("string")).alias("message_text"),
         _ts(now).alias("sent_date"),
     )
     rejects = v.filter(F.col("error_number").isNotNull()).select(
-        F.col("_call_rank").alias("error_log_id"), "error_number", _message(ENROLL_MESSAGES).alias("error_message")
+        *tag, F.col("_call_rank").alias("error_log_id"), "error_number",
+        _message(ENROLL_MESSAGES).alias("error_message"),
     )
-    errors = log_rows(rejects, "Error", "enroll_employee", now)
+    errors = log_rows(rejects, "Error", "enroll_employee", now, keep=tag)
     return WorkflowResult(
         result, appends={"training_requests": new_requests, "notification_log": confirmations, "error_log": errors}
     )
