@@ -89,6 +89,9 @@ JOB_PATHS: dict[str, str] = {
     "access_denial_stream": "certloom.streaming.streams:access_denial_stream_job",
     "queue_notification_stream": "certloom.streaming.streams:queue_notification_stream_job",
     "enrollment_stream": "certloom.streaming.streams:enrollment_stream_job",
+    "ingest_training_extract": "certloom.plans.ingest:ingest_training_extract_job",
+    "serial_review_replay": "certloom.plans.replay:serial_review_replay_job",
+    "exam_pass_model": "certloom.plans.model:exam_pass_model_job",
 }
 
 

@@ -175,3 +175,33 @@ def islands(
     b = _null_safe_join(b, runs, list(group) + [_B])
     b = b.withColumn(island_col, (F.col("_run_offset") + F.col("_local_runs")).cast("bigint"))
     return b.drop(_B, "_prev_local", "_carry", "_new", "_local_runs", "_run_offset")
+
+
+def running_sums(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "before_",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + v``: the sum of ``v`` over all earlier rows of the group (in ``order``).
+
+    Earlier means strictly before in the row order, so ties must be broken by
+    the order columns.  Like ``rank_within`` the work runs on range buckets:
+    sums inside each bucket plus the totals of the group's earlier buckets.
+    """
+    b = _bucketed(df, list(group) + list(order), buckets)
+    within = Window.partitionBy(_B, *group).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    for v in values:
+        b = b.withColumn(f"_loc_{v}", F.coalesce(F.sum(v).over(earlier), F.lit(0)))
+    totals = b.groupBy(*group, _B).agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    prior = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    for v in values:
+        totals = totals.withColumn(f"_off_{v}", F.coalesce(F.sum(f"_bt_{v}").over(prior), F.lit(0)))
+    totals = totals.drop(*[f"_bt_{v}" for v in values])
+    out = _null_safe_join(b, totals, list(group) + [_B])
+    for v in values:
+        out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.col(f"_loc_{v}"))
+    return out.drop(_B, *[f"_loc_{v}" for v in values], *[f"_off_{v}" for v in values])
