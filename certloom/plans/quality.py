@@ -25,7 +25,7 @@ FINDING_COLUMNS = ["table_name", "rule_name", "key_value", "row_count"]
 
 def request_rule_violations(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """First broken write-time rule per request: 50001 to 50004."""
-    req = views.requests(t)
+    req = views.requests(t, "business_employee_id", "enrollment_date", "exam_date", "score")
     active = req.filter(F.col("status").isin(*c.ACTIVE_STATUSES))
     dup_pairs = (
         active.groupBy("business_employee_id", "code")
@@ -48,7 +48,7 @@ def request_rule_violations(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT
 
 def active_uniqueness_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     """(employee, course) pairs with more than one active request."""
-    active = views.requests(t).filter(F.col("status").isin(*c.ACTIVE_STATUSES))
+    active = views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES))
     return (
         active.groupBy("business_employee_id", F.col("code").alias("course_code"))
         .agg(F.count(F.lit(1)).alias("active_count"), F.min("training_request_id").alias("smallest_request_id"))

@@ -216,7 +216,9 @@ def department_training_stats(
     department crosses the shuffle; departments without requests show zeros
     and a null mean.
     """
-    req = views.requests(t).filter(F.col("department_id").isNotNull())
+    req = views.requests(t, "department_id", "score", "certification_expiry_date").filter(
+        F.col("department_id").isNotNull()
+    )
     if department_id is not None:
         req = req.filter(F.col("department_id") == F.lit(department_id))
     status = F.col("status")
@@ -273,7 +275,7 @@ def current_department(t: Mapping[str, DataFrame]) -> DataFrame:
 def eligible_employees(t: Mapping[str, DataFrame], course: str = "SAF-101") -> DataFrame:
     """Current employees without an active (Pending or Completed) request for ``course``."""
     active = (
-        views.requests(t)
+        views.requests(t, "business_employee_id")
         .filter((F.col("code") == course.strip().upper()) & F.col("status").isin(*c.ACTIVE_STATUSES))
         .select(F.col("business_employee_id").alias("business_entity_id"))
     )

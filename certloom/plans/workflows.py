@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.ordered import assign_ids, max_id, rank_within
+from certloom.operators.ordered import assign_ids, max_id, running_sums
 from certloom.plans.compliance import department_gaps
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
 from certloom.session import new_run_dir
@@ -106,18 +106,21 @@ def notification_rows(rows: DataFrame, order: list[str], start_after: int, now:
 
 
 def ranked_calls(v: DataFrame) -> DataFrame:
-    """Materialise call verdicts once and add two numberings by call id.
+    """Add two numberings by call id in one range-bucketed pass.
 
     ``_acc_rank`` numbers accepted calls 1, 2, ... (new requests, reviews and
     notifications take consecutive ids from it); ``_call_rank`` numbers every
-    call, which keeps log ids of different calls apart.  The verdicts feed
-    several outputs, so they are checkpointed rather than recomputed per output.
+    call, which keeps log ids of different calls apart.  The bucketing step
+    checkpoints the verdicts, so the several outputs built from them read the
+    stored rows instead of re-deciding the calls.
     """
-    v = v.withColumn("_accepted", F.col("error_number").isNull())
-    v = rank_within(v, ["_accepted"], ["call_id"], rank_col="_acc_rank")
-    v = v.withColumn("_acc_rank", F.when(F.col("_accepted"), F.col("_acc_rank")))
-    v = rank_within(v, [], ["call_id"], rank_col="_call_rank")
-    return v.checkpoint(eager=True)
+    v = v.withColumn("_one", F.lit(1)).withColumn("_acc", F.col("error_number").isNull().cast("int"))
+    v = running_sums(v, [], ["call_id"], ["_one", "_acc"], prefix="_before")
+    return v.select(
+        *[c for c in v.columns if c not in ("_one", "_acc", "_before_one", "_before_acc")],
+        (F.col("_before_one") + 1).alias("_call_rank"),
+        F.when(F.col("_acc") == 1, F.col("_before_acc") + 1).alias("_acc_rank"),
+    ).checkpoint(eager=True)
 
 
 def log_rows(
@@ -184,7 +187,7 @@ def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DAT
     course = views.courses(t).select("code", F.lit(True).alias("course_known"))
     dept = views.departments(t).select("department_id", F.lit(True).alias("dept_known"))
     active = (
-        views.requests(t).filter(F.col("status").isin(*c.ACTIVE_STATUSES))
+        views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES))
         .select("business_employee_id", "code").distinct().withColumn("has_active", F.lit(True))
     )
     j = (
@@ -507,7 +510,7 @@ def review_verdicts(t: Mapping[str, DataFrame]) -> DataFrame:
     j = j.withColumn(
         "_e5", F.when(F.col("_base").isNotNull(), F.col("_base")).when(F.col("call_id") > F.col("_item_first"), 51205)
     )
-    active = views.requests(t).filter(F.col("status").isin(*c.ACTIVE_STATUSES)).select(
+    active = views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES)).select(
         F.col("business_employee_id").alias("item_employee_id"), F.col("code").alias("item_code"),
         F.col("training_request_id").alias("_other_id"),
     )

@@ -1,9 +1,11 @@
 """Cleaned views of the landed tables that most reports start from.
 
-Exact copies of a row (same id, same values) are delivered now and then, so
-every view keeps one row per id.  Copies are exact, so which copy survives does
-not matter; the de-duplication is a hash aggregate on the id with map-side
-combining, which stays balanced whatever the other columns hold.
+Requests, notifications and calls are now and then delivered twice as exact
+copies (same id, same values), so those views keep one row per id.  Because
+copies are exact, ``distinct()`` does it: a hash aggregate on the whole row
+with map-side combining.  (Keeping the first row per id instead needs a
+sort-based aggregate over the string columns and is about twice as slow.)
+Queue items never repeat, so that view reads the table as it is.
 """
 
 from __future__ import annotations
@@ -16,11 +18,21 @@ from pyspark.sql import functions as F
 from certloom.functions import canonical as c
 
 
-def requests(t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per training request, plus ``code`` (canonical course code) and ``status``."""
+def requests(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
+    """One row per training request, plus ``code`` (canonical course code) and ``status``.
+
+    With ``cols`` only the id, those columns, the course code and the status
+    are kept, and they are selected before the de-duplication: copies are
+    exact, so this gives the same rows while the scan reads only what the
+    caller needs.
+    """
+    df = t["training_requests"]
+    if cols:
+        keep = ["training_request_id", "course_code", "request_status"]
+        keep += [k for k in cols if k not in keep and k not in ("code", "status")]
+        df = df.select(*keep)
     return (
-        t["training_requests"]
-        .dropDuplicates(["training_request_id"])
+        df.distinct()
         .withColumn("code", c.code_key("course_code"))
         .withColumn("status", c.request_status("request_status"))
     )
@@ -50,7 +62,6 @@ def queue(t: Mapping[str, DataFrame]) -> DataFrame:
     """Queue items with ``status`` in canonical spelling and ``code``."""
     return (
         t["expired_certification_queue"]
-        .dropDuplicates(["queue_id"])
         .withColumn("status", c.queue_status("queue_status"))
         .withColumn("code", c.code_key("course_code"))
     )
@@ -60,7 +71,7 @@ def notifications(t: Mapping[str, DataFrame]) -> DataFrame:
     """One row per notification id, plus ``type`` in canonical spelling."""
     return (
         t["notification_log"]
-        .dropDuplicates(["notification_id"])
+        .distinct()
         .withColumn("type", c.notification_type("notification_type"))
     )
 
@@ -76,7 +87,7 @@ def calls(t: Mapping[str, DataFrame], object_name: str | None = None, action_nam
         df = df.filter(F.col("object_name") == object_name)
     if action_name is not None:
         df = df.filter(F.col("action_name") == action_name)
-    return df.dropDuplicates(["call_id"])
+    return df.distinct()
 
 
 def open_history(t: Mapping[str, DataFrame]) -> DataFrame:
