@@ -50,7 +50,7 @@ def _judged_calls(t: Mapping[str, DataFrame]) -> DataFrame:
     roles = t["principals"].select(F.lower("login").alias("lk"), "role_name").distinct()
     admins = roles.filter(F.col("role_name").isin(*c.SERVER_ADMIN_ROLES)).select("lk").distinct()
     flags = _grant_flags(roles, views.role_grants(t), "lk")
-    calls = views.calls(t).select(
+    calls = views.calls(t, None, None, "called_at", "login", "object_name", "action_name").select(
         "call_id", "called_at", "login", "object_name", "action_name", F.lower("login").alias("lk")
     )
     judged = calls.join(flags, ["lk", "object_name", "action_name"], "left").join(
@@ -105,7 +105,7 @@ def denied_call_summary(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def login_activity_summary(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per login: calls, write calls, first and last call time, distinct objects."""
-    calls = views.calls(t)
+    calls = views.calls(t, None, None, "login", "action_name", "called_at", "object_name")
     return calls.groupBy(F.lower("login").alias("login")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("action_name").isin(*WRITE_ACTIONS)).alias("writes"),
@@ -121,7 +121,9 @@ def call_sessions(t: Mapping[str, DataFrame], gap_minutes: int = SESSION_GAP_MIN
     Sessionisation runs on range buckets of (login, called_at), so the busiest
     login is cut into many tasks instead of one.
     """
-    calls = views.calls(t).select(F.lower("login").alias("login"), "called_at", "object_name")
+    calls = views.calls(t, None, None, "login", "called_at", "object_name").select(
+        F.lower("login").alias("login"), "called_at", "object_name"
+    )
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     labelled = islands(calls, ["login"], "called_at", "called_at", lambda m: m + gap, island_col="session")
     return labelled.groupBy("login", "session").agg(
@@ -139,7 +141,7 @@ def approx_top_logins(t: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     top-k is taken per partition before the final merge, so the result is
     exact at the cost of an approximate one.
     """
-    counts = views.calls(t).groupBy(F.lower("login").alias("login")).agg(F.count(F.lit(1)).alias("calls_estimate"))
+    counts = views.calls(t, None, None, "login").groupBy(F.lower("login").alias("login")).agg(F.count(F.lit(1)).alias("calls_estimate"))
     return counts.orderBy(F.col("calls_estimate").desc(), F.col("login")).limit(k)
 
 
@@ -157,7 +159,7 @@ def approx_daily_active_logins(t: Mapping[str, DataFrame], rsd: float = 0.01) ->
 
 def reviewer_decision_summary(t: Mapping[str, DataFrame]) -> DataFrame:
     """Review calls per reviewer and decision, invalid decisions included."""
-    calls = views.calls(t, "process_certification_review", "EXECUTE")
+    calls = views.calls(t, "process_certification_review", "EXECUTE", "reviewed_by", "review_decision", "queue_id")
     rb = F.col("reviewed_by")
     reviewer = F.when(rb.isNull() | c.blank(rb), "(none)").otherwise(F.lower(F.trim(rb)))
     decision = F.when(F.col("review_decision").isNull(), "(none)").otherwise(

@@ -67,26 +67,34 @@ def queue(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def notifications(t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per notification id, plus ``type`` in canonical spelling."""
-    return (
-        t["notification_log"]
-        .distinct()
-        .withColumn("type", c.notification_type("notification_type"))
-    )
+def notifications(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
+    """One row per notification id, plus ``type`` in canonical spelling.
+
+    With ``cols`` only the id, the type and those columns are read.
+    """
+    df = t["notification_log"]
+    if cols:
+        df = df.select("notification_id", "notification_type", *[k for k in cols if k not in
+                                                                  ("notification_id", "notification_type", "type")])
+    return df.distinct().withColumn("type", c.notification_type("notification_type"))
 
 
-def calls(t: Mapping[str, DataFrame], object_name: str | None = None, action_name: str | None = None) -> DataFrame:
+def calls(
+    t: Mapping[str, DataFrame], object_name: str | None = None, action_name: str | None = None, *cols: str
+) -> DataFrame:
     """Logged calls, one per call id, optionally of one object and action.
 
-    The object and action filters run before the de-duplication; copies are
-    exact, so this is the same result and the filters reach the Parquet scan.
+    The object and action filters, and the column selection when ``cols`` are
+    given, run before the de-duplication; copies are exact, so this is the
+    same result while the filters and the column list reach the Parquet scan.
     """
     df = t["procedure_calls"]
     if object_name is not None:
         df = df.filter(F.col("object_name") == object_name)
     if action_name is not None:
         df = df.filter(F.col("action_name") == action_name)
+    if cols:
+        df = df.select("call_id", *[k for k in cols if k != "call_id"])
     return df.distinct()
 
 
