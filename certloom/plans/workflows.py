@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
+from certloom.operators.changes import delete_restricted, status_change_message, update_by_key
 from certloom.operators.ordered import assign_ids, max_id, running_sums
 from certloom.plans.compliance import department_gaps
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
@@ -90,13 +91,6 @@ def audit_rows(changes: DataFrame, order: list[str], now: dt.datetime, start_aft
     )
 
 
-def status_change_message(request_id: Column, old: Column, new: Column, actor: Column) -> Column:
-    return F.concat(
-        F.lit("TrainingRequestID="), request_id.cast("string"), F.lit(" status changed from ["), old,
-        F.lit("] to ["), new, F.lit("] by "), actor,
-    )
-
-
 def notification_rows(rows: DataFrame, order: list[str], start_after: int, now: dt.datetime) -> DataFrame:
     """Notification-log rows from (order..., business_employee_id, notification_type, message_text)."""
     ided = assign_ids(rows, order, "notification_id", start_after)
@@ -136,19 +130,8 @@ def log_rows(
 
 
 def _new_requests_snapshot(req: DataFrame, changes: DataFrame, cols: list[str]) -> DataFrame:
-    """Requests (one per id) with the columns in ``cols`` replaced where ``changes`` has the id.
-
-    A matched change may set a value to null; unmatched rows keep theirs.
-    """
-    ch = changes.select("training_request_id", *[F.col(k).alias(f"_new_{k}") for k in cols]).withColumn(
-        "_hit", F.lit(True)
-    )
-    j = req.join(ch, "training_request_id", "left")
-    out = [
-        F.when(F.col("_hit"), F.col(f"_new_{k}")).otherwise(F.col(k)).alias(k) if k in cols else F.col(k)
-        for k in schemas.TRAINING_REQUESTS.fieldNames()
-    ]
-    return j.select(*out)
+    """Requests (one per id) with the columns in ``cols`` replaced where ``changes`` has the id."""
+    return update_by_key(req, changes, ["training_request_id"], cols)
 
 
 # ---------------------------------------------------------------- enrollments
@@ -713,23 +696,12 @@ def add_department_requirements(t: Mapping[str, DataFrame], now: dt.datetime = R
 
 def delete_training_requests(t: Mapping[str, DataFrame]) -> WorkflowResult:
     """Delete requested requests unless a queue item refers to them; report each id's outcome."""
-    ids = (
-        views.calls(t, "training_requests", "DELETE")
-        .filter(F.col("training_request_id").isNotNull())
-        .select("training_request_id").distinct()
-    )
-    present = t["training_requests"].select("training_request_id").distinct().withColumn("_found", F.lit(True))
-    referenced = t["expired_certification_queue"].select("training_request_id").distinct().withColumn(
-        "_ref", F.lit(True)
-    )
-    j = ids.join(present, "training_request_id", "left").join(referenced, "training_request_id", "left")
-    outcome = F.when(F.col("_found").isNull(), "not found").when(F.col("_ref").isNotNull(), "blocked").otherwise(
-        "deleted"
-    )
-    result = j.select("training_request_id", outcome.alias("outcome"))
-    gone = result.filter(F.col("outcome") == "deleted").select("training_request_id")
-    snapshot = t["training_requests"].join(gone, "training_request_id", "left_anti")
-    return WorkflowResult(result, snapshots={"training_requests": snapshot})
+    doomed = views.calls(t, "training_requests", "DELETE", "training_request_id")
+    kept, result = delete_restricted(
+        t["training_requests"], doomed, "training_request_id",
+        [(t["expired_certification_queue"], "training_request_id")],
+    )
+    return WorkflowResult(result, snapshots={"training_requests": kept})
 
 
 # ---------------------------------------------------------------- jobs over one extract
