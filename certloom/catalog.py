@@ -92,6 +92,7 @@ JOB_PATHS: dict[str, str] = {
     "ingest_training_extract": "certloom.plans.ingest:ingest_training_extract_job",
     "serial_review_replay": "certloom.plans.replay:serial_review_replay_job",
     "exam_pass_model": "certloom.plans.model:exam_pass_model_job",
+    "renewal_horizon_by_department": "certloom.plans.analytics:renewal_horizon_by_department_job",
 }
 
 

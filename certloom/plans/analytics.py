@@ -33,14 +33,15 @@ def _dec(v: int) -> Column:
 def course_outcome_summary(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per catalog course: requests, learners, graded, pass/conditional/fail counts and mean score."""
     s = F.col("score")
-    agg = views.requests(t).groupBy("code").agg(
+    agg = views.requests(t, "business_employee_id", "score").groupBy("code").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("business_employee_id").alias("learners"),
         F.count("score").alias("graded"),
         F.count_if(s >= _dec(PASS_MARK)).alias("pass_count"),
         F.count_if((s >= _dec(CONDITIONAL_MARK)) & (s < _dec(PASS_MARK))).alias("conditional_count"),
         F.count_if(s < _dec(CONDITIONAL_MARK)).alias("fail_count"),
-        F.avg(s.cast("double")).alias("mean_score"),
+        # Exact cents sum and one division: the same double whatever the summation order.
+        (F.sum((s * 100).cast("long")).cast("double") / (F.count(s) * 100)).alias("mean_score"),
     )
     zero = F.lit(0).cast("bigint")
     counts = ("requests", "learners", "graded", "pass_count", "conditional_count", "fail_count")
@@ -52,7 +53,8 @@ def course_outcome_summary(t: Mapping[str, DataFrame]) -> DataFrame:
 def monthly_enrollment_trend(t: Mapping[str, DataFrame]) -> DataFrame:
     """Enrollments, learners, graded exams and passes per month of enrollment."""
     s = F.col("score")
-    return views.requests(t).groupBy(F.trunc("enrollment_date", "month").alias("month")).agg(
+    req = views.requests(t, "business_employee_id", "enrollment_date", "score")
+    return req.groupBy(F.trunc("enrollment_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("enrollments"),
         F.countDistinct("business_employee_id").alias("learners"),
         F.count("score").alias("graded"),
@@ -64,7 +66,9 @@ def expiry_forecast(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, m
     """Completed certificates expiring in each of the next ``months`` months, per course."""
     last = F.date_sub(F.add_months(_d(as_of), months), 1)
     exp = F.col("certification_expiry_date")
-    req = views.requests(t).filter((F.col("status") == c.COMPLETED) & (exp >= _d(as_of)) & (exp <= last))
+    req = views.requests(t, "business_employee_id", "certification_expiry_date").filter(
+        (F.col("status") == c.COMPLETED) & (exp >= _d(as_of)) & (exp <= last)
+    )
     return req.groupBy(F.trunc(exp, "month").alias("month"), F.col("code").alias("course_code")).agg(
         F.count(F.lit(1)).alias("expiring_count"), F.countDistinct("business_employee_id").alias("learners")
     )
@@ -89,7 +93,9 @@ def clean_training_requests(t: Mapping[str, DataFrame]) -> DataFrame:
 def repeat_failures(t: Mapping[str, DataFrame]) -> DataFrame:
     """Employee and course pairs with two or more Failed requests."""
     st = F.col("status")
-    pairs = views.requests(t).groupBy("business_employee_id", F.col("code").alias("course_code")).agg(
+    pairs = views.requests(t, "business_employee_id", "enrollment_date").groupBy(
+        "business_employee_id", F.col("code").alias("course_code")
+    ).agg(
         F.count_if(st == c.FAILED).alias("failed_count"),
         F.min(F.when(st == c.FAILED, F.col("enrollment_date"))).alias("first_failed_enrollment"),
         F.max(F.when(st == c.FAILED, F.col("enrollment_date"))).alias("last_failed_enrollment"),
@@ -100,7 +106,9 @@ def repeat_failures(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def attempt_history(t: Mapping[str, DataFrame]) -> DataFrame:
     """Number every request as an attempt within its (employee, course), by enrollment date then id."""
-    req = views.requests(t).select("training_request_id", "business_employee_id", "code", "enrollment_date")
+    req = views.requests(t, "business_employee_id", "enrollment_date").select(
+        "training_request_id", "business_employee_id", "code", "enrollment_date"
+    )
     ranked = rank_within(
         req, ["business_employee_id", "code"], ["enrollment_date", "training_request_id"],
         rank_col="attempt_number", total_col="attempts_total",
@@ -118,7 +126,9 @@ def first_attempt_pass_rate(t: Mapping[str, DataFrame]) -> DataFrame:
     combined map-side, so no pair's rows need to meet in one task.
     """
     codes = views.courses(t).select("code", "course_code")
-    req = views.requests(t).join(codes.select("code"), "code", "left_semi")
+    req = views.requests(t, "business_employee_id", "enrollment_date", "score").join(
+        codes.select("code"), "code", "left_semi"
+    )
     first = req.groupBy("business_employee_id", "code").agg(
         F.min(F.struct("enrollment_date", "training_request_id", "score")).alias("f")
     )
@@ -150,7 +160,7 @@ def time_to_exam_percentiles(t: Mapping[str, DataFrame]) -> DataFrame:
     counts.  The histogram is bounded by courses x distinct day counts, not by
     the number of requests.
     """
-    req = views.requests(t).filter(
+    req = views.requests(t, "enrollment_date", "exam_date").filter(
         F.col("exam_date").isNotNull() & (F.col("exam_date") >= F.col("enrollment_date"))
     )
     hist = req.groupBy("code", F.datediff("exam_date", "enrollment_date").alias("days")).agg(
@@ -167,9 +177,9 @@ def time_to_exam_percentiles(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def _certificates(t: Mapping[str, DataFrame]) -> DataFrame:
     exam, exp = F.col("exam_date"), F.col("certification_expiry_date")
-    return views.requests(t).filter(
-        F.col("status").isin(c.COMPLETED, c.EXPIRED) & exam.isNotNull() & exp.isNotNull() & (exp >= exam)
-    )
+    return views.requests(
+        t, "business_employee_id", "exam_date", "certification_expiry_date", "department_id"
+    ).filter(F.col("status").isin(c.COMPLETED, c.EXPIRED) & exam.isNotNull() & exp.isNotNull() & (exp >= exam))
 
 
 def certification_coverage_spans(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -222,7 +232,7 @@ def stale_pending_enrollments(
     t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, threshold_days: int = 180
 ) -> DataFrame:
     """Pending requests without an exam that have waited at least ``threshold_days``."""
-    req = views.requests(t).filter(
+    req = views.requests(t, "business_employee_id", "enrollment_date", "exam_date").filter(
         (F.col("status") == c.PENDING) & F.col("exam_date").isNull()
         & (F.col("enrollment_date") <= F.date_sub(_d(as_of), threshold_days))
     )
@@ -269,7 +279,7 @@ def training_status_rollup(t: Mapping[str, DataFrame]) -> DataFrame:
     group whose department is null.
     """
     st = F.col("status")
-    r = views.requests(t).rollup("department_id", "code").agg(
+    r = views.requests(t, "department_id").rollup("department_id", "code").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("requests"),
         F.count_if(st == c.PENDING).alias("pending"),
@@ -287,7 +297,7 @@ def training_status_rollup(t: Mapping[str, DataFrame]) -> DataFrame:
 def expiring_soon_digest(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, days: int = 30) -> DataFrame:
     """Per employee: sorted courses whose Completed certificate expires within ``days`` days."""
     exp = F.col("certification_expiry_date")
-    req = views.requests(t).filter(
+    req = views.requests(t, "business_employee_id", "certification_expiry_date").filter(
         (F.col("status") == c.COMPLETED) & (exp >= _d(as_of)) & (exp <= F.date_add(_d(as_of), days))
     )
     return req.groupBy("business_employee_id").agg(
@@ -305,7 +315,7 @@ def approx_distinct_learners(t: Mapping[str, DataFrame], rsd: float = 0.01) -> D
 
 def approx_score_quantiles(t: Mapping[str, DataFrame], accuracy: int = 10_000) -> DataFrame:
     """Exact graded counts and approximate median / 90th percentile score per course."""
-    req = views.requests(t).filter(F.col("score").isNotNull())
+    req = views.requests(t, "score").filter(F.col("score").isNotNull())
     return req.groupBy(F.col("code").alias("course_code")).agg(
         F.count(F.lit(1)).alias("graded"),
         F.percentile_approx("score", 0.5, accuracy).cast("decimal(5,2)").alias("p50_score"),
@@ -334,7 +344,7 @@ def compliance_history_backfill(
     pairs = staff.join(need, "department_id").select(
         "month_end", "department_id", F.col("business_entity_id").alias("business_employee_id"), "code"
     )
-    certs = views.requests(t).filter(
+    certs = views.requests(t, "business_employee_id", "exam_date", "certification_expiry_date").filter(
         F.col("status").isin(c.COMPLETED, c.EXPIRED) & F.col("exam_date").isNotNull()
         & F.col("certification_expiry_date").isNotNull()
     )
@@ -349,6 +359,32 @@ def compliance_history_backfill(
     )
 
 
+def renewal_horizon_by_department(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Per stored department: Completed certificates already lapsed and due in 0-30, 31-60, 61-90 days.
+
+    A renewal planning view for managers: one aggregate pass over the
+    requests, combined map-side, then a join to the department names.
+    """
+    days = F.datediff(F.col("certification_expiry_date"), _d(as_of))
+    req = views.requests(t, "department_id", "business_employee_id", "certification_expiry_date").filter(
+        (F.col("status") == c.COMPLETED) & F.col("certification_expiry_date").isNotNull()
+        & F.col("department_id").isNotNull()
+    )
+    agg = req.groupBy("department_id").agg(
+        F.count_if(days < 0).alias("lapsed"),
+        F.count_if((days >= 0) & (days <= 30)).alias("due_0_30"),
+        F.count_if((days >= 31) & (days <= 60)).alias("due_31_60"),
+        F.count_if((days >= 61) & (days <= 90)).alias("due_61_90"),
+        F.countDistinct(F.when((days >= 0) & (days <= 90), F.col("business_employee_id"))).alias(
+            "employees_due_90"
+        ),
+    )
+    dept = views.departments(t).select("department_id", F.col("name").alias("department_name"))
+    return agg.join(dept, "department_id").select(
+        "department_id", "department_name", "lapsed", "due_0_30", "due_31_60", "due_61_90", "employees_due_90"
+    )
+
+
 # ---------------------------------------------------------------- jobs over one extract
 
 def course_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,5 +461,9 @@ def approx_score_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_score_quantiles(Tables(spark, root))
 
 
+def renewal_horizon_by_department_job(spark: SparkSession, root: str) -> DataFrame:
+    return renewal_horizon_by_department(Tables(spark, root))
+
+
 def compliance_history_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     return compliance_history_backfill(Tables(spark, root))

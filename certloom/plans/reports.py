@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
+from certloom.operators.changes import latest_entries
 from certloom.sources import views
 from certloom.sources.tables import Tables
 
@@ -288,8 +289,7 @@ def latest_notifications(t: Mapping[str, DataFrame], n: int = 3) -> DataFrame:
     ``row_number() <= n`` lets Spark apply a per-partition group limit before
     the shuffle, so at most ``n`` rows per employee and map task move.
     """
-    w = Window.partitionBy("business_employee_id").orderBy(F.col("notification_id").desc())
-    ranked = views.notifications(t).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    ranked = latest_entries(views.notifications(t), "notification_id", n, per="business_employee_id")
     return ranked.select(
         "business_employee_id", "rank", "notification_id", "notification_type", "message_text", "sent_date"
     )

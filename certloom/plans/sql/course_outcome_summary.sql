@@ -12,7 +12,7 @@ agg AS (
            count(*) FILTER (WHERE score >= 70) AS pass_count,
            count(*) FILTER (WHERE score >= 50 AND score < 70) AS conditional_count,
            count(*) FILTER (WHERE score < 50) AS fail_count,
-           avg(CAST(score AS DOUBLE)) AS mean_score
+           CAST(sum(CAST(round(score * 100) AS BIGINT)) AS DOUBLE) / (count(score) * 100) AS mean_score
     FROM req GROUP BY code
 )
 SELECT c.course_code, coalesce(a.requests, 0) AS requests, coalesce(a.learners, 0) AS learners,

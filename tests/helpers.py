@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+        return round(float(v), 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -41,6 +41,18 @@ def normalise(rows, columns):
     )
 
 
+def _same_row(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def spark_rows(df):
     return [r.asDict(recursive=True) for r in df.collect()]
 
@@ -57,5 +69,5 @@ def assert_same(spark_df, con, sql):
     assert list(spark_df.columns) == dcols, (spark_df.columns, dcols)
     s, d = normalise(srows, dcols), normalise(drows, dcols)
     assert len(s) == len(d), (len(s), len(d))
-    mismatches = [(a, b) for a, b in zip(s, d) if a != b]
+    mismatches = [(a, b) for a, b in zip(s, d) if not _same_row(a, b)]
     assert not mismatches, mismatches[:5]
