@@ -203,14 +203,14 @@ def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DAT
                                                                "course_known", "dept_known", "has_active")
 
 
-def enroll_employees(
-    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME,
-    keep_call_id: bool = False,
-) -> WorkflowResult:
-    """Validate enrollment calls; accepted ones become Pending requests with confirmations.
+DECISION_COLUMNS = ["call_id", "business_employee_id", "code", "enrollment_date", "department_id", "error_number"]
 
-    With ``keep_call_id`` the appended rows keep the ``call_id`` that caused
-    them, for callers that append only the rows of some calls.
+
+def decide_enrollments(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Verdicts of the enrollment calls in ``t`` with the department each request will carry.
+
+    A supplied department is kept; otherwise the employee's current one (may
+    be null).  Columns: ``DECISION_COLUMNS``.
     """
     v = enrollment_verdicts(t, as_of)
     cur = current_department(t).select(
@@ -219,7 +219,29 @@ def enroll_employees(
     v = v.join(cur, "business_employee_id", "left").withColumn(
         "department_id", F.coalesce(F.col("department_id"), F.col("_home"))
     )
-    v = ranked_calls(v)
+    return v.select(*DECISION_COLUMNS)
+
+
+def enroll_employees(
+    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME,
+    keep_call_id: bool = False,
+) -> WorkflowResult:
+    """Validate enrollment calls; accepted ones become Pending requests with confirmations.
+
+    With ``keep_call_id`` the appended rows keep the ``call_id`` that caused
+    them, for callers that append only the rows of some calls.
+    """
+    return enrollment_outputs(t, decide_enrollments(t, as_of), now, keep_call_id)
+
+
+def enrollment_outputs(
+    t: Mapping[str, DataFrame], decisions: DataFrame, now: dt.datetime = RUN_TIME, keep_call_id: bool = False
+) -> WorkflowResult:
+    """Request ids, new Pending requests, confirmations and error rows for decided calls.
+
+    Ids follow the call-id order of all accepted calls in ``decisions``.
+    """
+    v = ranked_calls(decisions)
     base_request = max_id(t["training_requests"], "training_request_id")
     base_note = max_id(t["notification_log"], "notification_id")
     v = v.withColumn("training_request_id", F.lit(base_request) + F.col("_acc_rank"))

@@ -16,8 +16,9 @@ per key (windowed counts) or all batches (append-only outputs).
   items already warned in earlier batches are anti-joined away.
 * ``enrollment_stream`` decides enrollment calls as they arrive with the same
   rules as the batch job.  Calls can arrive out of call-id order, and a lower
-  call id can take a pair from a higher one, so every batch re-decides all
-  enrollment calls seen so far and appends the rows whose decision changed;
+  call id can take a pair from a higher one, so each batch re-decides the seen
+  calls of the (employee, course) pairs its new calls touch, renumbers request
+  ids over the accepted call ids, and appends the rows whose decision changed;
   the latest decision per call is the batch job's result.
 """
 
@@ -30,7 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from certloom.functions import canonical as c
 from certloom.operators.ordered import assign_ids
@@ -226,43 +227,69 @@ ENROLL_RESULT = StructType([
 ])
 
 
+DECISIONS = StructType([
+    schemas.PROCEDURE_CALLS["call_id"], schemas.PROCEDURE_CALLS["business_employee_id"],
+    StructField("code", StringType(), True), schemas.PROCEDURE_CALLS["enrollment_date"],
+    schemas.PROCEDURE_CALLS["department_id"], StructField("error_number", IntegerType(), True),
+])
+
+
 def enrollment_stream(
     spark: SparkSession, source: str, tables_root: str, work_dir: str, max_files: int | None = None,
 ) -> DataFrame:
     """Decide enrollment calls as they arrive; return the latest decision per call.
 
-    Seen enrollment calls are kept in ``calls`` (one batch partition each, copies
-    of a call id already seen are ignored).  Every batch re-decides all seen
-    calls against the extract, writes the full decision table, and appends the
-    decisions that changed to ``changes`` together with the new requests,
-    confirmations and error rows they imply.
+    Stores below ``work_dir`` (each partitioned by micro-batch, so a retried
+    batch overwrites its own rows):
+
+    * ``calls``: every enrollment call seen, once per call id;
+    * ``verdicts``: per-call verdicts.  A new call can only change the calls of
+      its own (employee, course) pair, so each batch re-decides just the seen
+      calls of the pairs it touches;
+    * ``decisions``: reported rows (verdict, request id, code, date,
+      department) that changed in the batch.  Request ids follow the call-id
+      rank of all accepted calls, so a late low call id renumbers later ones;
+      that ranking runs over the narrow accepted-call list only;
+    * ``changes/<table>``: the new requests, confirmations and error rows of
+      the changed decisions.
     """
-    seen_path, decided_path, changes_path = f"{work_dir}/calls", f"{work_dir}/decisions", f"{work_dir}/changes"
+    seen_path, verdict_path = f"{work_dir}/calls", f"{work_dir}/verdicts"
+    decided_path, changes_path = f"{work_dir}/decisions", f"{work_dir}/changes"
     base = Tables(spark, tables_root)
+    cols = [f.name for f in ENROLL_RESULT.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         calls = batch.filter((F.col("object_name") == "enroll_employee") & (F.col("action_name") == "EXECUTE"))
         earlier = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS, before=batch_id)
         fresh = calls.dropDuplicates(["call_id"]).join(earlier.select("call_id"), "call_id", "left_anti")
         _write_batch(fresh, seen_path, batch_id)
+        fresh = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS).filter(F.col("batch") == batch_id).drop("batch")
         seen = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS, before=batch_id + 1).drop("batch")
-        result = workflows.enroll_employees(base.with_frames(procedure_calls=seen), keep_call_id=True)
-        _write_batch(result.result, decided_path, batch_id)
-        cols = [f.name for f in ENROLL_RESULT.fields]
+
+        key = [F.col("business_employee_id"), c.code_key("course_code").alias("_code")]
+        touched = fresh.select(*key).filter(F.col("business_employee_id").isNotNull() & F.col("_code").isNotNull())
+        affected = seen.withColumn("_code", c.code_key("course_code")).join(
+            touched.distinct(), ["business_employee_id", "_code"], "left_semi"
+        ).drop("_code")
+        keyless = fresh.filter(F.col("business_employee_id").isNull() | F.col("course_code").isNull())
+        verdicts = workflows.decide_enrollments(base.with_frames(procedure_calls=affected.unionByName(keyless)))
+        _write_batch(verdicts, verdict_path, batch_id)
+
+        latest = _latest_per_key(_read_sink(spark, verdict_path, DECISIONS, before=batch_id + 1), ["call_id"])
+        out = workflows.enrollment_outputs(base, latest, keep_call_id=True)
         prior = _latest_per_key(_read_sink(spark, decided_path, ENROLL_RESULT, before=batch_id), ["call_id"])
-        current = _read_sink(spark, decided_path, ENROLL_RESULT).filter(F.col("batch") == batch_id)
-        changed = current.select(*cols).exceptAll(prior.select(*cols)).select("call_id")
-        for name, rows in result.appends.items():
-            _write_batch(rows.join(changed, "call_id", "left_semi").drop("call_id"),
+        changed = out.result.select(*cols).exceptAll(prior.select(*cols))
+        _write_batch(changed, decided_path, batch_id)
+        changed_ids = _read_sink(spark, decided_path, ENROLL_RESULT).filter(F.col("batch") == batch_id).select(
+            "call_id"
+        )
+        for name, rows in out.appends.items():
+            _write_batch(rows.join(changed_ids, "call_id", "left_semi").drop("call_id"),
                          f"{changes_path}/{name}", batch_id)
 
     stream = read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files)
     run_to_end(stream, handle, f"{work_dir}/checkpoint")
-    decisions = _read_sink(spark, decided_path, ENROLL_RESULT)
-    if decisions.rdd.isEmpty():
-        return decisions.drop("batch")
-    last = decisions.agg(F.max("batch")).first()[0]
-    return decisions.filter(F.col("batch") == last).drop("batch")
+    return _latest_per_key(_read_sink(spark, decided_path, ENROLL_RESULT), ["call_id"]).select(*cols)
 
 
 # ---------------------------------------------------------------- jobs over one extract
