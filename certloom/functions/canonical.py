@@ -1,6 +1,6 @@
 """Column expressions shared by the reports and jobs.
 
-The source system compares text ignoring case and trailing spaces, so codes,
+The training application compares text ignoring case and trailing spaces, so codes,
 statuses, types and decisions arrive in mixed spellings.  These expressions
 bring them to one canonical spelling inside Spark's own expression engine (no
 Python UDF), so every rule downstream compares plain strings.
@@ -114,7 +114,7 @@ def blank(c: str | Column) -> Column:
 
 
 def rtrim_length(c: str | Column) -> Column:
-    """Length in characters ignoring trailing spaces, as the source measures it."""
+    """Length in characters ignoring trailing spaces, as the application measures it."""
     return F.length(F.rtrim(col_of(c)))
 
 

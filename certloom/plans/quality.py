@@ -1,4 +1,4 @@
-"""Integrity audits: the rules the source system enforces at write time, run as reports.
+"""Integrity audits: the rules the training application enforces at write time, run as reports.
 
 Each audit returns its findings instead of rejecting rows, so a whole extract
 can be checked in one job.  Row rules are evaluated in a single pass per table

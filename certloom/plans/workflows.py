@@ -1,6 +1,6 @@
 """Batch workflows: enrollments, exam results, expiry sweeps, notifications and reviews.
 
-The source system runs these as one call at a time.  Here each workflow takes a
+The training application applies these calls one at a time.  Here each workflow takes a
 whole table of logged calls (or the whole queue) and decides every call in one
 plan: rules are ordered ``when`` chains, conflicts between calls of one batch
 are settled with per-key minimum aggregates (the lowest call id wins, as if the
