@@ -110,7 +110,7 @@ def exam_pass_model(t: Mapping[str, DataFrame], cutoff: dt.date = CUTOFF) -> Dat
     feats = feats.checkpoint(eager=True)
     train = feats.filter(F.col("exam_date") < _d(cutoff))
     test = feats.filter(F.col("exam_date") >= _d(cutoff))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001).fit(train)
     scored = model.transform(test)
     return scored.select(
         "training_request_id", vector_to_array("probability")[1].alias("pass_probability")

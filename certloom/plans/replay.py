@@ -6,7 +6,8 @@ request whose status an earlier decision changed (a Re-Enroll that expires the
 active request frees the pair for a later waiver).  A call's outcome can only
 depend on earlier calls about the same (employee, course) pair, so Spark
 groups the calls by that pair, together with the pair's requests, and each
-group is replayed in call order by a small pandas function.  Calls that fail
+group is replayed in call order by a small pandas function (pairs are
+hashed into buckets so one pandas call handles many small pairs).  Calls that fail
 the static checks (missing or invalid arguments, unknown item) never reach a
 group.
 """
@@ -34,7 +35,7 @@ RESULT = StructType([
 ])
 
 
-def _replay_pair(calls: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
+def _replay_pair(calls: pd.DataFrame, requests: pd.DataFrame) -> list[tuple]:
     """Replay one pair's review calls in call order."""
     status = dict(zip(requests["training_request_id"], requests["status"]))
     item_status: dict[int, str] = {}
@@ -55,7 +56,18 @@ def _replay_pair(calls: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
             item_status[q] = c.RESOLVED
             status[row.item_request_id] = new
         out.append((row.call_id, q, decision, error, new))
-    return pd.DataFrame(out, columns=[f.name for f in RESULT.fields])
+    return out
+
+
+def _replay_bucket(calls: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
+    """Replay every pair of one hash bucket; pairs are independent of each other."""
+    by_pair = {key: g for key, g in requests.groupby(["emp", "code"], sort=False)}
+    empty = requests.iloc[0:0]
+    rows: list[tuple] = []
+    for key, g in calls.groupby(["emp", "code"], sort=False):
+        rows.extend(_replay_pair(g, by_pair.get(key, empty)))
+    out = pd.DataFrame(rows, columns=[f.name for f in RESULT.fields])
+    return out.astype({"error_number": "Int32"})
 
 
 def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,8 +97,14 @@ def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
     reqs = views.requests(t).select(
         F.col("business_employee_id").alias("emp"), "code", "training_request_id", "status"
     ).join(live.select("emp", "code").distinct(), ["emp", "code"], "left_semi")
-    replayed = live.groupBy("emp", "code").cogroup(reqs.groupBy("emp", "code")).applyInPandas(
-        _replay_pair, RESULT
+    # Pairs are hashed into a few buckets per shuffle partition, so each pandas
+    # call replays many small pairs instead of paying per-pair call overhead.
+    buckets = 4 * int(t["procedure_calls"].sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    bucket = F.pmod(F.xxhash64("emp", "code"), F.lit(buckets)).alias("_bucket")
+    replayed = (
+        live.select("*", bucket).groupBy("_bucket")
+        .cogroup(reqs.select("*", bucket).groupBy("_bucket"))
+        .applyInPandas(lambda a, b: _replay_bucket(a.drop(columns="_bucket"), b.drop(columns="_bucket")), RESULT)
     )
     return rejected.unionByName(replayed)
 
