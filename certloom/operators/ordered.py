@@ -25,6 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from certloom.session import reliable_checkpoint
+
 Key = str | Column
 
 _B = "_bucket"
@@ -58,7 +60,7 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFr
     """
     n = buckets or bucket_count(df)
     ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-    return ranged.withColumn(_B, F.spark_partition_id()).checkpoint(eager=True)
+    return reliable_checkpoint(ranged.withColumn(_B, F.spark_partition_id()))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

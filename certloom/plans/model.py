@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from certloom.operators.ordered import running_sums
 from certloom.plans.reports import _d
+from certloom.session import reliable_checkpoint
 from certloom.sources import views
 from certloom.sources.tables import Tables
 
@@ -107,7 +108,7 @@ def exam_features(t: Mapping[str, DataFrame]) -> DataFrame:
 def exam_pass_model(t: Mapping[str, DataFrame], cutoff: dt.date = CUTOFF) -> DataFrame:
     """Pass probability for every graded request with an exam from ``cutoff`` on."""
     feats = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(exam_features(t))
-    feats = feats.checkpoint(eager=True)
+    feats = reliable_checkpoint(feats)
     train = feats.filter(F.col("exam_date") < _d(cutoff))
     test = feats.filter(F.col("exam_date") >= _d(cutoff))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001).fit(train)

@@ -28,7 +28,7 @@ from certloom.operators.changes import delete_restricted, status_change_message,
 from certloom.operators.ordered import assign_ids, max_id, running_sums
 from certloom.plans.compliance import department_gaps
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
-from certloom.session import new_run_dir
+from certloom.session import new_run_dir, reliable_checkpoint
 from certloom.sources import schemas, views
 from certloom.sources.tables import Tables, write_snapshot
 
@@ -110,11 +110,11 @@ def ranked_calls(v: DataFrame) -> DataFrame:
     """
     v = v.withColumn("_one", F.lit(1)).withColumn("_acc", F.col("error_number").isNull().cast("int"))
     v = running_sums(v, [], ["call_id"], ["_one", "_acc"], prefix="_before")
-    return v.select(
+    return reliable_checkpoint(v.select(
         *[c for c in v.columns if c not in ("_one", "_acc", "_before_one", "_before_acc")],
         (F.col("_before_one") + 1).alias("_call_rank"),
         F.when(F.col("_acc") == 1, F.col("_before_acc") + 1).alias("_acc_rank"),
-    ).checkpoint(eager=True)
+    ))
 
 
 def log_rows(

@@ -8,9 +8,10 @@ set here when a caller (a test, a local run) passes a default for an unset value
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,21 +54,32 @@ def build_session(
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Return the session's checkpoint folder, setting ``default`` only when unset."""
-    current = checkpoint_root(spark, required=False)
-    if current:
-        return current
+    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    value = value or spark.sparkContext.getCheckpointDir()
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value
     spark.conf.set(CHECKPOINT_KEY, default)
     spark.sparkContext.setCheckpointDir(default)
     return default
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (session conf first)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (session conf first).
+
+    When it is unset and Spark runs in local mode, the driver's own disk is the
+    only storage there is, so a fresh temporary folder is taken and recorded as
+    the session's checkpoint folder.  On a cluster an unset value is an error:
+    executors need shared storage.
+    """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and required and spark.sparkContext.master.startswith("local"):
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="certloom-checkpoints-"))
     if not value and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
@@ -75,6 +87,19 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return value
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    A reliable checkpoint (not a local one) survives the loss of the executor
+    that computed it.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
