@@ -54,6 +54,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+# Outcomes of size checks of landed tables, keyed by path and the exact files
+# read: a table rewritten with new files is checked again.
+_SMALL_TABLES: dict[tuple[str, tuple[str, ...]], bool] = {}
+
+
+def _is_small_table(df: DataFrame, path: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    key = (path, tuple(sorted(df.inputFiles())))
+    if key not in _SMALL_TABLES:
+        _SMALL_TABLES[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SMALL_TABLES[key]
+
+
 class Tables(Mapping):
     """Lazily loaded, typed tables of one extract, keyed by table name."""
 
@@ -66,6 +78,7 @@ class Tables(Mapping):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._replaced = set(self._frames)
         self._small: dict[str, DataFrame] = {}
 
     @classmethod
@@ -74,9 +87,10 @@ class Tables(Mapping):
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy in which the named tables are replaced (for chained workflows)."""
-        merged = {name: self[name] for name in self._frames}
+        merged = {name: self[name] for name in self._frames if name not in frames}
         merged.update(frames)
         out = Tables(self.spark, self.root, merged)
+        out._replaced = self._replaced | set(frames)
         return out
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -98,5 +112,9 @@ class Tables(Mapping):
     def small(self, name: str) -> DataFrame:
         """A dimension table, broadcast when its size check passes."""
         if name not in self._small:
-            self._small[name] = bounded_broadcast(self[name])
+            df = self[name]
+            if self.root is not None and name in schemas.LANDED and name not in self._replaced:
+                self._small[name] = F.broadcast(df) if _is_small_table(df, table_path(self.root, name)) else df
+            else:
+                self._small[name] = bounded_broadcast(df)
         return self._small[name]
