@@ -220,21 +220,40 @@ def history_interval_anomalies(t: Mapping[str, DataFrame]) -> DataFrame:
 def request_department_mismatch(t: Mapping[str, DataFrame]) -> DataFrame:
     """Requests whose stored department differs from the one in effect on the enrollment date.
 
-    The lookup joins each request to the history rows of its employee (a
-    person's handful of employment rows) and keeps the best covering row with
-    an aggregate on the request id.
+    History rows are expanded into the calendar months they cover (clipped to
+    the span of enrollment dates), and each request meets only the rows of its
+    employee that overlap its enrollment month: an equi-join on (employee,
+    month) instead of pairing a request with the employee's whole history.
+    The best covering row (latest start, then smallest department) is a max
+    aggregate per request.
     """
-    req = views.requests(t).filter(F.col("department_id").isNotNull()).select(
+    req = views.requests(t, "business_employee_id", "enrollment_date", "department_id").filter(
+        F.col("department_id").isNotNull()
+    ).select(
         "training_request_id", "business_employee_id", "enrollment_date",
         F.col("department_id").alias("stored_department_id"),
+        F.trunc("enrollment_date", "month").alias("month"),
     )
-    hist = t["employee_department_history"].select(
-        F.col("business_entity_id").alias("business_employee_id"), "department_id", "start_date", "end_date"
+    span = req.agg(F.min("enrollment_date").alias("lo"), F.max("enrollment_date").alias("hi")).first()
+    if span["lo"] is None:
+        return req.select(
+            "training_request_id", "business_employee_id", "enrollment_date", "stored_department_id",
+            F.lit(None).cast("bigint").alias("history_department_id"),
+        )
+    lo, hi = _d(span["lo"]), _d(span["hi"])
+    hist = t["employee_department_history"]
+    first = F.greatest(F.col("start_date"), lo)
+    last = F.least(F.coalesce(F.col("end_date"), hi), hi)
+    months = F.when(first <= last, F.sequence(F.trunc(first, "month"), F.trunc(last, "month"),
+                                              F.expr("INTERVAL 1 MONTH")))
+    hist = hist.select(
+        F.col("business_entity_id").alias("business_employee_id"), "department_id", "start_date", "end_date",
+        F.explode(months).alias("month"),
     )
     cover = (F.col("start_date") <= F.col("enrollment_date")) & (
         F.col("end_date").isNull() | (F.col("end_date") >= F.col("enrollment_date"))
     )
-    joined = req.join(hist, "business_employee_id", "left").withColumn(
+    joined = req.join(hist, ["business_employee_id", "month"], "left").withColumn(
         "cand", F.when(cover, F.struct(F.col("start_date"), (-F.col("department_id")).alias("neg")))
     )
     best = joined.groupBy(
