@@ -1,6 +1,6 @@
 """Run one job over an extract and write its result as Parquet.
 
-    spark-submit -m certloom department_gaps /data/extract-2025-07-01 /out/department_gaps
+    spark-submit --py-files certloom.zip certloom/__main__.py department_gaps /data/x /out/gaps
     python -m certloom --list
 
 The session comes from the environment (``spark-submit`` settings, or a local
