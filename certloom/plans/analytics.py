@@ -74,12 +74,6 @@ def expiry_forecast(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, m
     )
 
 
-CLEAN_COLUMNS = [
-    "training_request_id", "business_employee_id", "course_code", "enrollment_date", "exam_date", "score",
-    "certification_expiry_date", "request_status", "status_valid", "department_id", "created_date",
-]
-
-
 def clean_training_requests(t: Mapping[str, DataFrame]) -> DataFrame:
     """One row per request id with canonical course code and status, and a status validity flag."""
     req = views.requests(t)

@@ -20,9 +20,6 @@ from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.sources import views
 from certloom.sources.tables import Tables, bounded_broadcast
 
-FINDING_COLUMNS = ["table_name", "rule_name", "key_value", "row_count"]
-
-
 def request_rule_violations(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """First broken write-time rule per request: 50001 to 50004."""
     req = views.requests(t, "business_employee_id", "enrollment_date", "exam_date", "score")

@@ -91,14 +91,6 @@ def audit_rows(changes: DataFrame, order: list[str], now: dt.datetime, start_aft
     )
 
 
-def notification_rows(rows: DataFrame, order: list[str], start_after: int, now: dt.datetime) -> DataFrame:
-    """Notification-log rows from (order..., business_employee_id, notification_type, message_text)."""
-    ided = assign_ids(rows, order, "notification_id", start_after)
-    return ided.select(
-        "notification_id", "business_employee_id", "notification_type", "message_text", _ts(now).alias("sent_date")
-    )
-
-
 def ranked_calls(v: DataFrame) -> DataFrame:
     """Add two numberings by call id in one range-bucketed pass.
 
