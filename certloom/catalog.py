@@ -93,6 +93,7 @@ JOB_PATHS: dict[str, str] = {
     "serial_review_replay": "certloom.plans.replay:serial_review_replay_job",
     "exam_pass_model": "certloom.plans.model:exam_pass_model_job",
     "renewal_horizon_by_department": "certloom.plans.analytics:renewal_horizon_by_department_job",
+    "department_course_compliance_summary": "certloom.plans.compliance:department_course_compliance_summary_job",
 }
 
 
