@@ -13,7 +13,7 @@ per key (windowed counts) or all batches (append-only outputs).
   duplicates are removed within the watermark, and updated windows are
   emitted in update mode.
 * ``queue_notification_stream`` warns once per queue item awaiting review:
-  items already warned in earlier batches are anti-joined away.
+  the streaming state store drops items already seen, across restarts.
 * ``enrollment_stream`` decides enrollment calls as they arrive with the same
   rules as the batch job.  Calls can arrive out of call-id order, and a lower
   call id can take a pair from a higher one, so each batch re-decides the seen
@@ -177,7 +177,7 @@ def access_denial_stream(
 # ---------------------------------------------------------------- queue warnings
 
 def _queue_notices(batch: DataFrame, base_id: int, now: dt.datetime) -> DataFrame:
-    items = batch.filter(c.queue_status("queue_status") == c.PENDING_REVIEW).dropDuplicates(["queue_id"])
+    items = batch
     msg = F.concat(
         F.lit("Certification for "), c.code_key("course_code"), F.lit(" expired on "), c.fmt_date("expiry_date"),
         F.lit(" ("), F.col("days_overdue").cast("string"), F.lit(" days overdue). QueueID="),
@@ -197,23 +197,34 @@ def queue_notification_stream(
     spark: SparkSession, source: str, tables_root: str, work_dir: str, max_files: int | None = None,
     now: dt.datetime = workflows.RUN_TIME,
 ) -> DataFrame:
-    """Warn once per queue item awaiting review as items arrive; return every warning sent."""
-    sink = f"{work_dir}/notifications"
+    """Warn once per queue item awaiting review as items arrive; return every warning sent.
+
+    Items are de-duplicated on ``queue_id`` by the streaming state store, so a
+    batch only looks up its own keys (the state is checkpointed with the query
+    and survives restarts).  Notification ids continue from the largest id
+    already issued, kept as one small row per batch in ``issued``.
+    """
+    sink, issued = f"{work_dir}/notifications", f"{work_dir}/issued"
     log_max = workflows.max_id(Tables(spark, tables_root)["notification_log"], "notification_id")
     out_schema = StructType([
         schemas.EXPIRED_CERTIFICATION_QUEUE["queue_id"], schemas.NOTIFICATION_LOG["notification_id"],
         schemas.NOTIFICATION_LOG["business_employee_id"], schemas.NOTIFICATION_LOG["notification_type"],
         schemas.NOTIFICATION_LOG["message_text"], schemas.NOTIFICATION_LOG["sent_date"],
     ])
+    issued_schema = StructType([StructField("max_id", LongType(), True)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_sink(spark, sink, out_schema, before=batch_id)
-        base = max(log_max, workflows.max_id(earlier, "notification_id"))
-        fresh = batch.join(earlier.select("queue_id"), "queue_id", "left_anti")
-        _write_batch(_queue_notices(fresh, base, now), sink, batch_id)
+        high = _read_sink(spark, issued, issued_schema, before=batch_id).agg(F.max("max_id")).first()[0]
+        base = max(log_max, high or 0)
+        _write_batch(_queue_notices(batch, base, now), sink, batch_id)
+        top = _read_sink(spark, sink, out_schema).filter(F.col("batch") == batch_id).agg(
+            F.max("notification_id").alias("max_id")
+        )
+        _write_batch(top.select(F.coalesce("max_id", F.lit(base)).cast("bigint").alias("max_id")), issued, batch_id)
 
     stream = read_stream(spark, source, schemas.EXPIRED_CERTIFICATION_QUEUE, max_files)
-    run_to_end(stream, handle, f"{work_dir}/checkpoint")
+    waiting = stream.filter(c.queue_status("queue_status") == c.PENDING_REVIEW).dropDuplicates(["queue_id"])
+    run_to_end(waiting, handle, f"{work_dir}/checkpoint")
     return _read_sink(spark, sink, out_schema).drop("batch", "sent_date")
 
 
