@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
+    """Read one landed table with its declared schema.
+
+    A table is either ``<root>/<name>.parquet`` (a file or a folder) or a
+    folder ``<root>/<name>`` of Parquet files.
+    """
+    reader = spark.read.schema(schemas.LANDED[name])
+    try:
+        return reader.parquet(table_path(root, name))
+    except AnalysisException:
+        return reader.parquet(f"{root.rstrip('/')}/{name}")
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -59,3 +59,11 @@ def test_latest_entries(spark):
     assert [r["id"] for r in changes.latest_entries(df, "id", 2).collect()] == [7, 6]
     per = changes.latest_entries(df, "id", 2, per="g").select("g", "id", "rank").collect()
     assert sorted((r["g"], r["rank"], r["id"]) for r in per) == [(0, 1, 6), (0, 2, 4), (1, 1, 7), (1, 2, 5)]
+
+
+def test_tables_read_folder_layout(spark, data_dir, tmp_path):
+    from certloom.sources.tables import Tables
+
+    src = Tables(spark, f"{data_dir}/sf0.001")["department"]
+    src.write.parquet(str(tmp_path / "department"))
+    assert Tables(spark, str(tmp_path))["department"].count() == src.count()
