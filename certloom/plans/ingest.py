@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from certloom.session import new_run_dir
 from certloom.sources import schemas
-from certloom.sources.tables import table_path
+from certloom.sources.tables import table_location
 
 SUMMARY = StructType([
     StructField("table_name", StringType(), False),
@@ -30,7 +30,7 @@ class SchemaMismatch(ValueError):
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
     """Compare the file's own schema (from its footer) with the declared one."""
     declared = schemas.LANDED[name]
-    found = spark.read.parquet(table_path(root, name)).schema
+    found = spark.read.parquet(table_location(spark, root, name)).schema
     want = {f.name: f.dataType for f in declared.fields}
     have = {f.name: f.dataType for f in found.fields}
     missing = sorted(set(want) - set(have))
@@ -48,7 +48,7 @@ def ingest_training_extract(spark: SparkSession, root: str, out_dir: str) -> Dat
     rows = []
     for name, declared in schemas.LANDED.items():
         check_schema(spark, root, name)
-        df = spark.read.schema(declared).parquet(table_path(root, name))
+        df = spark.read.schema(declared).parquet(table_location(spark, root, name))
         target = f"{out_dir.rstrip('/')}/{name}"
         df.distinct().write.mode("errorifexists").parquet(target)
         copied = spark.read.schema(declared).parquet(target)

@@ -28,6 +28,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_location(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` when it exists, else the folder ``<root>/<name>``."""
+    path = table_path(root, name)
+    try:
+        spark.read.parquet(path).schema
+        return path
+    except AnalysisException:
+        return f"{root.rstrip('/')}/{name}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema.
 
