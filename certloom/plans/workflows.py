@@ -290,7 +290,9 @@ def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME)
         F.col("request_status").alias("call_status"), F.col("certification_expiry_date").alias("call_expiry"),
     )
     req = views.requests(t)
-    known = req.select("training_request_id", "enrollment_date", "code", F.col("status").alias("old_status"))
+    known = views.requests(t, "enrollment_date").select(
+        "training_request_id", "enrollment_date", "code", F.col("status").alias("old_status")
+    )
     j = calls.join(known, "training_request_id", "left")
     score = F.col("score")
     err = (
@@ -585,7 +587,7 @@ def process_certification_reviews(
         F.concat(F.lit("Review completed for QueueID="), F.col("queue_id").cast("string"), F.lit(" Decision="),
                  F.col("review_decision"), F.lit(" by "), F.trim("reviewed_by")).alias("error_message"),
     )
-    old = req.select("training_request_id", F.col("status").alias("old_status"))
+    old = views.requests(t, "request_status").select("training_request_id", F.col("status").alias("old_status"))
     status_audit = changes.join(old, "training_request_id").filter(
         ~F.col("old_status").eqNullSafe(F.col("request_status"))
     ).select(
