@@ -343,34 +343,45 @@ def expiry_sweep(
     t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME,
     actor: str = DEFAULT_ACTOR,
 ) -> WorkflowResult:
-    """Expire lapsed Completed certificates, then queue every lapsed request never queued."""
+    """Expire lapsed Completed certificates, then queue every lapsed request never queued.
+
+    Audit rows and new queue items are both numbered by request id, so one
+    running-sum pass over the affected requests numbers both.
+    """
     req = views.requests(t)
     exp = F.col("certification_expiry_date")
     lapsed = (F.col("status") == c.COMPLETED) & (exp < _d(as_of))
     swept = req.withColumn("new_status", F.when(lapsed, F.lit(c.EXPIRED)).otherwise(F.col("status")))
-    changes = swept.filter(lapsed).select(
-        "training_request_id", F.col("new_status").alias("request_status")
-    )
+    changes = swept.filter(lapsed).select("training_request_id", F.col("new_status").alias("request_status"))
     snapshot = _new_requests_snapshot(req.select(*schemas.TRAINING_REQUESTS.fieldNames()), changes, ["request_status"])
-    audit = audit_rows(
-        swept.filter(lapsed).select(
-            "training_request_id",
+
+    queued = t["expired_certification_queue"].select("training_request_id").distinct().withColumn(
+        "_queued", F.lit(True)
+    )
+    due = F.col("new_status").isin(c.EXPIRED, c.COMPLETED, c.FAILED) & (exp < _d(as_of)) & F.col("_queued").isNull()
+    touched = (
+        swept.filter(exp < _d(as_of))
+        .join(queued, "training_request_id", "left")
+        .select(
+            "training_request_id", "business_employee_id", "code", exp.alias("expiry_date"), "status",
+            "new_status", lapsed.cast("int").alias("_lapsed"), due.cast("int").alias("_due"),
+        )
+        .filter((F.col("_lapsed") == 1) | (F.col("_due") == 1))
+    )
+    ranked = running_sums(touched, [], ["training_request_id"], ["_lapsed", "_due"], prefix="_before")
+    audit = log_rows(
+        ranked.filter(F.col("_lapsed") == 1).select(
+            (F.col("_before_lapsed") + 1).alias("error_log_id"), F.lit(None).cast("int").alias("error_number"),
             status_change_message(F.col("training_request_id"), F.col("status"), F.col("new_status"),
-                                  F.lit(actor)).alias("message"),
+                                  F.lit(actor)).alias("error_message"),
         ),
-        ["training_request_id"], now,
-    )
-    queued = t["expired_certification_queue"].select("training_request_id").distinct()
-    due = swept.filter(F.col("new_status").isin(c.EXPIRED, c.COMPLETED, c.FAILED) & (exp < _d(as_of))).join(
-        queued, "training_request_id", "left_anti"
-    )
-    items = assign_ids(
-        due.select("training_request_id", "business_employee_id", "code", exp.alias("expiry_date")),
-        ["training_request_id"], "queue_id", max_id(t["expired_certification_queue"], "queue_id"),
+        "Audit", None, now,
     )
-    result = items.select(
-        "queue_id", "training_request_id", "business_employee_id", F.col("code").alias("course_code"),
-        "expiry_date", F.datediff(_d(as_of), F.col("expiry_date")).alias("days_overdue"),
+    base_queue = max_id(t["expired_certification_queue"], "queue_id")
+    result = ranked.filter(F.col("_due") == 1).select(
+        (F.lit(base_queue) + F.col("_before_due") + 1).cast("bigint").alias("queue_id"), "training_request_id",
+        "business_employee_id", F.col("code").alias("course_code"), "expiry_date",
+        F.datediff(_d(as_of), F.col("expiry_date")).alias("days_overdue"),
         F.lit(c.PENDING_REVIEW).alias("queue_status"), _ts(now).alias("queued_date"),
     )
     return WorkflowResult(
