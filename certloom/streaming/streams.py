@@ -90,13 +90,25 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (
-        stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+               output_mode: str = "append", state_partitions: int | None = None) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    A new query keeps its state in ``state_partitions`` partitions (default:
+    the cluster's default parallelism); a restarted query keeps the count
+    recorded in its checkpoint.  The session setting is restored afterwards.
+    """
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------- windowed counts
