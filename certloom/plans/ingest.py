@@ -5,6 +5,12 @@ data is read; a missing, extra or retyped column fails the job.  The typed
 copy keeps one row per set of rows equal in every column (null equal to null),
 and the job reports rows read and distinct rows per table.  Values are copied
 as read; trimming and canonical spellings belong to the reports.
+
+Each copy is range-partitioned on the table's main lookup key (then the other
+columns) and sorted within files by that key.  Equal rows meet in one
+partition, so the de-duplication needs no second shuffle, and the files carry
+tight min/max statistics on the key, so later filters and joins on it skip
+row groups.
 """
 
 from __future__ import annotations
@@ -23,6 +29,17 @@ SUMMARY = StructType([
 ])
 
 
+# Main lookup key of each table: what later jobs filter or join on most.
+SORT_KEYS = {
+    "training_requests": "business_employee_id",
+    "employee_department_history": "business_entity_id",
+    "notification_log": "business_employee_id",
+    "procedure_calls": "called_at",
+    "expired_certification_queue": "training_request_id",
+    "principals": "login",
+}
+
+
 class SchemaMismatch(ValueError):
     """A landed file's columns or types differ from the declared schema."""
 
@@ -50,7 +67,11 @@ def ingest_training_extract(spark: SparkSession, root: str, out_dir: str) -> Dat
         check_schema(spark, root, name)
         df = spark.read.schema(declared).parquet(table_location(spark, root, name))
         target = f"{out_dir.rstrip('/')}/{name}"
-        df.distinct().write.mode("errorifexists").parquet(target)
+        key = SORT_KEYS.get(name, declared.fieldNames()[0])
+        order = [key] + [c for c in declared.fieldNames() if c != key]
+        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        copy = df.repartitionByRange(n, *order).distinct().sortWithinPartitions(key)
+        copy.write.mode("errorifexists").parquet(target)
         copied = spark.read.schema(declared).parquet(target)
         rows.append((name, df.count(), copied.count()))
     return spark.createDataFrame(rows, SUMMARY)
