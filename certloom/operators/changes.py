@@ -42,13 +42,15 @@ OWNED: dict[str, StructType] = {
 }
 
 
-def apply_defaults(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+def apply_defaults(df: DataFrame, table: str, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Complete new rows of ``table``: omitted columns get their default (or null).
 
     Only omitted columns are filled; a column the rows carry keeps its values,
     nulls included, so an explicit null is left for the constraint checks.
+    Columns named in ``keep`` are carried along in front (e.g. the call that
+    caused the row).
     """
-    out = []
+    out = [F.col(k) for k in keep]
     for field in OWNED[table].fields:
         if field.name in df.columns:
             out.append(F.col(field.name).cast(field.dataType).alias(field.name))

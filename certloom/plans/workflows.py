@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.changes import delete_restricted, status_change_message, update_by_key
+from certloom.operators.changes import apply_defaults, delete_restricted, status_change_message, update_by_key
 from certloom.operators.ordered import assign_ids, max_id, running_sums
 from certloom.plans.compliance import department_gaps
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
@@ -243,11 +243,10 @@ def enrollment_outputs(
     )
     ok = v.filter(F.col("error_number").isNull())
     tag = ["call_id"] if keep_call_id else []
-    new_requests = ok.select(
-        *tag, "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "enrollment_date",
-        F.lit(None).cast("date").alias("exam_date"), F.lit(None).cast(schemas.SCORE_TYPE).alias("score"),
-        F.lit(None).cast("date").alias("certification_expiry_date"), F.lit(c.PENDING).alias("request_status"),
-        "department_id", _ts(now).alias("created_date"),
+    new_requests = apply_defaults(
+        ok.select("training_request_id", "business_employee_id", F.col("code").alias("course_code"),
+                  "enrollment_date", "department_id", *tag),
+        "training_requests", now, keep=tag,
     )
     confirmations = ok.select(
         *tag, (F.lit(base_note) + F.col("_acc_rank")).alias("notification_id"), "business_employee_id",
@@ -559,9 +558,12 @@ def process_certification_reviews(
     result = v.select("call_id", "queue_id", "review_decision", "error_number", "new_request_status")
     ok = v.filter(F.col("error_number").isNull())
 
-    reviews = ok.select(
-        F.col("_acc_rank").cast("bigint").alias("review_id"), F.col("item_request_id").alias("training_request_id"),
-        "review_decision", "review_notes", F.trim("reviewed_by").alias("reviewed_by"), _ts(now).alias("review_date"),
+    reviews = apply_defaults(
+        ok.select(
+            F.col("_acc_rank").alias("review_id"), F.col("item_request_id").alias("training_request_id"),
+            "review_decision", "review_notes", F.trim("reviewed_by").alias("reviewed_by"),
+        ),
+        "certification_release_review", now,
     )
 
     q = views.queue(t)
@@ -717,7 +719,11 @@ def add_department_requirements(t: Mapping[str, DataFrame], now: dt.datetime = R
         "call_id", "requirement_id", "department_id", F.col("code").alias("course_code"),
         F.lit(True).alias("is_required"), _ts(now).alias("created_date"),
     )
-    snapshot = t["department_training_requirement"].unionByName(result.drop("call_id"))
+    added = apply_defaults(
+        inserted.select("requirement_id", "department_id", F.col("code").alias("course_code")),
+        "department_training_requirement", now,
+    )
+    snapshot = t["department_training_requirement"].unionByName(added)
     return WorkflowResult(result, snapshots={"department_training_requirement": snapshot})
 
 
