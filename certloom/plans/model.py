@@ -45,38 +45,46 @@ def labelled_exams(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _course_rates(exams: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per (code, enrollment_date) of ``rows``: exams and passes of the course before that date."""
+def _course_rates(exams: DataFrame) -> DataFrame:
+    """Per (code, day): exams and passes of the course strictly before that day.
+
+    The calendar covers the exam span only (first exam through the day after
+    the last one); outside it the counts are constant, so callers clamp their
+    lookup day into ``[first, last + 1]`` with ``lookup_day``.  Its size is
+    courses x exam days, whatever the number of requests or stray far-future
+    enrollment dates.
+    """
     daily = exams.groupBy("code", F.col("exam_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")
     )
-    span = rows.agg(F.min("enrollment_date").alias("lo"), F.max("enrollment_date").alias("hi"))
-    first = exams.agg(F.min("exam_date").alias("first")).first()["first"]
-    bounds = span.first()
-    if first is None or bounds["lo"] is None:
-        return rows.select("code", "enrollment_date").distinct().select(
-            "code", "enrollment_date", F.lit(0).alias("course_exams"), F.lit(0).alias("course_passes")
-        )
-    lo = min(first, bounds["lo"])
-    codes = rows.select("code").union(exams.select("code")).distinct()
+    span = exams.agg(F.min("exam_date").alias("first"), F.max("exam_date").alias("last")).first()
+    codes = exams.select("code").distinct()
+    if span["first"] is None:
+        return codes.select("code", F.lit(None).cast("date").alias("day"), F.lit(0).alias("course_exams"),
+                            F.lit(0).alias("course_passes")), None, None
+    first, last = span["first"], span["last"] + dt.timedelta(days=1)
     calendar = codes.select(
-        "code", F.explode(F.sequence(_d(lo), _d(bounds["hi"]), F.expr("INTERVAL 1 DAY"))).alias("day")
+        "code", F.explode(F.sequence(_d(first), _d(last), F.expr("INTERVAL 1 DAY"))).alias("day")
     )
     cum = calendar.join(daily, ["code", "day"], "left").fillna(0, ["n", "p"])
     w = Window.partitionBy("code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     cum = cum.select(
-        "code", F.col("day").alias("enrollment_date"),
+        "code", "day",
         F.coalesce(F.sum("n").over(w), F.lit(0)).alias("course_exams"),
         F.coalesce(F.sum("p").over(w), F.lit(0)).alias("course_passes"),
     )
-    return cum
+    return cum, first, last
 
 
 def exam_features(t: Mapping[str, DataFrame]) -> DataFrame:
     """Feature rows (and labels) for every labelled exam, using only earlier exam results."""
     exams = labelled_exams(t)
-    course = _course_rates(exams, exams)
-    feats = exams.join(course, ["code", "enrollment_date"], "left")
+    course, first, last = _course_rates(exams)
+    if first is None:
+        feats = exams.withColumn("course_exams", F.lit(0)).withColumn("course_passes", F.lit(0))
+    else:
+        day = F.least(F.greatest(F.col("enrollment_date"), _d(first)), _d(last))
+        feats = exams.withColumn("day", day).join(course, ["code", "day"], "left").drop("day")
     # Employee history: exams are events at their exam date, enrollments are
     # queries at their enrollment date; a query sorts before events of the
     # same day, so only strictly earlier exams count.
