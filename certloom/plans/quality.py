@@ -217,10 +217,10 @@ def history_interval_anomalies(t: Mapping[str, DataFrame]) -> DataFrame:
 def request_department_mismatch(t: Mapping[str, DataFrame]) -> DataFrame:
     """Requests whose stored department differs from the one in effect on the enrollment date.
 
-    History rows are expanded into the calendar months they cover (clipped to
+    History rows are expanded into the calendar years they cover (clipped to
     the span of enrollment dates), and each request meets only the rows of its
-    employee that overlap its enrollment month: an equi-join on (employee,
-    month) instead of pairing a request with the employee's whole history.
+    employee that overlap its enrollment year: an equi-join on (employee,
+    year) instead of pairing a request with the employee's whole history.
     The best covering row (latest start, then smallest department) is a max
     aggregate per request.
     """
@@ -229,20 +229,24 @@ def request_department_mismatch(t: Mapping[str, DataFrame]) -> DataFrame:
     ).select(
         "training_request_id", "business_employee_id", "enrollment_date",
         F.col("department_id").alias("stored_department_id"),
-        F.trunc("enrollment_date", "month").alias("month"),
     )
     span = req.agg(F.min("enrollment_date").alias("lo"), F.max("enrollment_date").alias("hi")).first()
-    if span["lo"] is None:
+    hist = t["employee_department_history"]
+    # After the last start or end date in the history, only open rows cover a
+    # day, exactly as on the day after it: lookups beyond it use that day's
+    # year, so a stray far-future enrollment does not stretch the calendar.
+    edge = hist.agg(F.max(F.greatest("start_date", F.coalesce("end_date", "start_date"))).alias("b")).first()["b"]
+    if span["lo"] is None or edge is None:
         return req.select(
             "training_request_id", "business_employee_id", "enrollment_date", "stored_department_id",
             F.lit(None).cast("bigint").alias("history_department_id"),
         )
-    lo, hi = _d(span["lo"]), _d(span["hi"])
-    hist = t["employee_department_history"]
+    lo, hi = _d(span["lo"]), _d(min(span["hi"], edge + dt.timedelta(days=1)))
+    req = req.withColumn("month", F.trunc(F.least(F.col("enrollment_date"), hi), "year"))
     first = F.greatest(F.col("start_date"), lo)
     last = F.least(F.coalesce(F.col("end_date"), hi), hi)
-    months = F.when(first <= last, F.sequence(F.trunc(first, "month"), F.trunc(last, "month"),
-                                              F.expr("INTERVAL 1 MONTH")))
+    months = F.when(first <= last, F.sequence(F.trunc(first, "year"), F.trunc(last, "year"),
+                                              F.expr("INTERVAL 1 YEAR")))
     hist = hist.select(
         F.col("business_entity_id").alias("business_employee_id"), "department_id", "start_date", "end_date",
         F.explode(months).alias("month"),
