@@ -49,20 +49,24 @@ def _course_rates(exams: DataFrame) -> DataFrame:
     """Per (code, day): exams and passes of the course strictly before that day.
 
     The calendar covers the exam span only (first exam through the day after
-    the last one); outside it the counts are constant, so callers clamp their
-    lookup day into ``[first, last + 1]`` with ``lookup_day``.  Its size is
+    the last one, or the latest enrollment if earlier); outside it the counts
+    are constant, so callers clamp their lookup day into that range.  Its size is
     courses x exam days, whatever the number of requests or stray far-future
     enrollment dates.
     """
     daily = exams.groupBy("code", F.col("exam_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")
     )
-    span = exams.agg(F.min("exam_date").alias("first"), F.max("exam_date").alias("last")).first()
+    span = exams.agg(
+        F.min("exam_date").alias("first"), F.max("exam_date").alias("last"),
+        F.max("enrollment_date").alias("latest_lookup"),
+    ).first()
     codes = exams.select("code").distinct()
     if span["first"] is None:
         return codes.select("code", F.lit(None).cast("date").alias("day"), F.lit(0).alias("course_exams"),
                             F.lit(0).alias("course_passes")), None, None
-    first, last = span["first"], span["last"] + dt.timedelta(days=1)
+    first = span["first"]
+    last = max(first, min(span["last"] + dt.timedelta(days=1), span["latest_lookup"]))
     calendar = codes.select(
         "code", F.explode(F.sequence(_d(first), _d(last), F.expr("INTERVAL 1 DAY"))).alias("day")
     )
