@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.plans import compliance, quality, reports, workflows
+from certloom.plans import access, analytics, compliance, quality, reports, workflows
 from certloom.sources import schemas
 from certloom.sources.tables import Tables
 
@@ -138,3 +138,26 @@ def test_request_rules_take_first_failure(spark):
     t = tables(spark, training_requests=rows + [rows[3]])
     got = {r["training_request_id"]: r["error_number"] for r in quality.request_rule_violations(t).collect()}
     assert got == {1: 50001, 2: 50002, 3: 50003, 4: 50004, 5: 50004}
+
+
+def test_session_gap_boundary(spark):
+    t0 = dt.datetime(2025, 6, 2, 9, 0)
+    gap = dt.timedelta(minutes=30)
+    times = [t0, t0 + gap, t0 + 2 * gap + dt.timedelta(microseconds=1)]
+    calls = [{"call_id": i, "called_at": ts, "login": "trn\\Desk" if i % 2 else "TRN\\desk",
+              "object_name": f"obj{i}", "action_name": "SELECT"} for i, ts in enumerate(times, start=1)]
+    calls.append(dict(calls[0]))  # an exact copy counts once
+    t = tables(spark, procedure_calls=calls)
+    got = sorted((r["session_start"], r["calls"], r["objects"]) for r in access.call_sessions(t).collect())
+    assert got == [(t0, 2, 2), (times[2], 1, 1)]
+
+
+def test_touching_certificates_merge(spark):
+    rows = [req(1, 1, "Expired", 80, D(2021, 1, 31), D(2020, 2, 1)),
+            req(2, 1, "Completed", 90, D(2022, 1, 31), D(2021, 2, 1)),
+            req(3, 1, "completed", 85, D(2023, 6, 30), D(2022, 2, 2)),
+            req(4, 1, "Failed", 20, D(2030, 1, 1), D(2021, 5, 1))]
+    t = tables(spark, training_requests=rows)
+    got = sorted((r["span_start"], r["span_end"], r["certificates"])
+                 for r in analytics.certification_coverage_spans(t).collect())
+    assert got == [(D(2020, 2, 1), D(2022, 1, 31), 2), (D(2022, 2, 2), D(2023, 6, 30), 1)]
