@@ -62,12 +62,13 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` if a bounded count shows at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so the check itself stays cheap
     even when the table turns out to be large.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -75,13 +76,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 # Outcomes of size checks of landed tables, keyed by path and the exact files
 # read: a table rewritten with new files is checked again.
-_SMALL_TABLES: dict[tuple[str, tuple[str, ...]], bool] = {}
+_SMALL_TABLES: dict[tuple[str, tuple[str, ...], int], bool] = {}
 
 
-def _is_small_table(df: DataFrame, path: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    key = (path, tuple(sorted(df.inputFiles())))
+def _is_small_table(df: DataFrame, path: str) -> bool:
+    key = (path, tuple(sorted(df.inputFiles())), BROADCAST_MAX_ROWS)
     if key not in _SMALL_TABLES:
-        _SMALL_TABLES[key] = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_TABLES[key] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     return _SMALL_TABLES[key]
 
 

@@ -1,0 +1,37 @@
+"""Paths taken only when a side is too big for the inline or broadcast route give the same rows."""
+
+from certloom.operators import scoping
+from certloom.plans import compliance, reports
+from certloom.sources import tables as tables_module
+from certloom.sources.tables import Tables
+from tests.helpers import normalise, spark_rows
+
+
+def _rows(df):
+    return normalise(spark_rows(df), df.columns)
+
+
+def test_many_admins_use_salted_join(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 3) for i in range(50)], "id long, department_id long")
+    # Made-up logins: three admins and one manager of department 1.
+    scopes = spark.createDataFrame(
+        [("a1", "all", None), ("a2", "all", None), ("a3", "all", None), ("m1", "department", 1)],
+        "login string, scope string, scope_id long",
+    )
+    inline = _rows(scoping.scope_rows(rows, scopes, "department", "department_id"))
+    monkeypatch.setattr(scoping, "MAX_INLINE_ADMINS", 1)
+    salted = _rows(scoping.scope_rows(rows, scopes, "department", "department_id"))
+    assert salted == inline
+    assert len(inline) == 3 * 50 + 17
+
+
+def test_reports_without_broadcast(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/odd"
+    expected = _rows(compliance.department_compliance_matrix(Tables(spark, root)))
+    stats = _rows(reports.department_training_stats(Tables(spark, root)))
+    monkeypatch.setattr(tables_module, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(tables_module, "_SMALL_TABLES", {})
+    t = Tables(spark, root)
+    assert t.small("department") is t["department"]  # no broadcast hint above the limit
+    assert _rows(compliance.department_compliance_matrix(t)) == expected
+    assert _rows(reports.department_training_stats(t)) == stats
