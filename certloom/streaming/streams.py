@@ -48,11 +48,15 @@ NOTIFICATION_LATENESS = "14 days"
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream a table stored as one Parquet file or as a folder of Parquet files."""
+    """Stream a table stored as a folder of Parquet files, or as one local Parquet file.
+
+    The file stream source watches folders; a single local file is watched
+    through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if location.endswith(".parquet") and not os.path.isdir(location):
+    if os.path.isfile(location):
         folder, name = os.path.split(location)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
