@@ -60,11 +60,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
         .withColumn("before", F.lag("doc_id").over(in_order))
         .where("before is null or before != doc_id")
     )
-    repeated = (
-        firsts.groupBy("h1", "h2")
-        .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
-    )
+    repeated = firsts.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+    # Written first, so that the join below shuffles both sides for itself and
+    # Spark can split the partition of a line found everywhere.
+    repeated = staged(repeated.where(F.col("n_docs") >= min_docs), "repeated-lines")
 
     dropped = lines.join(repeated, ["h1", "h2"]).where("doc_id != keeper")
     bit = F.expr("shiftleft(1L, pos % 64)")
