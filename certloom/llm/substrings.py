@@ -4,8 +4,10 @@ A passage repeats when a window of consecutive words also starts in a document
 with a smaller id. Every window is hashed; a task first settles the windows that
 repeat among its own documents, so that a passage found everywhere leaves it only
 once. The rest is sent to buckets by hash, packed as binary arrays, where the
-smallest document of each window is found. Each document then gets the hashes of
-its repeated windows back and drops the words they cover.
+smallest document of each window is found. A window's bucket follows from the
+smallest hash of a few words within it, which neighbouring windows mostly share,
+so a passage stays together. Each document then gets the hashes of its repeated
+windows back and drops the words they cover.
 
 Two different windows share a 64-bit hash with a chance of 1 in 2**64 per pair.
 """
@@ -26,17 +28,15 @@ WINDOW_WORDS = 13
 #: Windows that a task compares at once.
 UNIT = 1_500_000
 #: Bytes of text whose windows meet in one bucket.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 << 20
+#: Words of a window's part that decides its bucket.
+ANCHOR_WORDS = 4
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive words."""
-    if len(words) < size:
-        return np.zeros(0, np.uint64)
-    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    last = len(words) - size + 1
+def _rolling(single: np.ndarray, size: int) -> np.ndarray:
+    last = len(single) - size + 1
     mixed = single[:last].copy()
     for i in range(1, size):
         mixed *= _FACTOR
@@ -45,6 +45,19 @@ def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> np.ndarray:
     return mixed * _FACTOR
 
 
+def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every ``size`` consecutive words, and the smallest hash of a part of each."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    parts = _rolling(single, min(ANCHOR_WORDS, size))
+    last = len(words) - size + 1
+    anchors = parts[:last].copy()
+    for i in range(1, len(parts) - last + 1):
+        np.minimum(anchors, parts[i : i + last], out=anchors)
+    return _rolling(single, size), anchors
+
+
 def _split_repeats(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of each hash's smallest document, and of all larger ones that hold it."""
     order = np.lexsort((docs, hashes))
@@ -69,8 +82,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
 
-    def pack(hashes: np.ndarray, ids: np.ndarray, settled: bool) -> pa.RecordBatch:
-        bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+    def pack(hashes: np.ndarray, ids: np.ndarray, anchors: np.ndarray, settled: bool) -> pa.RecordBatch:
+        # The smallest of several hashes is small: mix it anew before dealing.
+        bucket = (anchors * _FACTOR >> np.uint64(20)) % np.uint64(buckets)
         order = bucket.argsort(kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         rows = []
@@ -83,17 +97,17 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     def hash_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle() -> Iterator[pa.RecordBatch]:
-            hashes, ids = np.concatenate(held), np.repeat(names, [len(h) for h in held])
-            smallest, larger = _split_repeats(hashes, ids)
-            yield pack(hashes[smallest], ids[smallest], False)
-            yield pack(hashes[larger], ids[larger], True)
+            hashes, anchors = (np.concatenate(part) for part in zip(*held))
+            ids = np.repeat(names, [len(h) for h, _ in held])
+            for places, settled in zip(_split_repeats(hashes, ids), (False, True)):
+                yield pack(hashes[places], ids[places], anchors[places], settled)
 
         held, names, count = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 held.append(window_hashes(text.as_py().split(), size))
                 names.append(doc_id)
-                count += len(held[-1])
+                count += len(held[-1][0])
                 if count >= UNIT:
                     yield from settle()
                     held, names, count = [], [], 0
@@ -138,7 +152,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFra
             words = (text.as_py() or b"").split()
             totals.append(len(words))
             if packed.is_valid:
-                gone = np.isin(window_hashes(words, size), np.frombuffer(b"".join(packed.as_py()), np.uint64))
+                gone = np.isin(window_hashes(words, size)[0], np.frombuffer(b"".join(packed.as_py()), np.uint64))
                 # A word is covered when one of the last ``size`` windows that started is gone.
                 started = np.concatenate([np.zeros(size, int), np.cumsum(gone), np.full(size - 1, gone.sum())])
                 covered = started[size:] > started[:-size] if len(gone) else np.zeros(len(words), bool)
