@@ -117,7 +117,8 @@ class BlockParser(HTMLParser):
 
 def page_blocks(html: str | None) -> list[Block]:
     parser = BlockParser()
-    parser.feed(html or "")
+    # A tag that a truncated page breaks off is no text.
+    parser.feed(re.sub(r"<[a-zA-Z/!?][^<>]*$", "", html or ""))
     parser.close()
     parser.end_block()
     return parser.blocks
