@@ -1,8 +1,7 @@
 """Access audit and call-log analytics.
 
 Grants are judged per (login, object, action): a login's roles come from the
-principals table, the role grants table (a few hundred rows) is broadcast after
-a size check, and the per-login verdicts are joined to the calls on the full
+principals table, and the per-login verdicts are joined to the calls on the full
 (login, object, action) key.  Keying on all three spreads even the shared desk
 login, which makes about a third of all calls, over many join partitions.
 """
@@ -16,20 +15,18 @@ from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
 from certloom.operators.ordered import islands
+from certloom.operators.scoping import pair_with_all
 from certloom.sources import views
-from certloom.sources.tables import Tables, bounded_broadcast
+from certloom.sources.tables import Tables
 
 ALLOWED, DENIED, NOT_GRANTED = "allowed", "denied", "not granted"
 WRITE_ACTIONS = ("INSERT", "UPDATE", "DELETE", "EXECUTE")
 SESSION_GAP_MINUTES = 30
-# Effective permissions expand every login over every granted (object, action)
-# pair; the pairs are attached inline while there are at most this many.
-MAX_INLINE_PAIRS = 10_000
 
 
 def _grant_flags(login_roles: DataFrame, grants: DataFrame, login_col: str) -> DataFrame:
     """(login, object, action) -> has_deny, has_grant over all the login's roles."""
-    g = bounded_broadcast(grants.select("role_name", "object_name", "action_name", F.upper(F.trim("effect")).alias("eff")))
+    g = grants.select("role_name", "object_name", "action_name", F.upper(F.trim("effect")).alias("eff"))
     return login_roles.join(g, "role_name").groupBy(login_col, "object_name", "action_name").agg(
         F.bool_or(F.col("eff") == "DENY").alias("has_deny"),
         F.bool_or(F.col("eff") == "GRANT").alias("has_grant"),
@@ -45,7 +42,7 @@ def _verdict(is_admin, has_deny, has_grant):
     )
 
 
-def _judged_calls(t: Mapping[str, DataFrame]) -> DataFrame:
+def judged_calls(t: Mapping[str, DataFrame]) -> DataFrame:
     """Calls (one per call id) with their verdict and call time."""
     roles = t["principals"].select(F.lower("login").alias("lk"), "role_name").distinct()
     admins = roles.filter(F.col("role_name").isin(*c.SERVER_ADMIN_ROLES)).select("lk").distinct()
@@ -54,7 +51,7 @@ def _judged_calls(t: Mapping[str, DataFrame]) -> DataFrame:
         "call_id", "called_at", "login", "object_name", "action_name", F.lower("login").alias("lk")
     )
     judged = calls.join(flags, ["lk", "object_name", "action_name"], "left").join(
-        bounded_broadcast(admins.withColumn("is_admin", F.lit(True))), "lk", "left"
+        admins.withColumn("is_admin", F.lit(True)), "lk", "left"
     )
     return judged.select(
         "call_id", "called_at", "login", "object_name", "action_name",
@@ -64,7 +61,7 @@ def _judged_calls(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def access_audit(t: Mapping[str, DataFrame]) -> DataFrame:
     """Label every logged call allowed, denied or not granted under the role grants (report only)."""
-    return _judged_calls(t).drop("called_at")
+    return judged_calls(t).drop("called_at")
 
 
 def effective_permissions(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,15 +69,7 @@ def effective_permissions(t: Mapping[str, DataFrame]) -> DataFrame:
     principals = t["principals"]
     grants = views.role_grants(t)
     pairs = grants.select("object_name", "action_name").distinct()
-    pair_list = [(r["object_name"], r["action_name"]) for r in pairs.limit(MAX_INLINE_PAIRS + 1).collect()]
-    if len(pair_list) > MAX_INLINE_PAIRS:
-        raise ValueError("role grants name too many (object, action) pairs to expand per login")
-    logins = principals.select("login").distinct()
-    expanded = logins.select(
-        "login",
-        F.explode(F.array(*[F.struct(F.lit(o).alias("object_name"), F.lit(a).alias("action_name"))
-                            for o, a in sorted(pair_list)])).alias("p"),
-    ).select("login", "p.object_name", "p.action_name")
+    expanded = pair_with_all(principals.select("login").distinct(), pairs)
     roles = principals.select("login", "role_name").distinct()
     flags = _grant_flags(roles, grants, "login")
     admins = roles.filter(F.col("role_name").isin(*c.SERVER_ADMIN_ROLES)).select("login").distinct()
@@ -95,7 +84,7 @@ def effective_permissions(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def denied_call_summary(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per login, object and verdict: the calls the grants would have refused."""
-    audit = _judged_calls(t).filter(F.col("verdict").isin(DENIED, NOT_GRANTED))
+    audit = judged_calls(t).filter(F.col("verdict").isin(DENIED, NOT_GRANTED))
     return audit.groupBy(
         F.lower("login").alias("login"), "object_name", "verdict"
     ).agg(

@@ -8,10 +8,9 @@ and the query checkpoint records which files have been read, so a restart
 neither repeats nor skips input.  Readers take the rows of the latest batch
 per key (windowed counts) or all batches (append-only outputs).
 
-* ``notification_hourly_stream`` and ``access_denial_stream`` are windowed
-  counts with a watermark generous enough that no late row is dropped;
-  duplicates are removed within the watermark, and updated windows are
-  emitted in update mode.
+* ``notification_hourly_stream`` and ``access_denial_stream`` count per hour
+  of event time.  Rows may arrive in any order and however late: each batch
+  recounts the hours it touches.
 * ``queue_notification_stream`` warns once per queue item awaiting review:
   the streaming state store drops items already seen, across restarts.
 * ``enrollment_stream`` decides enrollment calls as they arrive with the same
@@ -28,7 +27,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -38,13 +37,7 @@ from certloom.operators.ordered import assign_ids
 from certloom.plans import access, workflows
 from certloom.session import new_run_dir
 from certloom.sources import schemas, views
-from certloom.sources.tables import Tables, bounded_broadcast
-
-# Watermarks: how far behind the newest event time a row may arrive and still
-# be counted.  Logged calls arrive up to several days late, notifications up
-# to a few days; the delays leave ample room beyond that.
-CALL_LATENESS = "14 days"
-NOTIFICATION_LATENESS = "14 days"
+from certloom.sources.tables import Tables, table_location
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -62,15 +55,10 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, max_file
     return reader.parquet(location)
 
 
-def _source(root: str, name: str) -> str:
-    folder = f"{root.rstrip('/')}/{name}"
-    return folder if os.path.isdir(folder) else f"{folder}.parquet"
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(path)
+    ).partitionBy("batch", *parts).parquet(path)
 
 
 def _read_sink(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -117,77 +105,71 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 # ---------------------------------------------------------------- windowed counts
 
-def _event_time(col: str):
-    """Watermarks need a zoned timestamp; the logs hold wall-clock times, read as UTC."""
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), "UTC")
+def _hour_of(col: str):
+    """The hour a wall-clock time falls in, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
 
 
-def notification_hourly_counts(stream: DataFrame, lateness: str = NOTIFICATION_LATENESS) -> DataFrame:
-    """Streaming count of distinct notifications per hour window and canonical type."""
-    notes = (
-        stream.withColumn("event_time", _event_time("sent_date"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["notification_id"])
-        .withColumn("notification_type", c.notification_type("notification_type"))
-    )
-    return notes.groupBy(F.window("event_time", "1 hour"), "notification_type").agg(
-        F.count(F.lit(1)).alias("notifications")
-    ).select(F.col("window.start").alias("window_start"), "notification_type", "notifications")
+def _count_by_hour(
+    stream: DataFrame, work_dir: str, prepare: Callable[[DataFrame], DataFrame], keys: list[str], counts: list[Column]
+) -> DataFrame:
+    """Keep counts per ``window_start`` and ``keys`` exact as rows arrive, however late.
+
+    ``prepare`` maps arriving rows to the few columns that count, ``window_start``
+    and the row's id among them.  Each batch stores these by day, then recounts
+    the hours it touched from the days they lie in, taking repeated rows once.
+    """
+    spark = stream.sparkSession
+    stored, sink = f"{work_dir}/rows", f"{work_dir}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch).withColumn("day", F.to_date("window_start"))
+        _write_batch(rows.distinct(), stored, batch_id, "day")
+        so_far = _read_sink(spark, stored, rows.schema, batch_id + 1)
+        hours = so_far.filter(F.col("batch") == batch_id).select("day", "window_start").distinct()
+        days = [r["day"] for r in hours.select("day").distinct().collect()]
+        touched = so_far.filter(F.col("day").isin(days)).join(hours, ["day", "window_start"], "left_semi")
+        recounted = touched.drop("batch").distinct().groupBy("window_start", *keys).agg(*counts)
+        _write_batch(recounted, sink, batch_id)
+
+    run_to_end(stream, handle, f"{work_dir}/checkpoint")
+    schema = prepare(spark.createDataFrame([], stream.schema)).groupBy("window_start", *keys).agg(*counts).schema
+    return _latest_per_key(_read_sink(spark, sink, schema), ["window_start", *keys])
 
 
 def notification_hourly_stream(
     spark: SparkSession, source: str, work_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the hourly notification counts over ``source`` and return the final counts."""
-    sink = f"{work_dir}/counts"
-    counts = notification_hourly_counts(read_stream(spark, source, schemas.NOTIFICATION_LOG, max_files))
-    run_to_end(counts, lambda df, bid: _write_batch(df, sink, bid), f"{work_dir}/checkpoint", "update")
-    out = _read_sink(spark, sink, StructType(counts.schema.fields))
-    return _latest_per_key(out, ["window_start", "notification_type"]).select(
-        F.to_timestamp_ntz(F.date_format(F.col("window_start"), "yyyy-MM-dd HH:mm:ss")).alias("window_start"), "notification_type",
-        F.col("notifications").cast("bigint").alias("notifications"),
-    )
-
-
-def _call_verdicts(stream: DataFrame, t: Tables) -> DataFrame:
-    """Join streaming calls to the (static) per-login grant verdicts."""
-    roles = t["principals"].select(F.lower("login").alias("lk"), "role_name").distinct()
-    admins = roles.filter(F.col("role_name").isin(*c.SERVER_ADMIN_ROLES)).select("lk").distinct()
-    flags = access._grant_flags(roles, views.role_grants(t), "lk")
-    calls = stream.withColumn("lk", F.lower("login"))
-    judged = calls.join(flags, ["lk", "object_name", "action_name"], "left").join(
-        bounded_broadcast(admins.withColumn("is_admin", F.lit(True))), "lk", "left"
-    )
-    return judged.withColumn("verdict", access._verdict(F.col("is_admin"), F.col("has_deny"), F.col("has_grant")))
-
+    def prepare(notes: DataFrame) -> DataFrame:
+        return notes.select(
+            "notification_id", _hour_of("sent_date").alias("window_start"),
+            c.notification_type("notification_type").alias("notification_type"),
+        )
 
-def access_denial_counts(stream: DataFrame, t: Tables, lateness: str = CALL_LATENESS) -> DataFrame:
-    """Streaming hourly counts of refused calls per lower-case login."""
-    calls = (
-        stream.withColumn("event_time", _event_time("called_at"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
-    judged = _call_verdicts(calls, t).filter(F.col("verdict").isin(access.DENIED, access.NOT_GRANTED))
-    return judged.groupBy(F.window("event_time", "1 hour"), F.col("lk").alias("login")).agg(
-        F.count_if(F.col("verdict") == access.DENIED).alias("denied"),
-        F.count_if(F.col("verdict") == access.NOT_GRANTED).alias("not_granted"),
-    ).select(F.col("window.start").alias("window_start"), "login", "denied", "not_granted")
+    stream = read_stream(spark, source, schemas.NOTIFICATION_LOG, max_files)
+    counts = [F.count(F.lit(1)).alias("notifications")]
+    return _count_by_hour(stream, work_dir, prepare, ["notification_type"], counts)
 
 
 def access_denial_stream(
     spark: SparkSession, source: str, tables_root: str, work_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the refused-call counts over streamed calls and return the final counts."""
-    sink = f"{work_dir}/counts"
     t = Tables(spark, tables_root)
-    counts = access_denial_counts(read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files), t)
-    run_to_end(counts, lambda df, bid: _write_batch(df, sink, bid), f"{work_dir}/checkpoint", "update")
-    out = _read_sink(spark, sink, StructType(counts.schema.fields))
-    return _latest_per_key(out, ["window_start", "login"]).select(
-        F.to_timestamp_ntz(F.date_format(F.col("window_start"), "yyyy-MM-dd HH:mm:ss")).alias("window_start"), "login",
-        F.col("denied").cast("bigint").alias("denied"), F.col("not_granted").cast("bigint").alias("not_granted"),
-    )
+
+    def prepare(calls: DataFrame) -> DataFrame:
+        judged = access.judged_calls(t.with_frames(procedure_calls=calls))
+        return judged.filter(F.col("verdict").isin(access.DENIED, access.NOT_GRANTED)).select(
+            "call_id", _hour_of("called_at").alias("window_start"), F.lower("login").alias("login"), "verdict"
+        )
+
+    stream = read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files)
+    counts = [
+        F.count_if(F.col("verdict") == access.DENIED).alias("denied"),
+        F.count_if(F.col("verdict") == access.NOT_GRANTED).alias("not_granted"),
+    ]
+    return _count_by_hour(stream, work_dir, prepare, ["login"], counts)
 
 
 # ---------------------------------------------------------------- queue warnings
@@ -323,21 +305,21 @@ def enrollment_stream(
 
 def notification_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return notification_hourly_stream(
-        spark, _source(root, "notification_log"), new_run_dir(spark, "notification_hourly_stream")
+        spark, table_location(spark, root, "notification_log"), new_run_dir(spark, "notification_hourly_stream")
     )
 
 
 def access_denial_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return access_denial_stream(
-        spark, _source(root, "procedure_calls"), root, new_run_dir(spark, "access_denial_stream")
+        spark, table_location(spark, root, "procedure_calls"), root, new_run_dir(spark, "access_denial_stream")
     )
 
 
 def queue_notification_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return queue_notification_stream(
-        spark, _source(root, "expired_certification_queue"), root, new_run_dir(spark, "queue_notification_stream")
+        spark, table_location(spark, root, "expired_certification_queue"), root, new_run_dir(spark, "queue_notification_stream")
     )
 
 
 def enrollment_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return enrollment_stream(spark, _source(root, "procedure_calls"), root, new_run_dir(spark, "enrollment_stream"))
+    return enrollment_stream(spark, table_location(spark, root, "procedure_calls"), root, new_run_dir(spark, "enrollment_stream"))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from certloom.plans import workflows
 from certloom.sources.tables import Tables
@@ -49,21 +50,29 @@ def test_enrollment_stream_restart_equals_batch(spark, data_dir):
     assert normalise(spark_rows(final), cols) == normalise(spark_rows(batch.select(*cols)), cols)
 
 
-def test_hourly_stream_restart_counts_late_rows(spark, data_dir):
-    # Arrival order of a real extract: late rows are days, not months, behind.
-    root = f"{data_dir}/sf0.01"
-    files, source = _staged(f"{root}/notification_log.parquet", 5)
+@pytest.fixture
+def other_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hourly_stream_restart_counts_late_rows(spark, data_dir, other_zone):
+    # Rows of this extract arrive in no order at all, months apart.
+    root = f"{data_dir}/odd"
+    files, source = _staged(f"{root}/notification_log.parquet", 4)
     work = tempfile.mkdtemp(prefix="hourly-stream-")
-    _move_in(files[:3], source)
+    _move_in(files[:2], source)
     streams.notification_hourly_stream(spark, source, work, max_files=1)
-    _move_in(files[3:], source)
+    _move_in(files[2:], source)
     final = streams.notification_hourly_stream(spark, source, work, max_files=1)
     assert_same(final, duck_connection(root), catalog.oracle_sql("notification_hourly_stream"))
 
 
-def test_access_denial_stream_in_batches(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    files, source = _staged(f"{root}/procedure_calls.parquet", 3)
+def test_access_denial_stream_in_batches(spark, data_dir, other_zone):
+    root = f"{data_dir}/odd"
+    files, source = _staged(f"{root}/procedure_calls.parquet", 4)
     work = tempfile.mkdtemp(prefix="denial-stream-")
     _move_in(files, source)
     final = streams.access_denial_stream(spark, source, root, work, max_files=1)
