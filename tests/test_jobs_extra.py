@@ -58,15 +58,15 @@ def _serial_reference(root):
         elif queue[qid][3] == "Resolved":
             out[cid] = 51205
         elif d == "Waived" and any(
-            pair[r] == (queue[qid][1], queue[qid][2]) and status[r] in ("Pending", "Completed") and r != queue[qid][0]
+            pair[r] == pair.get(queue[qid][0]) and status[r] in ("Pending", "Completed") and r != queue[qid][0]
             for r in status
         ):
             out[cid] = 2601
         else:
             out[cid] = None
             queue[qid][3] = "Resolved"
-            status[queue[qid][0]] = {"Re-Enroll": "Expired", "Waived": "Completed", "Terminated": "Failed"}[d]
-            pair.setdefault(queue[qid][0], (queue[qid][1], queue[qid][2]))
+            if queue[qid][0] in status:
+                status[queue[qid][0]] = {"Re-Enroll": "Expired", "Waived": "Completed", "Terminated": "Failed"}[d]
     return out
 
 
