@@ -42,6 +42,11 @@ OWNED: dict[str, StructType] = {
 }
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """``value`` as a timestamp without a zone; a plain literal would move with the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def apply_defaults(df: DataFrame, table: str, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Complete new rows of ``table``: omitted columns get their default (or null).
 
@@ -56,7 +61,7 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime, keep: Sequence[s
             out.append(F.col(field.name).cast(field.dataType).alias(field.name))
             continue
         default = DEFAULTS.get(table, {}).get(field.name)
-        value = F.lit(now) if default is NOW else F.lit(default)
+        value = wall_clock(now) if default is NOW else F.lit(default)
         out.append(value.cast(field.dataType).alias(field.name))
     return df.select(*out)
 

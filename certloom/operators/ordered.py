@@ -83,6 +83,7 @@ def rank_within(
     rank_col: str = "rank",
     total_col: str | None = None,
     buckets: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... by ``order`` within each ``group``.
 
@@ -106,9 +107,9 @@ def rank_within(
     counts = counts.drop("_n")
 
     out = _null_safe_join(b, counts, gnames + [_B])
-    out = out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    out = out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast(rank_type))
     if total_col:
-        out = out.withColumn(total_col, F.col("_total").cast("int"))
+        out = out.withColumn(total_col, F.col("_total").cast(rank_type))
     helpers = [_B, "_local", "_offset", "_total"]
     helpers += [n for n, c in zip(gnames, group) if not isinstance(c, str)]
     helpers += [n for n, c in zip(onames, order) if not isinstance(c, str)]
@@ -128,7 +129,7 @@ def assign_ids(
     input happens to be partitioned, and unlike a global ``row_number`` no
     single task sees all rows.
     """
-    ranked = rank_within(df, [], order, rank_col="_rank", buckets=buckets)
+    ranked = rank_within(df, [], order, rank_col="_rank", buckets=buckets, rank_type="bigint")
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return ranked.withColumn(id_col, (start.cast("bigint") + F.col("_rank")).cast("bigint")).drop("_rank")
 

@@ -20,7 +20,7 @@ from certloom.operators.ordered import islands, rank_within
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.session import new_run_dir
 from certloom.sources import views
-from certloom.sources.tables import Tables, bounded_broadcast, write_snapshot
+from certloom.sources.tables import Tables, write_snapshot
 
 PASS_MARK = 70
 CONDITIONAL_MARK = 50
@@ -334,7 +334,7 @@ def compliance_history_backfill(
         F.explode(_month_ends_between(F.greatest(F.col("start_date"), F.trunc(lo, "month")),
                                       F.least(F.coalesce(F.col("end_date"), far), hi))).alias("month_end"),
     ).distinct()
-    need = bounded_broadcast(views.requirements(t).select("department_id", "code").distinct())
+    need = views.requirements(t).select("department_id", "code").distinct()
     pairs = staff.join(need, "department_id").select(
         "month_end", "department_id", F.col("business_entity_id").alias("business_employee_id"), "code"
     )

@@ -45,10 +45,14 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Compare the file's own schema (from its footer) with the declared one."""
-    declared = schemas.LANDED[name]
-    found = spark.read.parquet(table_location(spark, root, name)).schema
-    want = {f.name: f.dataType for f in declared.fields}
+    """Compare the schema in the footer of each of the table's files with the declared one."""
+    for file in spark.read.parquet(table_location(spark, root, name)).inputFiles():
+        _check_file(spark, file, name)
+
+
+def _check_file(spark: SparkSession, file: str, name: str) -> None:
+    found = spark.read.parquet(file).schema
+    want = {f.name: f.dataType for f in schemas.LANDED[name].fields}
     have = {f.name: f.dataType for f in found.fields}
     missing = sorted(set(want) - set(have))
     extra = sorted(set(have) - set(want))

@@ -88,11 +88,17 @@ def exam_features(t: Mapping[str, DataFrame]) -> DataFrame:
         feats = exams.withColumn("course_exams", F.lit(0)).withColumn("course_passes", F.lit(0))
     else:
         day = F.least(F.greatest(F.col("enrollment_date"), _d(first)), _d(last))
-        feats = exams.withColumn("day", day).join(course, ["code", "day"], "left").drop("day")
+        feats = exams.withColumn("day", day).join(course, ["code", "day"], "left")
+        # An exam can precede its enrollment: a request's own result is never a feature of it.
+        own = F.coalesce(F.col("exam_date") < F.col("day"), F.lit(False)).cast("int")
+        feats = feats.withColumn("course_exams", F.col("course_exams") - own).withColumn(
+            "course_passes", F.col("course_passes") - own * F.col("label")
+        ).drop("day")
     # Employee history: exams are events at their exam date, enrollments are
     # queries at their enrollment date; a query sorts before events of the
-    # same day, so only strictly earlier exams count.
-    events = exams.select(
+    # same day, so only strictly earlier exams count.  Results without an exam
+    # date have no place in that order and are left out.
+    events = exams.filter(F.col("exam_date").isNotNull()).select(
         "business_employee_id", F.col("exam_date").alias("at"), F.lit(1).alias("kind"),
         F.lit(None).cast("bigint").alias("training_request_id"), F.lit(1).alias("n"), F.col("label").alias("p"),
     )
@@ -104,7 +110,9 @@ def exam_features(t: Mapping[str, DataFrame]) -> DataFrame:
         events.unionByName(queries), ["business_employee_id"], ["at", "kind", "training_request_id"], ["n", "p"]
     ).filter(F.col("kind") == 0).select("training_request_id", F.col("before_n").alias("emp_exams"),
                                         F.col("before_p").alias("emp_passes"))
-    feats = feats.join(hist, "training_request_id", "left")
+    own = F.coalesce(F.col("exam_date") < F.col("enrollment_date"), F.lit(False)).cast("int")
+    feats = feats.join(hist, "training_request_id", "left").withColumn("emp_exams", F.col("emp_exams") - own)
+    feats = feats.withColumn("emp_passes", F.col("emp_passes") - own * F.col("label"))
     prior = F.lit(0.5)
     return feats.select(
         "training_request_id", "exam_date", "label",

@@ -18,7 +18,7 @@ from certloom.functions import canonical as c
 from certloom.operators.ordered import islands
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.sources import views
-from certloom.sources.tables import Tables, bounded_broadcast
+from certloom.sources.tables import Tables
 
 def request_rule_violations(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """First broken write-time rule per request: 50001 to 50004."""
@@ -157,8 +157,8 @@ def foreign_key_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     Course and department keys are tiny and broadcast; employee and request
     keys are de-duplicated and joined by shuffle.
     """
-    courses = bounded_broadcast(t["training_course"].select(c.code_key("course_code").alias("k")).distinct())
-    depts = bounded_broadcast(t["department"].select(F.col("department_id").alias("k")).distinct())
+    courses = t["training_course"].select(c.code_key("course_code").alias("k")).distinct()
+    depts = t["department"].select(F.col("department_id").alias("k")).distinct()
     emps = t["employee"].select(F.col("business_entity_id").alias("k")).distinct()
     reqs = t["training_requests"].select(F.col("training_request_id").alias("k")).distinct()
     tr, rq = t["training_requests"], t["department_training_requirement"]
@@ -241,7 +241,8 @@ def request_department_mismatch(t: Mapping[str, DataFrame]) -> DataFrame:
             "training_request_id", "business_employee_id", "enrollment_date", "stored_department_id",
             F.lit(None).cast("bigint").alias("history_department_id"),
         )
-    lo, hi = _d(span["lo"]), _d(min(span["hi"], edge + dt.timedelta(days=1)))
+    last_day = min(span["hi"], edge + dt.timedelta(days=1))
+    lo, hi = _d(min(span["lo"], last_day)), _d(last_day)
     req = req.withColumn("month", F.trunc(F.least(F.col("enrollment_date"), hi), "year"))
     first = F.greatest(F.col("start_date"), lo)
     last = F.least(F.coalesce(F.col("end_date"), hi), hi)

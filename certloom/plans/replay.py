@@ -54,7 +54,8 @@ def _replay_pair(calls: pd.DataFrame, requests: pd.DataFrame) -> list[tuple]:
         else:
             new = DECISION_STATUS[decision]
             item_status[q] = c.RESOLVED
-            status[row.item_request_id] = new
+            if row.item_request_id in status:
+                status[row.item_request_id] = new
         out.append((row.call_id, q, decision, error, new))
     return out
 
@@ -80,6 +81,14 @@ def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
         "queue_id", F.col("training_request_id").alias("item_request_id"),
         F.col("business_employee_id").alias("emp"), F.col("code"), F.col("status").alias("item_status"),
     )
+    # A review acts on the request's own employee and course, whatever its item says.
+    own = views.requests(t).select(
+        F.col("training_request_id").alias("item_request_id"), F.col("business_employee_id").alias("own_emp"),
+        F.col("code").alias("own_code"),
+    )
+    q = q.join(own, "item_request_id", "left").withColumn("emp", F.coalesce("own_emp", "emp")).withColumn(
+        "code", F.coalesce("own_code", "code")
+    )
     j = calls.join(q, "queue_id", "left")
     static = (
         F.when(F.col("queue_id").isNull() | F.col("raw_decision").isNull() | F.col("reviewed_by").isNull(), 51201)

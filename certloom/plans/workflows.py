@@ -20,11 +20,13 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.changes import apply_defaults, delete_restricted, status_change_message, update_by_key
+from certloom.operators.changes import (
+    apply_defaults, delete_restricted, status_change_message, update_by_key, wall_clock,
+)
 from certloom.operators.ordered import assign_ids, max_id, running_sums
 from certloom.plans.compliance import department_gaps
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
@@ -46,7 +48,8 @@ class WorkflowResult:
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock time, whatever the session's time zone."""
+    return wall_clock(value)
 
 
 def write_result(spark: SparkSession, label: str, out: WorkflowResult) -> DataFrame:
@@ -81,16 +84,6 @@ def error_rows(rejects: DataFrame, procedure: str, order: list[str], now: dt.dat
     )
 
 
-def audit_rows(changes: DataFrame, order: list[str], now: dt.datetime, start_after: int = 0) -> DataFrame:
-    """Audit-log rows from (order..., message) rows."""
-    rows = assign_ids(changes.select(*order, "message"), order, "error_log_id", start_after)
-    return rows.select(
-        "error_log_id", F.lit(None).cast("int").alias("error_number"), F.col("message").alias("error_message"),
-        F.lit(None).cast("string").alias("error_procedure"), F.lit(None).cast("int").alias("error_line"),
-        F.lit("Audit").alias("log_category"), _ts(now).alias("logged_date"),
-    )
-
-
 def ranked_calls(v: DataFrame) -> DataFrame:
     """Add two numberings by call id in one range-bucketed pass.
 
@@ -574,13 +567,15 @@ def process_certification_reviews(
     )
 
     req = views.requests(t)
-    last = ok.groupBy(F.col("item_request_id").alias("training_request_id")).agg(
-        F.max(F.struct("call_id", "new_request_status", "login", "_call_rank")).alias("_last")
-    )
-    changes = last.select(
-        "training_request_id", F.col("_last.new_request_status").alias("request_status"),
-        F.col("_last.login").alias("login"), F.col("_last._call_rank").alias("_call_rank"),
-    )
+    # A request can be reviewed through several queue items: each review changes
+    # the status that the one before it left.
+    in_order = Window.partitionBy("item_request_id").orderBy("call_id")
+    steps = ok.select(
+        F.col("item_request_id").alias("training_request_id"), F.col("new_request_status").alias("request_status"),
+        "login", "_call_rank", F.lag("new_request_status").over(in_order).alias("status_before"),
+        F.lead("call_id").over(in_order).isNull().alias("is_last"),
+    )
+    changes = steps.filter("is_last").select("training_request_id", "request_status")
     req_snapshot = _new_requests_snapshot(
         req.select(*schemas.TRAINING_REQUESTS.fieldNames()), changes, ["request_status"]
     )
@@ -601,7 +596,9 @@ def process_certification_reviews(
                  F.col("review_decision"), F.lit(" by "), F.trim("reviewed_by")).alias("error_message"),
     )
     old = views.requests(t, "request_status").select("training_request_id", F.col("status").alias("old_status"))
-    status_audit = changes.join(old, "training_request_id").filter(
+    status_audit = steps.join(old, "training_request_id").withColumn(
+        "old_status", F.coalesce("status_before", "old_status")
+    ).filter(
         ~F.col("old_status").eqNullSafe(F.col("request_status"))
     ).select(
         (F.col("_call_rank") * 2).alias("error_log_id"), F.lit(None).cast("int").alias("error_number"),

@@ -3,9 +3,7 @@
 ``Tables`` is the mapping from table name to DataFrame that every operator
 takes.  It reads each table once, with its declared schema, and offers the
 cleaned views most reports start from (one row per request id, canonical codes
-and statuses).  Small dimension tables are broadcast only after a bounded row
-count proves they are small; otherwise the join is left to Spark's shuffle
-strategies and adaptive execution.
+and statuses).  How tables are joined is left to Spark, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -14,15 +12,9 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from certloom.sources import schemas
 
-# Broadcast a side only when it has at most this many rows.  The dimension
-# tables hold tens to hundreds of rows; the bound keeps a surprise from turning
-# into an executor-memory failure.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -62,30 +54,6 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` if a bounded count shows at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check itself stays cheap
-    even when the table turns out to be large.
-    """
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Outcomes of size checks of landed tables, keyed by path and the exact files
-# read: a table rewritten with new files is checked again.
-_SMALL_TABLES: dict[tuple[str, tuple[str, ...], int], bool] = {}
-
-
-def _is_small_table(df: DataFrame, path: str) -> bool:
-    key = (path, tuple(sorted(df.inputFiles())), BROADCAST_MAX_ROWS)
-    if key not in _SMALL_TABLES:
-        _SMALL_TABLES[key] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return _SMALL_TABLES[key]
-
-
 class Tables(Mapping):
     """Lazily loaded, typed tables of one extract, keyed by table name."""
 
@@ -99,7 +67,6 @@ class Tables(Mapping):
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._replaced = set(self._frames)
-        self._small: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Tables":
@@ -128,13 +95,3 @@ class Tables(Mapping):
 
     def __len__(self) -> int:
         return len(list(iter(self)))
-
-    def small(self, name: str) -> DataFrame:
-        """A dimension table, broadcast when its size check passes."""
-        if name not in self._small:
-            df = self[name]
-            if self.root is not None and name in schemas.LANDED and name not in self._replaced:
-                self._small[name] = F.broadcast(df) if _is_small_table(df, table_path(self.root, name)) else df
-            else:
-                self._small[name] = bounded_broadcast(df)
-        return self._small[name]

@@ -40,22 +40,22 @@ def requests(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
 
 def courses(t: Mapping[str, DataFrame]) -> DataFrame:
     """The course catalog with ``code`` for matching requests by code."""
-    small = t.small("training_course") if hasattr(t, "small") else t["training_course"]
+    small = t["training_course"]
     return small.withColumn("code", c.code_key("course_code"))
 
 
 def departments(t: Mapping[str, DataFrame]) -> DataFrame:
-    return t.small("department") if hasattr(t, "small") else t["department"]
+    return t["department"]
 
 
 def requirements(t: Mapping[str, DataFrame], required_only: bool = True) -> DataFrame:
-    src = t.small("department_training_requirement") if hasattr(t, "small") else t["department_training_requirement"]
+    src = t["department_training_requirement"]
     out = src.withColumn("code", c.code_key("course_code"))
     return out.filter(F.col("is_required")) if required_only else out
 
 
 def role_grants(t: Mapping[str, DataFrame]) -> DataFrame:
-    return t.small("role_grants") if hasattr(t, "small") else t["role_grants"]
+    return t["role_grants"]
 
 
 def queue(t: Mapping[str, DataFrame]) -> DataFrame:
