@@ -33,6 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from certloom.functions import canonical as c
+from certloom.operators.changes import OWNED
 from certloom.operators.ordered import assign_ids
 from certloom.plans import access, workflows
 from certloom.session import new_run_dir
@@ -260,7 +261,8 @@ def enrollment_stream(
       rank of all accepted calls, so a late low call id renumbers later ones;
       that ranking runs over the narrow accepted-call list only;
     * ``changes/<table>``: the new requests, confirmations and error rows of
-      the changed decisions.
+      the changed decisions, with their ``call_id``.  A later decision on the
+      same call withdraws them; ``valid_enrollment_rows`` reads those that hold.
     """
     seen_path, verdict_path = f"{work_dir}/calls", f"{work_dir}/verdicts"
     decided_path, changes_path = f"{work_dir}/decisions", f"{work_dir}/changes"
@@ -293,14 +295,27 @@ def enrollment_stream(
             "call_id"
         )
         for name, rows in out.appends.items():
-            _write_batch(rows.join(changed_ids, "call_id", "left_semi").drop("call_id"),
-                         f"{changes_path}/{name}", batch_id)
+            _write_batch(rows.join(changed_ids, "call_id", "left_semi"), f"{changes_path}/{name}", batch_id)
 
     stream = read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files)
     run_to_end(stream, handle, f"{work_dir}/checkpoint")
     return _latest_per_key(_read_sink(spark, decided_path, ENROLL_RESULT), ["call_id"]).select(*cols)
 
 
+def valid_enrollment_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """Rows that the enrollment stream appended to ``table`` and no later decision withdrew.
+
+    ``table`` is training_requests, notification_log or error_log.  There is one
+    request and one confirmation per accepted call and one error row per rejected
+    call, each with its ``call_id``.  Error rows are numbered here, in call order,
+    because a late call shifts the numbers of those after it.
+    """
+    decided = _read_sink(spark, f"{work_dir}/decisions", ENROLL_RESULT).groupBy("call_id").agg(F.max("batch").alias("batch"))
+    schema = StructType([StructField("call_id", LongType()), *OWNED[table].fields])
+    rows = _read_sink(spark, f"{work_dir}/changes/{table}", schema).join(decided, ["call_id", "batch"]).drop("batch")
+    return assign_ids(rows, ["call_id"], "error_log_id") if table == "error_log" else rows
+
+
 # ---------------------------------------------------------------- jobs over one extract
 
 def notification_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:

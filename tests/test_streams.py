@@ -49,6 +49,14 @@ def test_enrollment_stream_restart_equals_batch(spark, data_dir):
     cols = final.columns
     assert normalise(spark_rows(final), cols) == normalise(spark_rows(batch.select(*cols)), cols)
 
+    accepted = {(r.call_id, r.training_request_id) for r in final.filter("error_number is null").collect()}
+    requests = streams.valid_enrollment_rows(spark, work, "training_requests").collect()
+    assert {(r.call_id, r.training_request_id) for r in requests} == accepted and len(requests) == len(accepted)
+    notes = streams.valid_enrollment_rows(spark, work, "notification_log").collect()
+    assert {r.call_id for r in notes} == {c for c, _ in accepted} and len({r.notification_id for r in notes}) == len(notes)
+    errors = streams.valid_enrollment_rows(spark, work, "error_log").collect()
+    assert len({r.error_log_id for r in errors}) == len(errors) == final.filter("error_number is not null").count()
+
 
 @pytest.fixture
 def other_zone(spark):
