@@ -92,6 +92,9 @@ JOB_PATHS: dict[str, str] = {
     "ingest_training_extract": "certloom.plans.ingest:ingest_training_extract_job",
     "serial_review_replay": "certloom.plans.replay:serial_review_replay_job",
     "exam_pass_model": "certloom.plans.model:exam_pass_model_job",
+    "review_history_report": "certloom.plans.history:review_history_report_job",
+    "latest_workflow_entries": "certloom.plans.history:latest_workflow_entries_job",
+    "workflow_scenario": "certloom.plans.history:workflow_scenario_job",
     "renewal_horizon_by_department": "certloom.plans.analytics:renewal_horizon_by_department_job",
     "department_course_compliance_summary": "certloom.plans.compliance:department_course_compliance_summary_job",
 }

@@ -137,7 +137,7 @@ PROCEDURE_CALLS = _struct(
     ("reviewed_by", StringType()),
 )
 
-# Tables written by the workflows; they start empty in a fresh extract.
+# Tables that only the workflows write.
 CERTIFICATION_RELEASE_REVIEW = _struct(
     ("review_id", LongType()),
     ("training_request_id", LongType()),
@@ -173,6 +173,8 @@ LANDED: dict[str, StructType] = {
     "procedure_calls": PROCEDURE_CALLS,
 }
 
-# Tables whose size does not grow with the business: a handful of rows per
-# department, course or role.  Joins may broadcast them after a row-count check.
-DIMENSIONS = ("department", "training_course", "department_training_requirement", "role_grants")
+# Reviews and log entries of earlier runs, which an extract may hold as well.
+LOGS: dict[str, StructType] = {
+    "certification_release_review": CERTIFICATION_RELEASE_REVIEW,
+    "error_log": ERROR_LOG,
+}

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A table is either ``<root>/<name>.parquet`` (a file or a folder) or a
     folder ``<root>/<name>`` of Parquet files.
     """
-    reader = spark.read.schema(schemas.LANDED[name])
+    reader = spark.read.schema((schemas.LANDED | schemas.LOGS)[name])
     try:
         return reader.parquet(table_path(root, name))
     except AnalysisException:
@@ -82,7 +82,7 @@ class Tables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None or name not in schemas.LANDED:
+            if self.root is None or name not in schemas.LANDED | schemas.LOGS:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from certloom.sources.schemas import LANDED
+from certloom.sources.schemas import LANDED, LOGS
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in LANDED:
+    for name in LANDED | LOGS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

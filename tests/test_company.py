@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from certloom.plans import access, compliance, ingest, model, quality, reports, workflows
+from certloom.plans import access, compliance, history, ingest, model, quality, reports, workflows
 from certloom.sources import schemas
 from certloom.sources.tables import Tables
 
@@ -17,7 +17,7 @@ DECK, ENGINE, GALLEY = 41, 42, 43
 
 
 def frame(spark, name, rows):
-    schema = schemas.LANDED[name]
+    schema = (schemas.LANDED | schemas.LOGS)[name]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
 
 
@@ -68,7 +68,7 @@ def ferry(spark):
         "principals": [{"login": "ferry\\deck_Mgr_41", "role_name": "HR_Manager"},
                        {"login": "ferry\\chief", "role_name": "HR_Admin"}],
     }
-    return Tables.from_frames(spark, {name: frame(spark, name, rows.get(name, [])) for name in schemas.LANDED})
+    return Tables.from_frames(spark, {name: frame(spark, name, rows.get(name, [])) for name in schemas.LANDED | schemas.LOGS})
 
 
 def test_compliance_reports(ferry):
@@ -120,6 +120,27 @@ def test_sweep_warn_and_two_reviews_of_one_request(ferry, spark):
     assert final[3] == "Failed"
 
 
+def test_write_jobs_in_sequence(ferry, spark, tmp_path):
+    enroll = {"call_id": 1, "called_at": T0, "login": "ferry\\office", "object_name": "enroll_employee", "action_name": "EXECUTE",
+              "business_employee_id": 502, "course_code": "ROPE"}
+    calls = [enroll, {**enroll, "call_id": 2}, result(3, 5, AS_OF, "88"), review(4, 1, "Waived")]
+    log = [{"error_log_id": 70, "log_category": "Audit", "error_message": "Earlier entry", "logged_date": T0}]
+    t = ferry.with_frames(procedure_calls=frame(spark, "procedure_calls", calls), error_log=frame(spark, "error_log", log))
+    got = {(r.step, r.table_name): (r.rows_added, r.rows_changed) for r in history.workflow_scenario(t, str(tmp_path / "run"), AS_OF).collect()}
+    # 502 is enrolled once (request 5), passes the exam, and its lapsed request 3 is queued, announced and waived.
+    assert got == {
+        (1, "training_requests"): (1, 0), (1, "notification_log"): (1, 0), (1, "error_log"): (1, 0),
+        (2, "training_requests"): (0, 1), (2, "error_log"): (1, 0),
+        (3, "training_requests"): (0, 1), (3, "expired_certification_queue"): (1, 0), (3, "error_log"): (1, 0),
+        (4, "expired_certification_queue"): (0, 1), (4, "notification_log"): (1, 0),
+        (5, "certification_release_review"): (1, 0), (5, "expired_certification_queue"): (0, 1),
+        (5, "training_requests"): (0, 1), (5, "notification_log"): (1, 0), (5, "error_log"): (2, 0),
+    }
+    final = spark.read.parquet(str(tmp_path / "run" / "5-process_certification_reviews" / "error_log"))
+    ids = sorted(r.error_log_id for r in final.collect())
+    assert len(set(ids)) == 6 and ids[0] == 70
+
+
 def test_department_in_effect_after_the_last_change(ferry):
     got = {r.training_request_id for r in quality.request_department_mismatch(ferry).collect()}
     assert got == {4}
