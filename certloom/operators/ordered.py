@@ -180,6 +180,23 @@ def islands(
     return b.drop(_B, "_prev_local", "_carry", "_new", "_local_runs", "_run_offset")
 
 
+def islands_of_small_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    start: str,
+    end: str,
+    reach: Callable[[Column], Column],
+    island_col: str = "island",
+) -> DataFrame:
+    """``islands`` in one shuffle, for groups that always fit in a task, such as one person's records."""
+    in_order = Window.partitionBy(*group).orderBy(F.col(start).asc_nulls_first(), F.col(end).asc_nulls_first())
+    before = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col(start) > reach(before)), 1).otherwise(0)
+    numbered = df.withColumn("_opens", opens)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.withColumn(island_col, F.sum("_opens").over(so_far).cast("bigint")).drop("_opens")
+
+
 def running_sums(
     df: DataFrame,
     group: Sequence[str],

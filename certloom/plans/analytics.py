@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.ordered import islands, rank_within
+from certloom.operators.ordered import islands_of_small_groups
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.session import new_run_dir
 from certloom.sources import views
@@ -103,13 +103,11 @@ def attempt_history(t: Mapping[str, DataFrame]) -> DataFrame:
     req = views.requests(t, "business_employee_id", "enrollment_date").select(
         "training_request_id", "business_employee_id", "code", "enrollment_date"
     )
-    ranked = rank_within(
-        req, ["business_employee_id", "code"], ["enrollment_date", "training_request_id"],
-        rank_col="attempt_number", total_col="attempts_total",
-    )
-    return ranked.select(
-        "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "attempt_number",
-        "attempts_total",
+    pair = Window.partitionBy("business_employee_id", "code")
+    return req.select(
+        "training_request_id", "business_employee_id", F.col("code").alias("course_code"),
+        F.row_number().over(pair.orderBy("enrollment_date", "training_request_id")).alias("attempt_number"),
+        F.count(F.lit(1)).over(pair).cast("int").alias("attempts_total"),
     )
 
 
@@ -180,13 +178,13 @@ def certification_coverage_spans(t: Mapping[str, DataFrame]) -> DataFrame:
     """Continuous spans in which an employee held a course's certificate, merged across renewals.
 
     Certificates that overlap or touch (next start at most a day after the
-    previous end) merge; the merge is a gaps-and-islands pass on range buckets.
+    previous end) merge.
     """
     certs = _certificates(t).select(
         "business_employee_id", F.col("code").alias("course_code"), F.col("exam_date").alias("s"),
         F.col("certification_expiry_date").alias("e"),
     )
-    runs = islands(certs, ["business_employee_id", "course_code"], "s", "e", lambda m: F.date_add(m, 1))
+    runs = islands_of_small_groups(certs, ["business_employee_id", "course_code"], "s", "e", lambda m: F.date_add(m, 1))
     return runs.groupBy("business_employee_id", "course_code", "island").agg(
         F.min("s").alias("span_start"), F.max("e").alias("span_end"), F.count(F.lit(1)).alias("certificates")
     ).drop("island")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.ordered import islands
+from certloom.operators.ordered import islands_of_small_groups
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.sources import views
 from certloom.sources.tables import Tables
@@ -194,7 +194,7 @@ def history_interval_anomalies(t: Mapping[str, DataFrame]) -> DataFrame:
         "business_entity_id", "start_date", F.coalesce("end_date", F.lit(OPEN_END)).alias("end_at"),
         F.col("end_date").isNull().alias("is_open"),
     )
-    runs = islands(hist, ["business_entity_id"], "start_date", "end_at", lambda m: m, island_col="run")
+    runs = islands_of_small_groups(hist, ["business_entity_id"], "start_date", "end_at", lambda m: m, island_col="run")
     per_run = runs.groupBy("business_entity_id", "run").agg(F.count(F.lit(1)).alias("n"))
     overlap = per_run.filter(F.col("n") > 1).select("business_entity_id").distinct().withColumn(
         "anomaly", F.lit("overlap")

@@ -34,7 +34,7 @@ def _named_requests(t: Mapping[str, DataFrame], require_employee: bool = False)
     The person (and optionally employee) tables join on the employee key, so
     Spark shuffles the requests once by employee and reuses that partitioning.
     """
-    req = views.requests(t)
+    req = views.requests(t, cluster_by="business_employee_id")
     course = views.courses(t).select(
         "code", F.col("course_code").alias("catalog_code"), "course_name", "is_mandatory", "validity_months"
     )

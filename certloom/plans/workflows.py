@@ -344,8 +344,8 @@ def expiry_sweep(
     exp = F.col("certification_expiry_date")
     lapsed = (F.col("status") == c.COMPLETED) & (exp < _d(as_of))
     swept = req.withColumn("new_status", F.when(lapsed, F.lit(c.EXPIRED)).otherwise(F.col("status")))
-    changes = swept.filter(lapsed).select("training_request_id", F.col("new_status").alias("request_status"))
-    snapshot = _new_requests_snapshot(req.select(*schemas.TRAINING_REQUESTS.fieldNames()), changes, ["request_status"])
+    stored = F.when(lapsed, F.lit(c.EXPIRED)).otherwise(F.col("request_status"))
+    snapshot = req.withColumn("request_status", stored).select(*schemas.TRAINING_REQUESTS.fieldNames())
 
     queued = t["expired_certification_queue"].select("training_request_id").distinct().withColumn(
         "_queued", F.lit(True)

@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 from certloom.functions import canonical as c
 
 
-def requests(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
+def requests(t: Mapping[str, DataFrame], *cols: str, cluster_by: str | None = None) -> DataFrame:
     """One row per training request, plus ``code`` (canonical course code) and ``status``.
 
     With ``cols`` only the id, those columns, the course code and the status
     are kept, and they are selected before the de-duplication: copies are
     exact, so this gives the same rows while the scan reads only what the
-    caller needs.
+    caller needs.  ``cluster_by`` names a column that the caller joins or groups
+    on next: rows are then shuffled by it alone, once for both purposes.
     """
     df = t["training_requests"]
     if cols:
         keep = ["training_request_id", "course_code", "request_status"]
         keep += [k for k in cols if k not in keep and k not in ("code", "status")]
         df = df.select(*keep)
+    if cluster_by:
+        df = df.repartition(cluster_by)
     return (
         df.distinct()
         .withColumn("code", c.code_key("course_code"))
