@@ -95,6 +95,13 @@ JOB_PATHS: dict[str, str] = {
     "review_history_report": "certloom.plans.history:review_history_report_job",
     "latest_workflow_entries": "certloom.plans.history:latest_workflow_entries_job",
     "workflow_scenario": "certloom.plans.history:workflow_scenario_job",
+    "request_status_timeline": "certloom.plans.trails:request_status_timeline_job",
+    "lapse_follow_up": "certloom.plans.trails:lapse_follow_up_job",
+    "workflow_trail_gaps": "certloom.plans.trails:workflow_trail_gaps_job",
+    "written_log_violations": "certloom.plans.quality:written_log_violations_job",
+    "access_verdict_drift": "certloom.plans.access:access_verdict_drift_job",
+    "enroll_department_gaps": "certloom.plans.workflows:enroll_department_gaps_job",
+    "call_sessions_stream": "certloom.streaming.streams:call_sessions_stream_job",
     "renewal_horizon_by_department": "certloom.plans.analytics:renewal_horizon_by_department_job",
     "department_course_compliance_summary": "certloom.plans.compliance:department_course_compliance_summary_job",
 }

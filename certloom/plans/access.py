@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
@@ -64,6 +64,42 @@ def access_audit(t: Mapping[str, DataFrame]) -> DataFrame:
     return judged_calls(t).drop("called_at")
 
 
+def access_verdict_drift(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Calls judged differently under the roles held at call time and under today's.
+
+    Today's roles and past memberships are joined to the grants together.  A
+    (login, object, action) keeps the spans in which a role denied or granted it,
+    so each call meets one row and looks its own time up there, late calls too.
+    """
+    now = t["principals"].select(F.lower("login").alias("lk"), "role_name", F.lit(True).alias("today"))
+    past = t["role_membership_history"].select(
+        F.lower("login").alias("lk"), "role_name", F.lit(False).alias("today"), "valid_from", "valid_to"
+    )
+    roles = past.unionByName(now, allowMissingColumns=True)
+
+    def held(condition: Column, name: str) -> list[Column]:
+        span = F.when(condition & ~F.col("today"), F.struct("valid_from", "valid_to"))
+        return [F.bool_or(condition & F.col("today")).alias(f"{name}_today"), F.collect_set(span).alias(f"{name}_spans")]
+
+    effect = F.upper(F.trim("effect"))
+    flags = roles.join(views.role_grants(t), "role_name").groupBy("lk", "object_name", "action_name").agg(
+        *held(effect == "DENY", "deny"), *held(effect == "GRANT", "grant")
+    )
+    admins = roles.filter(F.col("role_name").isin(*c.SERVER_ADMIN_ROLES)).groupBy("lk").agg(*held(F.lit(True), "admin"))
+    calls = views.calls(t, None, None, "called_at", "login", "object_name", "action_name").withColumn("lk", F.lower("login"))
+    judged = calls.join(flags, ["lk", "object_name", "action_name"], "left").join(admins, "lk", "left")
+
+    def then(name: str) -> Column:
+        at = F.col("called_at")
+        return F.exists(f"{name}_spans", lambda s: (s.valid_from <= at) & (s.valid_to.isNull() | (s.valid_to > at)))
+
+    return judged.select(
+        "call_id", "called_at", "login", "object_name", "action_name",
+        _verdict(then("admin"), then("deny"), then("grant")).alias("verdict_then"),
+        _verdict(F.col("admin_today"), F.col("deny_today"), F.col("grant_today")).alias("verdict_today"),
+    ).filter(F.col("verdict_then") != F.col("verdict_today"))
+
+
 def effective_permissions(t: Mapping[str, DataFrame]) -> DataFrame:
     """For every login, the verdict on every (object, action) that appears in the role grants."""
     principals = t["principals"]
@@ -104,6 +140,12 @@ def login_activity_summary(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def label_sessions(df: DataFrame, group: list[str], start: str, end: str, gap_minutes: int) -> DataFrame:
+    """Number the runs of rows (calls, or spans of calls) with no pause above ``gap_minutes`` as ``session``."""
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    return islands(df, group, start, end, lambda m: m + gap, island_col="session")
+
+
 def call_sessions(t: Mapping[str, DataFrame], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Group each login's calls into sessions split by more than ``gap_minutes`` of inactivity.
 
@@ -113,8 +155,7 @@ def call_sessions(t: Mapping[str, DataFrame], gap_minutes: int = SESSION_GAP_MIN
     calls = views.calls(t, None, None, "login", "called_at", "object_name").select(
         F.lower("login").alias("login"), "called_at", "object_name"
     )
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    labelled = islands(calls, ["login"], "called_at", "called_at", lambda m: m + gap, island_col="session")
+    labelled = label_sessions(calls, ["login"], "called_at", "called_at", gap_minutes)
     return labelled.groupBy("login", "session").agg(
         F.min("called_at").alias("session_start"),
         F.max("called_at").alias("session_end"),
@@ -165,6 +206,10 @@ def access_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return access_audit(Tables(spark, root))
 
 
+def access_verdict_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return access_verdict_drift(Tables(spark, root))
+
+
 def effective_permissions_job(spark: SparkSession, root: str) -> DataFrame:
     return effective_permissions(Tables(spark, root))
 

@@ -180,6 +180,36 @@ def foreign_key_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def written_log_violations(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Broken keys, references, allowed values and lengths in the review table and the error log.
+
+    Works on the tables of an extract and on those that a write job has left.
+    """
+    reviews, log = t["certification_release_review"], t["error_log"]
+    decision, category = F.col("review_decision"), F.lower(F.trim("log_category"))
+    review_rules = [
+        ("decision_value", decision.isNotNull() & c.review_decision(decision).isNull()),
+        ("reviewer_blank", c.blank("reviewed_by")),
+        ("reviewer_length", c.rtrim_length("reviewed_by") > 100),
+        ("notes_length", c.rtrim_length("review_notes") > 500),
+    ]
+    log_rules = [
+        ("category_value", ~category.isin("error", "audit", "warning")),
+        ("message_length", c.rtrim_length("error_message") > 4000),
+        ("procedure_length", c.rtrim_length("error_procedure") > 200),
+    ]
+    known = t["training_requests"].select("training_request_id")
+    orphans = reviews.filter(F.col("training_request_id").isNotNull()).join(known, "training_request_id", "left_anti")
+    review_table, log_table = "certification_release_review", "error_log"
+    return (
+        _key_findings(reviews, review_table, "primary_key", _text("review_id"))
+        .unionByName(_rule_findings(orphans, review_table, F.col("review_id"), [("request_unknown", F.lit(True))]))
+        .unionByName(_rule_findings(reviews, review_table, F.col("review_id"), review_rules))
+        .unionByName(_key_findings(log, log_table, "primary_key", _text("error_log_id")))
+        .unionByName(_rule_findings(log, log_table, F.col("error_log_id"), log_rules))
+    )
+
+
 OPEN_END = dt.date(9999, 12, 31)
 
 
@@ -321,3 +351,7 @@ def request_department_mismatch_job(spark: SparkSession, root: str) -> DataFrame
 
 def stale_queue_items_job(spark: SparkSession, root: str) -> DataFrame:
     return stale_queue_items(Tables(spark, root))
+
+
+def written_log_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    return written_log_violations(Tables(spark, root))

@@ -28,7 +28,7 @@ from certloom.operators.changes import (
     apply_defaults, delete_restricted, status_change_message, update_by_key, wall_clock,
 )
 from certloom.operators.ordered import assign_ids, max_id, running_sums
-from certloom.plans.compliance import department_gaps
+from certloom.plans.compliance import department_gaps, missing_enrollments
 from certloom.plans.reports import EXTRACT_DATE, _d, current_department
 from certloom.session import new_run_dir, reliable_checkpoint
 from certloom.sources import schemas, views
@@ -219,6 +219,11 @@ def enroll_employees(
     return enrollment_outputs(t, decide_enrollments(t, as_of), now, keep_call_id)
 
 
+def _confirmation_text(code: str) -> Column:
+    return F.concat(F.lit("Enrolled in course "), F.col(code), F.lit(" on "), c.fmt_date("enrollment_date"),
+                    F.lit(". RequestID="), F.col("training_request_id").cast("string"))
+
+
 def enrollment_outputs(
     t: Mapping[str, DataFrame], decisions: DataFrame, now: dt.datetime = RUN_TIME, keep_call_id: bool = False
 ) -> WorkflowResult:
@@ -244,9 +249,7 @@ def enrollment_outputs(
     confirmations = ok.select(
         *tag, (F.lit(base_note) + F.col("_acc_rank")).alias("notification_id"), "business_employee_id",
         F.lit(c.ENROLLMENT_CONFIRMATION).alias("notification_type"),
-        F.concat(F.lit("Enrolled in course "), F.col("code"), F.lit(" on "), c.fmt_date("enrollment_date"),
-                 F.lit(". RequestID="), F.col("training_request_id").cast("string")).alias("message_text"),
-        _ts(now).alias("sent_date"),
+        _confirmation_text("code").alias("message_text"), _ts(now).alias("sent_date"),
     )
     rejects = v.filter(F.col("error_number").isNotNull()).select(
         *tag, F.col("_call_rank").alias("error_log_id"), "error_number",
@@ -459,6 +462,29 @@ def notify_department_gaps(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TI
     return WorkflowResult(result, appends={"notification_log": log})
 
 
+def enroll_department_gaps(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> WorkflowResult:
+    """Enroll current staff in every course their departments require and no active request covers.
+
+    Each missing pair becomes one Pending request with its confirmation, so a
+    second run finds nothing to add.
+    """
+    now = dt.datetime.combine(as_of, dt.time())
+    home = current_department(t).select(F.col("business_entity_id").alias("business_employee_id"), "department_id")
+    pairs = missing_enrollments(t).join(home, "business_employee_id", "left")
+    ranked = reliable_checkpoint(assign_ids(pairs, ["business_employee_id", "course_code"], "_place"))
+    result = ranked.select(
+        (F.col("_place") + max_id(t["training_requests"], "training_request_id")).alias("training_request_id"),
+        "business_employee_id", "course_code", _d(as_of).alias("enrollment_date"), "department_id",
+        (F.col("_place") + max_id(t["notification_log"], "notification_id")).alias("notification_id"),
+    ).withColumn("message_text", _confirmation_text("course_code"))
+    notes = result.select(
+        "notification_id", "business_employee_id", F.lit(c.ENROLLMENT_CONFIRMATION).alias("notification_type"),
+        "message_text", _ts(now).alias("sent_date"),
+    )
+    requests = apply_defaults(result.drop("notification_id", "message_text"), "training_requests", now)
+    return WorkflowResult(result, appends={"training_requests": requests, "notification_log": notes})
+
+
 # ---------------------------------------------------------------- reviews
 
 REVIEW_MESSAGES = {
@@ -764,6 +790,10 @@ def notify_department_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return write_result(spark, "notify_department_gaps", notify_department_gaps(Tables(spark, root)))
 
 
+def enroll_department_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return write_result(spark, "enroll_department_gaps", enroll_department_gaps(Tables(spark, root)))
+
+
 def process_certification_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return write_result(spark, "process_certification_reviews", process_certification_reviews(Tables(spark, root)))
 

@@ -157,6 +157,14 @@ ERROR_LOG = _struct(
     ("logged_date", TimestampNTZType()),
 )
 
+ROLE_MEMBERSHIP_HISTORY = _struct(
+    ("membership_id", LongType()),
+    ("login", StringType()),
+    ("role_name", StringType()),
+    ("valid_from", TimestampNTZType()),
+    ("valid_to", TimestampNTZType()),
+)
+
 # The twelve landed tables, in load order.
 LANDED: dict[str, StructType] = {
     "department": DEPARTMENT,
@@ -173,8 +181,9 @@ LANDED: dict[str, StructType] = {
     "procedure_calls": PROCEDURE_CALLS,
 }
 
-# Reviews and log entries of earlier runs, which an extract may hold as well.
+# What an extract may hold as well: reviews and log entries of earlier runs, and past role memberships.
 LOGS: dict[str, StructType] = {
     "certification_release_review": CERTIFICATION_RELEASE_REVIEW,
     "error_log": ERROR_LOG,
+    "role_membership_history": ROLE_MEMBERSHIP_HISTORY,
 }

@@ -11,6 +11,7 @@ per key (windowed counts) or all batches (append-only outputs).
 * ``notification_hourly_stream`` and ``access_denial_stream`` count per hour
   of event time.  Rows may arrive in any order and however late: each batch
   recounts the hours it touches.
+* ``call_sessions_stream`` regroups the days of the logins that a batch touches.
 * ``queue_notification_stream`` warns once per queue item awaiting review:
   the streaming state store drops items already seen, across restarts.
 * ``enrollment_stream`` decides enrollment calls as they arrive with the same
@@ -30,7 +31,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from certloom.functions import canonical as c
 from certloom.operators.changes import OWNED
@@ -173,6 +176,58 @@ def access_denial_stream(
     return _count_by_hour(stream, work_dir, prepare, ["login"], counts)
 
 
+# ---------------------------------------------------------------- call sessions
+
+DAY_SESSIONS = StructType([
+    StructField("login", StringType()), StructField("day", DateType()),
+    StructField("start", TimestampNTZType()), StructField("end", TimestampNTZType()),
+    StructField("calls", LongType()), StructField("object_names", ArrayType(StringType())),
+])
+
+
+def call_sessions_stream(
+    spark: SparkSession, source: str, work_dir: str, max_files: int | None = None,
+    gap_minutes: int = access.SESSION_GAP_MINUTES,
+) -> DataFrame:
+    """Keep each login's call sessions up to date as calls arrive, however late; return the sessions.
+
+    A batch stores its calls by day and regroups only the days of the logins it
+    touches, from all their calls, taking repeated ones once.  Sessions that cross
+    midnight are joined on reading (``read_call_sessions``), from one short row per
+    session and day.
+    """
+    stored = f"{work_dir}/calls"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "call_id", F.lower("login").alias("login"), "called_at", "object_name", F.to_date("called_at").alias("day")
+        )
+        _write_batch(rows.distinct(), stored, batch_id, "day")
+        so_far = _read_sink(spark, stored, rows.schema, batch_id + 1)
+        touched = so_far.filter(F.col("batch") == batch_id).select("login", "day").distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        calls = so_far.filter(F.col("day").isin(days)).join(touched, ["login", "day"], "left_semi").drop("batch").distinct()
+        labelled = access.label_sessions(calls, ["login", "day"], "called_at", "called_at", gap_minutes)
+        regrouped = labelled.groupBy("login", "day", "session").agg(
+            F.min("called_at").alias("start"), F.max("called_at").alias("end"), F.count(F.lit(1)).alias("calls"),
+            F.collect_set("object_name").alias("object_names"),
+        )
+        _write_batch(regrouped.drop("session"), f"{work_dir}/day_sessions", batch_id)
+
+    run_to_end(read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files), handle, f"{work_dir}/checkpoint")
+    return read_call_sessions(spark, work_dir, gap_minutes)
+
+
+def read_call_sessions(spark: SparkSession, work_dir: str, gap_minutes: int = access.SESSION_GAP_MINUTES) -> DataFrame:
+    """The sessions of all calls that the stream in ``work_dir`` has seen so far."""
+    days = _latest_per_key(_read_sink(spark, f"{work_dir}/day_sessions", DAY_SESSIONS), ["login", "day"])
+    labelled = access.label_sessions(days, ["login"], "start", "end", gap_minutes)
+    return labelled.groupBy("login", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("calls").alias("calls"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("object_names")))).cast("bigint").alias("objects"),
+    ).drop("session")
+
+
 # ---------------------------------------------------------------- queue warnings
 
 def _queue_notices(batch: DataFrame, base_id: int, now: dt.datetime) -> DataFrame:
@@ -330,6 +385,12 @@ def access_denial_stream_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def call_sessions_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return call_sessions_stream(
+        spark, table_location(spark, root, "procedure_calls"), new_run_dir(spark, "call_sessions_stream")
+    )
+
+
 def queue_notification_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return queue_notification_stream(
         spark, table_location(spark, root, "expired_certification_queue"), root, new_run_dir(spark, "queue_notification_stream")
