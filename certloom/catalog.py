@@ -8,12 +8,18 @@ names the jobs whose result is also stated as DuckDB SQL over the same tables
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
+import inspect
+import typing
 from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certloom.plans import workflows
+from certloom.sources.tables import Tables
+
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 # name -> "module:function" of a job taking (spark, root)
@@ -107,11 +113,47 @@ JOB_PATHS: dict[str, str] = {
 }
 
 
+# How option values given as text are read.
+PARSERS: dict[type, Callable[[str], object]] = {
+    dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat, int: int, float: float, str: str,
+}
+
+
+def _plan(name: str) -> Callable[..., object]:
+    """The function behind a job that takes the tables and the job's parameters."""
+    module, func = JOB_PATHS[name].split(":")
+    return getattr(importlib.import_module(module), func.removesuffix("_job"))
+
+
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, func = JOB_PATHS[name].split(":")
     return getattr(importlib.import_module(module), func)
 
 
+def options(name: str) -> dict[str, Callable[[str], object]]:
+    """The parameters of job ``name`` that can be given as text, such as a date or a course."""
+    params = list(inspect.signature(_plan(name), eval_str=True).parameters.values())[1:]
+    if any(p.default is p.empty for p in params):
+        return {}
+    found = {}
+    for p in params:
+        kinds = typing.get_args(p.annotation) or (p.annotation,)
+        found |= {p.name: PARSERS[kind] for kind in kinds if kind in PARSERS}
+    return found
+
+
+def run(name: str, spark: SparkSession, root: str, values: dict[str, str]) -> DataFrame:
+    """Run a job over one extract with the given parameters instead of its defaults."""
+    if not values:
+        return job(name)(spark, root)
+    known = options(name)
+    unknown = sorted(values.keys() - known.keys())
+    if unknown:
+        raise ValueError(f"{name} has no option {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
+    out = _plan(name)(Tables(spark, root), **{k: known[k](v) for k, v in values.items()})
+    return workflows.write_result(spark, name, out) if isinstance(out, workflows.WorkflowResult) else out
+
+
 def oracle_sql(name: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None

@@ -5,70 +5,48 @@ call sees what earlier calls did: an item resolved by an earlier call, or a
 request whose status an earlier decision changed (a Re-Enroll that expires the
 active request frees the pair for a later waiver).  A call's outcome can only
 depend on earlier calls about the same (employee, course) pair, so Spark
-groups the calls by that pair, together with the pair's requests, and each
-group is replayed in call order by a small pandas function (pairs are
-hashed into buckets so one pandas call handles many small pairs).  Calls that fail
-the static checks (missing or invalid arguments, unknown item) never reach a
-group.
+collects the few calls of each pair in call order and folds them over the pair's
+active requests.  Calls that fail the static checks (missing or invalid
+arguments, unknown item) are left out of the fold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from certloom.functions import canonical as c
 from certloom.plans.workflows import DECISION_STATUS
 from certloom.sources import views
 from certloom.sources.tables import Tables
 
-RESULT = StructType([
-    StructField("call_id", LongType()),
-    StructField("queue_id", LongType()),
-    StructField("review_decision", StringType()),
-    StructField("error_number", IntegerType()),
-    StructField("new_request_status", StringType()),
-])
+OUTCOME = "call_id bigint, queue_id bigint, review_decision string, error_number int, new_request_status string"
 
 
-def _replay_pair(calls: pd.DataFrame, requests: pd.DataFrame) -> list[tuple]:
-    """Replay one pair's review calls in call order."""
-    status = dict(zip(requests["training_request_id"], requests["status"]))
-    item_status: dict[int, str] = {}
-    out = []
-    for row in calls.sort_values("call_id").itertuples(index=False):
-        q = int(row.queue_id)
-        item_status.setdefault(q, row.item_status)
-        decision = row.review_decision
-        error, new = None, None
-        if item_status[q] == c.RESOLVED:
-            error = 51205
-        elif decision == "Waived" and any(
-            s in c.ACTIVE_STATUSES and rid != row.item_request_id for rid, s in status.items()
-        ):
-            error = 2601
-        else:
-            new = DECISION_STATUS[decision]
-            item_status[q] = c.RESOLVED
-            if row.item_request_id in status:
-                status[row.item_request_id] = new
-        out.append((row.call_id, q, decision, error, new))
-    return out
+def _replay(state: Column, call: Column) -> Column:
+    """The pair's state after one more review call.
 
-
-def _replay_bucket(calls: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    """Replay every pair of one hash bucket; pairs are independent of each other."""
-    by_pair = {key: g for key, g in requests.groupby(["emp", "code"], sort=False)}
-    empty = requests.iloc[0:0]
-    rows: list[tuple] = []
-    for key, g in calls.groupby(["emp", "code"], sort=False):
-        rows.extend(_replay_pair(g, by_pair.get(key, empty)))
-    out = pd.DataFrame(rows, columns=[f.name for f in RESULT.fields])
-    return out.astype({"error_number": "Int32"})
+    ``resolved`` holds the items settled by earlier calls, ``active`` the pair's
+    active requests, ``outcomes`` one row per call so far.
+    """
+    request = F.array(call.request_id)
+    error = F.when(call.was_resolved | F.array_contains(state.resolved, call.queue_id), 51205).when(
+        (call.review_decision == "Waived") & F.exists(state.active, lambda r: r != call.request_id), 2601
+    )
+    applied = error.isNull()
+    others = F.array_except(state.active, request)
+    active = F.when(applied & call.is_known, F.when(call.review_decision == "Waived", F.concat(others, request)).otherwise(others))
+    status = F.create_map(*[F.lit(x) for pair in DECISION_STATUS.items() for x in pair])[call.review_decision]
+    outcome = F.struct(
+        call.call_id, call.queue_id, call.review_decision, error.cast("int"), F.when(applied, status)
+    ).cast(f"struct<{OUTCOME}>")
+    return F.struct(
+        F.when(applied, F.concat(state.resolved, F.array(call.queue_id))).otherwise(state.resolved).alias("resolved"),
+        F.coalesce(active, state.active).alias("active"),
+        F.concat(state.outcomes, F.array(outcome)).alias("outcomes"),
+    )
 
 
 def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,7 +60,7 @@ def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
         F.col("business_employee_id").alias("emp"), F.col("code"), F.col("status").alias("item_status"),
     )
     # A review acts on the request's own employee and course, whatever its item says.
-    own = views.requests(t).select(
+    own = views.requests(t, "business_employee_id").select(
         F.col("training_request_id").alias("item_request_id"), F.col("business_employee_id").alias("own_emp"),
         F.col("code").alias("own_code"),
     )
@@ -100,20 +78,22 @@ def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
     rejected = j.filter(F.col("error_number").isNotNull()).select(
         "call_id", "queue_id", "review_decision", "error_number", F.lit(None).cast("string").alias("new_request_status")
     )
-    live = j.filter(F.col("error_number").isNull()).select(
-        "emp", "code", "call_id", "queue_id", "review_decision", "item_request_id", "item_status"
+    call = F.struct(
+        "call_id", "queue_id", "review_decision", F.col("item_request_id").alias("request_id"),
+        F.col("own_emp").isNotNull().alias("is_known"), (F.col("item_status") == c.RESOLVED).alias("was_resolved"),
+    )
+    live = j.filter(F.col("error_number").isNull()).groupBy("emp", "code").agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    active = (
+        views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES))
+        .groupBy(F.col("business_employee_id").alias("emp"), "code").agg(F.collect_set("training_request_id").alias("active"))
+    )
+    none = F.array().cast("array<bigint>")
+    start = F.struct(
+        none.alias("resolved"), F.coalesce("active", none).alias("active"),
+        F.array().cast(f"array<struct<{OUTCOME}>>").alias("outcomes"),
     )
-    reqs = views.requests(t).select(
-        F.col("business_employee_id").alias("emp"), "code", "training_request_id", "status"
-    ).join(live.select("emp", "code").distinct(), ["emp", "code"], "left_semi")
-    # Pairs are hashed into a few buckets per shuffle partition, so each pandas
-    # call replays many small pairs instead of paying per-pair call overhead.
-    buckets = 4 * int(t["procedure_calls"].sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucket = F.pmod(F.xxhash64("emp", "code"), F.lit(buckets)).alias("_bucket")
-    replayed = (
-        live.select("*", bucket).groupBy("_bucket")
-        .cogroup(reqs.select("*", bucket).groupBy("_bucket"))
-        .applyInPandas(lambda a, b: _replay_bucket(a.drop(columns="_bucket"), b.drop(columns="_bucket")), RESULT)
+    replayed = live.join(active, ["emp", "code"], "left").select(
+        F.inline(F.aggregate("calls", start, _replay, lambda state: state.outcomes))
     )
     return rejected.unionByName(replayed)
 

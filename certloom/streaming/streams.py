@@ -60,6 +60,8 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, max_file
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    if parts:  # few files per folder: Spark gathers its rows, splitting only what is large
+        df = df.hint("rebalance", *[F.col(p) for p in parts])
     df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch", *parts).parquet(path)

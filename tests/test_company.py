@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from certloom.plans import access, compliance, history, ingest, model, quality, reports, workflows
+from certloom import catalog
+from certloom.plans import access, compliance, history, ingest, model, quality, reports, trails, workflows
 from certloom.sources import schemas
 from certloom.sources.tables import Tables
 
@@ -198,3 +199,107 @@ def test_every_file_of_a_table_is_checked(ferry, spark, tmp_path):
     ferry["department"].drop("group_name").coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(ingest.SchemaMismatch, match="group_name"):
         ingest.check_schema(spark, str(tmp_path), "department")
+
+
+def test_status_timeline(ferry, spark):
+    def entry(i, text, category="Audit"):
+        return {"error_log_id": i, "log_category": category, "error_message": text, "logged_date": T0 - dt.timedelta(days=i)}
+
+    change = "TrainingRequestID={} status changed from [{}] to [{}] by {}".format
+    log = [entry(3, change(3, "pending", "Completed ", "ferry\\office"), " audit"), entry(9, change(3, "Failed", "Expired", "a] by b")),
+           entry(4, change(77, "Pending", "Lost", "x")), entry(5, change(3, "Pending", "Failed", "x"), "Error"),
+           entry(6, change(3, "Pending", "Failed", "x").lower())]
+    t = ferry.with_frames(error_log=frame(spark, "error_log", log + log[:1]))
+    got = [tuple(r) for r in trails.request_status_timeline(t).orderBy("error_log_id").collect()]
+    later = T0 - dt.timedelta(days=9)
+    assert got == [
+        (3, 3, 1, "Pending", "Completed", "ferry\\office", T0 - dt.timedelta(days=3), later, False, None),
+        (4, 77, 1, "Pending", "Lost", "x", T0 - dt.timedelta(days=4), None, False, None),
+        (9, 3, 2, "Failed", "Expired", "a] by b", later, None, True, False),
+    ]
+
+
+def _queued(i, request_id, employee, status, expiry=D(2024, 10, 30)):
+    return {"queue_id": i, "training_request_id": request_id, "business_employee_id": employee, "course_code": "raft ",
+            "expiry_date": expiry, "days_overdue": 1, "queue_status": status, "queued_date": T0}
+
+
+def _note(i, kind, text):
+    return {"notification_id": i, "business_employee_id": 502, "notification_type": kind, "message_text": text, "sent_date": T0}
+
+
+def test_lapses_are_followed_to_their_renewal(ferry, spark):
+    renewals = [request(8, 502, "RAFT", D(2024, 11, 1), "expired", D(2024, 11, 9), "80", D(2025, 5, 9)),
+                request(9, 502, "RAFT", D(2024, 11, 1), "Completed", D(2024, 11, 4), "80", D(2024, 11, 3)),
+                request(10, 502, "RAFT", D(2024, 11, 1), "Failed", D(2024, 11, 2), "8", D(2025, 5, 9))]
+    reviews = [{"review_id": i, "training_request_id": 3, "review_decision": d, "reviewed_by": "purser", "review_date": T0}
+               for i, d in ((2, " waived"), (1, "Terminated"))]
+    t = ferry.with_frames(
+        training_requests=ferry["training_requests"].unionByName(frame(spark, "training_requests", renewals)),
+        expired_certification_queue=frame(spark, "expired_certification_queue", [_queued(1, 3, 502, "Resolved"), _queued(12, 1, 501, "Notified")]),
+        notification_log=frame(spark, "notification_log", [_note(1, "Expiry Warning", "Certification for RAFT expired. QueueID=12")]),
+        certification_release_review=frame(spark, "certification_release_review", reviews))
+    got = {r.queue_id: tuple(r)[5:] for r in trails.lapse_follow_up(t, D(2024, 12, 1)).collect()}
+    # Nine days from 31 October to 8 November; item 12 stays open for all of November and a day.
+    assert got == {1: (None, "Waived", T0, D(2024, 11, 9), 9), 12: (T0, None, None, None, 31)}
+
+
+def test_gaps_in_the_logs(ferry, spark):
+    notes = [_note(1, "Enrollment Confirmation", "Enrolled. RequestID=1"), _note(2, "enrollment confirmation ", "Enrolled. RequestID=12"),
+             _note(3, "Expiry Warning", "QueueID=11"), _note(4, "Expiry Warning", "RequestID=2")]
+    items = [_queued(1, 3, 502, "notified"), _queued(11, 1, 501, "Notified"), _queued(5, 2, 501, "Resolved"), _queued(6, 4, 503, "Resolved")]
+    reviews = [{"review_id": i, "training_request_id": r, "review_decision": "Waived", "reviewed_by": "purser", "review_date": T0}
+               for i, r in ((1, 2), (2, 1))]
+    log = [{"error_log_id": 1, "log_category": "Audit", "error_message": "Review completed for QueueID=5 Decision=Waived by purser", "logged_date": T0}]
+    t = ferry.with_frames(
+        notification_log=frame(spark, "notification_log", notes), expired_certification_queue=frame(spark, "expired_certification_queue", items),
+        certification_release_review=frame(spark, "certification_release_review", reviews), error_log=frame(spark, "error_log", log))
+    logs_only = {("confirmation_unmatched", 2), ("item_unreviewed", 6), ("review_unresolved", 2)}
+    assert {tuple(r) for r in trails.workflow_trail_gaps(t, T0).collect()} == logs_only | {
+        ("enrollment_unconfirmed", 2), ("enrollment_unconfirmed", 3), ("enrollment_unconfirmed", 4), ("item_unwarned", 1), ("review_unaudited", 2)}
+    assert {tuple(r) for r in trails.workflow_trail_gaps(t, T0 + dt.timedelta(days=1)).collect()} == logs_only
+
+
+def test_department_gaps_are_closed_once(ferry, tmp_path):
+    out = workflows.enroll_department_gaps(ferry, AS_OF)
+    # 501 failed ROPE and 502 never took it.
+    assert [tuple(r) for r in out.result.orderBy("training_request_id").collect()] == [
+        (5, 501, "ROPE", AS_OF, DECK, 1, "Enrolled in course ROPE on 2024-10-31. RequestID=5"),
+        (6, 502, "ROPE", AS_OF, DECK, 2, "Enrolled in course ROPE on 2024-10-31. RequestID=6")]
+    after = history.apply_changes(ferry, out, str(tmp_path / "run"))
+    assert workflows.enroll_department_gaps(after, AS_OF).result.count() == compliance.department_gaps(after).count() == 0
+
+
+def test_roles_at_call_time(ferry, spark):
+    noon = dt.datetime(2024, 6, 3, 12)
+    hour = dt.timedelta(hours=1)
+    held = [(1, "MATE", "Clerk", noon, noon + hour), (2, "mate", "Clerk", noon, None), (3, "cook", "dbo", noon - hour, noon)]
+    calls = [{"call_id": i, "called_at": when, "login": who, "object_name": "report", "action_name": "EXECUTE"}
+             for i, (who, when) in enumerate((("mate", noon - hour), ("Mate", noon), ("cook", noon - hour), ("cook", noon)))]
+    t = ferry.with_frames(
+        role_grants=spark.createDataFrame([("Clerk", "report", "EXECUTE", "GRANT")], schemas.LANDED["role_grants"]),
+        principals=spark.createDataFrame([("mate", "Clerk")], schemas.LANDED["principals"]),
+        role_membership_history=spark.createDataFrame(held, schemas.LOGS["role_membership_history"]),
+        procedure_calls=frame(spark, "procedure_calls", calls))
+    assert {r.call_id: (r.verdict_then, r.verdict_today) for r in access.access_verdict_drift(t).collect()} == {
+        0: ("not granted", "allowed"), 2: ("allowed", "not granted")}
+
+
+def test_written_logs(ferry, spark):
+    good = {"review_id": 1, "training_request_id": 1, "review_decision": "waived ", "reviewed_by": "x" * 100 + "  ", "review_notes": "n" * 500}
+    bad = {"review_id": 2, "training_request_id": 99, "review_decision": "", "reviewed_by": " ", "review_notes": "n" * 501}
+    log = [{"error_log_id": 1, "log_category": "audit "}, {"error_log_id": 2, "log_category": "Note", "error_message": "m" * 4001}] * 2
+    t = ferry.with_frames(certification_release_review=frame(spark, "certification_release_review", [good, bad]),
+                          error_log=frame(spark, "error_log", log[:3]))
+    assert {tuple(r)[1:] for r in quality.written_log_violations(t).collect()} == {
+        ("request_unknown", "2", 1), ("decision_value", "2", 1), ("reviewer_blank", "2", 1), ("notes_length", "2", 1),
+        ("primary_key", "1", 2), ("category_value", "2", 1), ("message_length", "2", 1)}
+
+
+def test_jobs_take_options_as_text(ferry, spark, tmp_path):
+    for name in ("training_requests", "person", "employee", "training_course", "department"):
+        ferry[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = catalog.run("search_training_requests", spark, str(tmp_path), {"status": "completed", "employee": "502"}).collect()
+    assert [r.training_request_id for r in rows] == [3]
+    with pytest.raises(ValueError, match="colour"):
+        catalog.run("search_training_requests", spark, str(tmp_path), {"colour": "red"})

@@ -1,4 +1,4 @@
-"""Physical plans stay in the JVM: no Python UDF or pandas stage except where a job needs one."""
+"""Physical plans stay in the JVM: no Python UDF or pandas stage."""
 
 import contextlib
 import io
@@ -7,13 +7,11 @@ import pytest
 
 from certloom import catalog
 
-# Replaying review calls one by one is sequential per pair and runs in pandas.
-PANDAS_JOBS = {"serial_review_replay"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow", "AggregateInPandas", "WindowInPandas")
 
 
-@pytest.mark.parametrize("name", sorted(set(catalog.JOB_PATHS) - PANDAS_JOBS))
+@pytest.mark.parametrize("name", sorted(catalog.JOB_PATHS))
 def test_no_python_in_plan(spark, data_dir, name):
     df = catalog.job(name)(spark, f"{data_dir}/sf0.001")
     out = io.StringIO()

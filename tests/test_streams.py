@@ -1,5 +1,6 @@
 """Streaming jobs: stopped and restarted midway, they end with the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -87,6 +88,31 @@ def test_access_denial_stream_in_batches(spark, data_dir, other_zone):
     assert_same(final, duck_connection(root), catalog.oracle_sql("access_denial_stream"))
 
 
+def test_call_sessions_whatever_the_arrival_order(spark, data_dir, other_zone):
+    root = f"{data_dir}/odd"
+    files, source = _staged(f"{root}/procedure_calls.parquet", 4)
+    work = tempfile.mkdtemp(prefix="session-stream-")
+    _move_in(files[2:], source)
+    streams.call_sessions_stream(spark, source, work, max_files=1)
+    _move_in(files[:2], source)
+    final = streams.call_sessions_stream(spark, source, work, max_files=1)
+    assert_same(final, duck_connection(root), catalog.oracle_sql("call_sessions"))
+
+
+def test_late_calls_join_sessions_over_midnight(spark, tmp_path):
+    def arrive(*calls):
+        rows = [(i, dt.datetime(2024, 2, day, hour, minute), "Purser", name) for i, day, hour, minute, name in calls]
+        frame = spark.createDataFrame(rows, "call_id long, called_at timestamp_ntz, login string, object_name string")
+        frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "calls"))
+        found = streams.call_sessions_stream(spark, str(tmp_path / "calls"), str(tmp_path / "work"))
+        return sorted((r.session_start.day, r.session_start.minute, r.session_end.minute, r.calls, r.objects) for r in found.collect())
+
+    assert arrive((1, 5, 23, 40, "a"), (2, 6, 0, 20, "b")) == [(5, 40, 40, 1, 1), (6, 20, 20, 1, 1)]
+    # The late call lies within half an hour of both; call 2 arrives once more.
+    assert arrive((3, 5, 23, 50, "a"), (2, 6, 0, 20, "b")) == [(5, 40, 20, 3, 2)]
+    assert arrive((4, 6, 0, 51, "b")) == [(5, 40, 20, 3, 2), (6, 51, 51, 1, 1)]
+
+
 def test_queue_notifications_once_per_item(spark, data_dir):
     root = f"{data_dir}/odd"
     files, source = _staged(f"{root}/expired_certification_queue.parquet", 3)
