@@ -95,12 +95,13 @@ def delete_restricted(
     and one row per requested key with outcome 'deleted', 'blocked' or 'not found'.
     """
     ids = doomed.select(key).filter(F.col(key).isNotNull()).distinct()
-    present = target.select(key).distinct().withColumn("_found", F.lit(True))
+    # Only the requested keys are de-duplicated, not those of whole tables.
+    present = target.select(key).join(ids, key, "left_semi").distinct().withColumn("_found", F.lit(True))
     refs = None
     for child, col in children:
         r = child.select(F.col(col).alias(key))
         refs = r if refs is None else refs.unionByName(r)
-    referenced = refs.distinct().withColumn("_ref", F.lit(True))
+    referenced = refs.join(ids, key, "left_semi").distinct().withColumn("_ref", F.lit(True))
     j = ids.join(present, key, "left").join(referenced, key, "left")
     outcome = F.when(F.col("_found").isNull(), "not found").when(F.col("_ref").isNotNull(), "blocked").otherwise(
         "deleted"

@@ -259,7 +259,7 @@ def notification_digest_dedup(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def notification_volume_daily(t: Mapping[str, DataFrame]) -> DataFrame:
     """Notifications and distinct employees per sent day and type."""
-    return views.notifications(t).groupBy(
+    return views.notifications(t, "sent_date", "business_employee_id").groupBy(
         F.to_date("sent_date").alias("sent_day"), F.col("type").alias("notification_type")
     ).agg(F.count(F.lit(1)).alias("notifications"), F.countDistinct("business_employee_id").alias("employees"))
 

@@ -305,7 +305,7 @@ def stale_queue_items(t: Mapping[str, DataFrame]) -> DataFrame:
     items = views.queue(t).filter(F.col("status").isin(c.PENDING_REVIEW, c.NOTIFIED)).select(
         "queue_id", "training_request_id", "business_employee_id", "code", "expiry_date"
     )
-    newer = views.requests(t).filter(F.col("status").isin(*c.ACTIVE_STATUSES)).select(
+    newer = views.requests(t, "business_employee_id", "enrollment_date").filter(F.col("status").isin(*c.ACTIVE_STATUSES)).select(
         "business_employee_id", "code", F.col("training_request_id").alias("newer_request_id"),
         "enrollment_date", F.col("status").alias("newer_status"),
     )

@@ -57,7 +57,7 @@ def _with_department(df: DataFrame, t: Mapping[str, DataFrame]) -> DataFrame:
 
 def score_class_labels(t: Mapping[str, DataFrame]) -> DataFrame:
     """Label every request's score: Pass, Conditional, Fail or Not Graded."""
-    return views.requests(t).select("training_request_id", "score", c.score_class("score").alias("score_class"))
+    return views.requests(t, "score").select("training_request_id", "score", c.score_class("score").alias("score_class"))
 
 
 # ---------------------------------------------------------------- request lists

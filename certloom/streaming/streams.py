@@ -44,6 +44,9 @@ from certloom.sources import schemas, views
 from certloom.sources.tables import Tables, table_location
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream a table stored as a folder of Parquet files, or as one local Parquet file.
 
@@ -93,12 +96,17 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
     A new query keeps its state in ``state_partitions`` partitions (default:
     the cluster's default parallelism); a restarted query keeps the count
-    recorded in its checkpoint.  The session setting is restored afterwards.
+    recorded in its checkpoint.  State lives in RocksDB, so it may outgrow the
+    executors' memory.  The session's settings are restored afterwards.
     """
     spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = (
             stream.writeStream.outputMode(output_mode).foreachBatch(handler)
@@ -106,7 +114,8 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 # ---------------------------------------------------------------- windowed counts
