@@ -39,7 +39,7 @@ FEATURES = ["course_rate", "course_exams", "emp_rate", "emp_exams", "has_history
 def labelled_exams(t: Mapping[str, DataFrame]) -> DataFrame:
     """Requests with a score in 0..100: the exams the model learns from and is tested on."""
     s = F.col("score")
-    return views.requests(t).filter(s.isNotNull() & (s >= 0) & (s <= 100)).select(
+    return views.requests(t, "business_employee_id", "enrollment_date", "exam_date", "score").filter(s.isNotNull() & (s >= 0) & (s <= 100)).select(
         "training_request_id", "business_employee_id", "code", "enrollment_date", "exam_date",
         (s >= F.lit(PASS_MARK).cast("decimal(5,2)")).cast("int").alias("label"),
     )

@@ -51,7 +51,7 @@ def _replay(state: Column, call: Column) -> Column:
 
 def serial_review_replay(t: Mapping[str, DataFrame]) -> DataFrame:
     """Outcome of every review call when the calls run strictly one after another."""
-    calls = views.calls(t, "process_certification_review", "EXECUTE").select(
+    calls = views.calls(t, "process_certification_review", "EXECUTE", "queue_id", "review_decision", "reviewed_by").select(
         "call_id", "queue_id", F.col("review_decision").alias("raw_decision"),
         c.review_decision("review_decision").alias("review_decision"), "reviewed_by",
     )

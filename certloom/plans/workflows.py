@@ -146,7 +146,8 @@ def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DAT
     pair and later calls for it get 51005, which equals running the calls one
     by one in call order.
     """
-    calls = views.calls(t, "enroll_employee", "EXECUTE").select(
+    asked = ["called_at", "business_employee_id", "course_code", "department_id", "enrollment_date"]
+    calls = views.calls(t, "enroll_employee", "EXECUTE", *asked).select(
         "call_id", "called_at", "business_employee_id", "course_code", "department_id",
         F.coalesce(F.col("enrollment_date"), _d(as_of)).alias("enrollment_date"),
         c.code_key("course_code").alias("code"),
@@ -280,7 +281,8 @@ def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME)
     yields at most one log row (an audit row for an applied status change or
     an error row for a rejection), so log ids come from the call's rank.
     """
-    calls = views.calls(t, "training_requests", "UPDATE").select(
+    given = ["login", "training_request_id", "exam_date", "score", "request_status", "certification_expiry_date"]
+    calls = views.calls(t, "training_requests", "UPDATE", *given).select(
         "call_id", "login", "training_request_id", "exam_date", "score",
         F.col("request_status").alias("call_status"), F.col("certification_expiry_date").alias("call_expiry"),
     )
@@ -396,7 +398,7 @@ def rebuild_queue_history(
     the first run).  No loop over runs is needed; queue ids number the items
     by (run date, request id).
     """
-    req = views.requests(t)
+    req = views.requests(t, "certification_expiry_date")
     exp = F.col("certification_expiry_date")
     due = req.filter(F.col("status").isin(c.EXPIRED, c.COMPLETED, c.FAILED) & (exp < _d(last_run)))
     run_date = F.greatest(F.add_months(F.trunc(exp, "month"), 1), _d(first_run))
@@ -515,7 +517,8 @@ def _by_decision(mapping: dict[str, str]) -> Column:
 
 def review_verdicts(t: Mapping[str, DataFrame]) -> DataFrame:
     """Each review call with its first failing rule, checked against the tables as read."""
-    calls = views.calls(t, "process_certification_review", "EXECUTE").select(
+    given = ["login", "queue_id", "review_decision", "review_notes", "reviewed_by"]
+    calls = views.calls(t, "process_certification_review", "EXECUTE", *given).select(
         "call_id", "login", "queue_id", F.col("review_decision").alias("raw_decision"),
         c.review_decision("review_decision").alias("review_decision"), "review_notes", "reviewed_by",
     )
@@ -674,7 +677,7 @@ def apply_queue_status_updates(t: Mapping[str, DataFrame], now: dt.datetime = RU
     the first later call asking for the one after.  Both are minimum
     aggregates per item, so no call has to wait for another's result.
     """
-    calls = views.calls(t, "expired_certification_queue", "UPDATE").select(
+    calls = views.calls(t, "expired_certification_queue", "UPDATE", "queue_id", "queue_status").select(
         "call_id", "queue_id", c.canonical("queue_status", c.QUEUE_STATUSES, keep_other=False).alias("new_status")
     )
     q = views.queue(t).select("queue_id", F.col("status").alias("stored_status"), "queue_status")
@@ -723,7 +726,7 @@ def apply_queue_status_updates(t: Mapping[str, DataFrame], now: dt.datetime = RU
 
 def add_department_requirements(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME) -> WorkflowResult:
     """Insert requested (department, course) requirements once, for existing departments and courses."""
-    calls = views.calls(t, "department_training_requirement", "INSERT").select(
+    calls = views.calls(t, "department_training_requirement", "INSERT", "department_id", "course_code").select(
         "call_id", "department_id", c.code_key("course_code").alias("code")
     )
     dept = views.departments(t).select("department_id")
