@@ -8,6 +8,8 @@ ordered by finish time, are then cut off at the total budget.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,16 @@ def source_targets(sizes: DataFrame, share: float = 1.0, cycle: int = 3, max_rep
     return totals.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(sizes: DataFrame, share: float = 1.0, cycle: int = 3, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix_sources(
+    sizes: DataFrame, share: float = 1.0, cycle: int = 3, max_repeats: int = MAX_REPEATS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rows (doc_id, source, size, source_size, target, repeats) from rows (doc_id, source, size).
 
     ``repeats`` says how often the mix takes the document, from 0 to
     ``max_repeats``. Only whole documents are taken, so a source ends within one
     document of its target. Copies that finish at the same time are taken together
     or not at all. Documents of size 0 are never taken. The order depends on ids
-    and sizes alone, so reruns agree.
+    and sizes alone, so reruns agree. Columns of ``sizes`` named in ``keep`` come first.
     """
     targets = source_targets(sizes, share, cycle, max_repeats)
     shuffled = sizes.withColumn("turn", F.xxhash64(F.lit("mix"), "doc_id"))
@@ -86,7 +90,7 @@ def mix_sources(sizes: DataFrame, share: float = 1.0, cycle: int = 3, max_repeat
         ).otherwise(0)
         for r in range(max_repeats)
     ]
-    return queued.select("doc_id", "source", "size", "source_size", "target", sum(taken, F.lit(0)).alias("repeats"))
+    return queued.select(*keep, "doc_id", "source", "size", "source_size", "target", sum(taken, F.lit(0)).alias("repeats"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

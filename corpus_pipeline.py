@@ -1,9 +1,9 @@
 """Prepare a training corpus: a fixed sequence of stages over the documents table.
 
 Each stage takes ``(spark, docs, root)`` and works on everything its predecessor
-kept. All but the last return the columns of documents; the last says how often
-the final mix takes each document. ``run`` applies them in order and writes each
-stage's result to the shared checkpoint folder.
+kept. All return the columns of documents; the last adds ``repeats``, which says how
+often the final mix takes each document. ``run`` applies them in order and writes
+each stage's result to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from certloom.llm.common import read_corpus, staged
 from certloom.llm.decontamination import find_contamination
 from certloom.llm.language import UNDETERMINED, identify_languages
 from certloom.llm.lines import drop_repeated_lines
-from certloom.llm.mixing import document_sizes, mix_sources
+from certloom.llm.mixing import mix_sources, word_count
 from certloom.llm.simhash import near_duplicate_groups
 
 
@@ -43,8 +43,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """How often the mix takes each document: one row per document with its source's target."""
-    return mix_sources(document_sizes(docs))
+    """Keep the documents that the mix takes; ``repeats`` says how often it takes each.
+
+    A document without an id has its place in the mix by its text.
+    """
+    place = F.coalesce("doc_id", F.xxhash64("text"))
+    # Written first, as another read could number the rows anew.
+    rows = docs.withColumns({"_row": F.monotonically_increasing_id(), "_place": place, "_size": word_count(F.col("text"))})
+    rows = staged(rows, "numbered")
+    sizes = rows.select("_row", F.col("_place").alias("doc_id"), "source", F.col("_size").alias("size"))
+    taken = mix_sources(sizes, keep=["_row"]).where("repeats > 0").select("_row", "repeats")
+    return rows.join(taken, "_row").select(*docs.columns, "repeats")
 
 
 STAGES = [

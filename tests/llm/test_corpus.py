@@ -89,8 +89,20 @@ def test_pipeline_stages(spark, tmp_path):
     assert kept[0] == kept[1] == everything - {900, 901, 902, 904}
     assert kept[2] == kept[1] - {100} and kept[3] == kept[2] - {101}
     assert docs.where(docs.text.contains(line)).count() == 1
-    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in mix} == kept[3]
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    assert mix.columns == [*docs.columns, "repeats"]
+    repeats = [(r.doc_id, r.repeats) for r in mixing.mix_sources(mixing.document_sizes(docs)).collect()]
+    assert {n for _, n in repeats} > {0, 1}
+    assert sorted((r.doc_id, r.repeats) for r in mix.collect()) == sorted(r for r in repeats if r[1])
+    assert {(r.doc_id, r.text) for r in mix.collect()} <= {(r.doc_id, r.text) for r in docs.collect()}
+
+
+def test_mix_of_documents_with_missing_and_repeated_ids(spark):
+    rng = random.Random(8)
+    rows = [(None if i % 2 else 7, prose(rng, 10), None, "ab"[i % 3 == 0], i) for i in range(60)]
+    mix = corpus_pipeline.mix_by_source(spark, documents(spark, rows), "").collect()
+    assert len({r.n_chars for r in mix}) == len(mix) and {tuple(r)[:-1] for r in mix} <= set(rows)
+    assert abs(sum(r.repeats for r in mix) - 60) <= 2
 
 
 def test_pipeline_on_empty_tables(spark, tmp_path):
