@@ -2,12 +2,14 @@
 
 A passage repeats when a window of consecutive words also starts in a document
 with a smaller id. Every window is hashed; a task first settles the windows that
-repeat among its own documents, so that a passage found everywhere leaves it only
-once. The rest is sent to buckets by hash, packed as binary arrays, where the
-smallest document of each window is found. A window's bucket follows from the
-smallest hash of a few words within it, which neighbouring windows mostly share,
-so a passage stays together. Each document then gets the hashes of its repeated
-windows back and drops the words they cover.
+repeat among its own documents, so that of a passage found everywhere only one
+copy is left to compare with other tasks. These open windows are sent to buckets
+by hash, packed as binary arrays, where the smallest document of each window is
+found. A window's bucket follows from the smallest hash of a few words within it,
+which neighbouring windows mostly share, so a passage stays together. Settled
+windows meet no others: they are dealt by document, so that the repeats of one
+passage spread over all buckets. Each document then gets the hashes of its
+repeated windows back and drops the words they cover.
 
 Two different windows share a 64-bit hash with a chance of 1 in 2**64 per pair.
 """
@@ -82,9 +84,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
 
-    def pack(hashes: np.ndarray, ids: np.ndarray, anchors: np.ndarray, settled: bool) -> pa.RecordBatch:
-        # The smallest of several hashes is small: mix it anew before dealing.
-        bucket = (anchors * _FACTOR >> np.uint64(20)) % np.uint64(buckets)
+    def pack(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, settled: bool) -> pa.RecordBatch:
+        # Ids and the smallest of several hashes are small: mix them anew before dealing.
+        bucket = (keys * _FACTOR >> np.uint64(20)) % np.uint64(buckets)
         order = bucket.argsort(kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         rows = []
@@ -99,8 +101,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         def settle() -> Iterator[pa.RecordBatch]:
             hashes, anchors = (np.concatenate(part) for part in zip(*held))
             ids = np.repeat(names, [len(h) for h, _ in held])
-            for places, settled in zip(_split_repeats(hashes, ids), (False, True)):
-                yield pack(hashes[places], ids[places], anchors[places], settled)
+            first, larger = _split_repeats(hashes, ids)
+            yield pack(hashes[first], ids[first], anchors[first], False)
+            yield pack(hashes[larger], ids[larger], ids[larger].astype(np.uint64), True)
 
         held, names, count = [], [], 0
         for batch in batches:

@@ -143,6 +143,22 @@ def test_passages(spark, monkeypatch):
     assert found.count() == len(rows)
 
 
+def test_repeats_of_one_passage_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 500)
+    passage = prose(random.Random(9), 13)
+    df = documents(spark, [(i, passage, None, None, None) for i in range(800)]).repartition(2)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = substrings.repeated_windows(df).select(F.spark_partition_id(), F.octet_length("hashes")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    per_task = Counter()
+    for task, size in found:
+        per_task[task] += size // 8
+    assert sum(per_task.values()) == 799 and max(per_task.values()) < 400
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
