@@ -104,6 +104,16 @@ def language_column(text: Column, profiles: Profiles) -> Column:
     return identify(text.cast("binary"))
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts with a letter, false for all others and for null."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, (t.as_py() or b"").decode("utf-8", "replace"))) for t in texts], pa.bool_())
+
+    return found(text.cast("binary"))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``language``: a struct of lang and score (0 to 1).
 

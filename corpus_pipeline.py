@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from certloom.llm.common import read_corpus, staged
 from certloom.llm.decontamination import find_contamination
-from certloom.llm.language import UNDETERMINED, identify_languages
+from certloom.llm.language import UNDETERMINED, has_letter, language_column, learn_profiles
 from certloom.llm.lines import drop_repeated_lines
 from certloom.llm.mixing import mix_sources, word_count
 from certloom.llm.simhash import near_duplicate_groups
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    return identify_languages(docs).where(F.col("language.lang") != UNDETERMINED).select(docs.columns)
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    The same documents go when no labelled document is there to learn languages from.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(has_letter(F.col("text")))
+    return docs.where(language_column(F.col("text"), profiles)["lang"] != UNDETERMINED)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

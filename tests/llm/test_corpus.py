@@ -105,6 +105,12 @@ def test_mix_of_documents_with_missing_and_repeated_ids(spark):
     assert abs(sum(r.repeats for r in mix) - 60) <= 2
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(i, f"text {i}", None, "a", None) for i in range(20)] + odd_rows()
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()
+    assert sorted(r.doc_id for r in kept) == [*range(20), 903, 905, 906, 906]
+
+
 def test_pipeline_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
