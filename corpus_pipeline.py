@@ -19,6 +19,14 @@ from certloom.llm.mixing import mix_sources, word_count
 from certloom.llm.simhash import near_duplicate_groups
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_row``, which is never null and never repeated.
+
+    Written first, as another read could number the rows anew.
+    """
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without a letter.
 
@@ -37,9 +45,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id are compared like all others and stay only when no row of
+    their group has one. Of rows that share an id, one stays of each group.
+    """
+    rows = number_rows(docs)
+    # Ordered by id, nulls last; the row number makes every key different.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"), "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -54,9 +70,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A document without an id has its place in the mix by its text.
     """
     place = F.coalesce("doc_id", F.xxhash64("text"))
-    # Written first, as another read could number the rows anew.
-    rows = docs.withColumns({"_row": F.monotonically_increasing_id(), "_place": place, "_size": word_count(F.col("text"))})
-    rows = staged(rows, "numbered")
+    rows = number_rows(docs.withColumns({"_place": place, "_size": word_count(F.col("text"))}))
     sizes = rows.select("_row", F.col("_place").alias("doc_id"), "source", F.col("_size").alias("size"))
     taken = mix_sources(sizes, keep=["_row"]).where("repeats > 0").select("_row", "repeats")
     return rows.join(taken, "_row").select(*docs.columns, "repeats")

@@ -88,7 +88,7 @@ def test_pipeline_stages(spark, tmp_path):
     everything = {r[0] for r in rows}
     assert kept[0] == kept[1] == everything - {900, 901, 902, 904}
     assert kept[2] == kept[1] - {100} and kept[3] == kept[2] - {101}
-    assert docs.where(docs.text.contains(line)).count() == 1
+    assert docs.where(docs.text.contains(line)).count() == 1 and docs.count() == len(kept[3])
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == [*docs.columns, "repeats"]
     repeats = [(r.doc_id, r.repeats) for r in mixing.mix_sources(mixing.document_sizes(docs)).collect()]
@@ -111,6 +111,15 @@ def test_documents_without_any_language_label_stay(spark):
     assert sorted(r.doc_id for r in kept) == [*range(20), 903, 905, 906, 906]
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    rng = random.Random(10)
+    a, b, c, d = (prose(rng, 40) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (None, c), (3, c), (5, d)]
+    docs = documents(spark, [(i, t, None, None, None) for i, t in rows])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (3, c), (5, d)])
+
+
 def test_pipeline_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
