@@ -186,10 +186,12 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
             for chunk in batch.to_pylist():
                 *_, levels = _levels(chunk, order)
                 for length, grams in enumerate(levels, 1):
+                    if not len(grams.hashes):
+                        continue
                     bucket = grams.hashes % buckets
                     by_bucket = bucket.argsort(kind="stable")
                     found, starts = np.unique(bucket[by_bucket], return_index=True)
-                    parts = np.split(by_bucket, starts)[1:]
+                    parts = np.split(by_bucket, starts[1:])
                     yield pa.RecordBatch.from_pydict({
                         "bucket": pa.array(found.astype(np.int64)), "length": pa.array([length] * len(parts), pa.int32()),
                         "chunk": [chunk["chunk"]] * len(parts),
