@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +34,24 @@ PRIOR = 30.0
 #: What every known word gives up for unknown ones.
 DISCOUNT = 0.75
 #: Tokens of a chunk; a longer text is a chunk by itself.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 19
 #: Chunks whose n-grams would fill one bucket.
-BUCKET_CHUNKS = 2
+BUCKET_CHUNKS = 4
 
 END = b"\n"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: first all lowest bytes, then all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class Grams(NamedTuple):
     """The different n-grams of one length in a chunk."""
 
@@ -130,8 +141,8 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
             sizes = np.array([len(w) for w in words], np.int64)
             row = {
-                "ids": pa.array([ids], pa.list_(id_field.type)), "learned": [learned], "sizes": [sizes.tobytes()],
-                "words": [np.concatenate(words).tobytes()], "vocabulary": [hashes.tobytes()],
+                "ids": pa.array([ids], pa.list_(id_field.type)), "learned": [learned], "sizes": [_packed(sizes)],
+                "words": [_packed(np.concatenate(words))], "vocabulary": [hashes.tobytes()],
                 "tokens": [int(sizes[np.array(learned)].sum())],
             }
             return pa.RecordBatch.from_pydict(row)
@@ -161,7 +172,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
 
 
 def _levels(chunk: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
-    words, sizes = np.frombuffer(chunk["words"], np.int32), np.frombuffer(chunk["sizes"], np.int64)
+    words, sizes = _unpacked(chunk["words"], np.int32), _unpacked(chunk["sizes"], np.int64)
     vocabulary = np.frombuffer(chunk["vocabulary"], np.uint64)
     return words, sizes, ngrams(words, vocabulary, sizes, np.array(chunk["learned"]), order)
 
@@ -179,7 +190,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     """
     chunks = staged(_chunks(docs, learn), "chunks")
     n_chunks, tokens = chunks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    buckets = np.uint64(n_chunks // BUCKET_CHUNKS + 1)
+    # Buckets are ranges of hashes, so that a chunk's hashes lie close together and pack well.
+    bucket_width = np.uint64((1 << 64) // (n_chunks // BUCKET_CHUNKS + 1) - 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,27 +200,26 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
                 for length, grams in enumerate(levels, 1):
                     if not len(grams.hashes):
                         continue
-                    bucket = grams.hashes % buckets
-                    by_bucket = bucket.argsort(kind="stable")
-                    found, starts = np.unique(bucket[by_bucket], return_index=True)
-                    parts = np.split(by_bucket, starts[1:])
+                    in_order = grams.hashes.argsort(kind="stable")
+                    hashes, counts = grams.hashes[in_order], grams.counts[in_order].astype(np.uint32)
+                    found, starts = np.unique(hashes // bucket_width, return_index=True)
+                    steps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(hashes, starts[1:])]
                     yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array(found.astype(np.int64)), "length": pa.array([length] * len(parts), pa.int32()),
-                        "chunk": [chunk["chunk"]] * len(parts),
-                        "hashes": [grams.hashes[p].tobytes() for p in parts],
-                        "counts": [grams.counts[p].astype(np.uint32).tobytes() for p in parts],
+                        "bucket": found.astype(np.int64), "length": pa.array([length] * len(found), pa.int32()),
+                        "chunk": [chunk["chunk"]] * len(found), "hashes": [_packed(part) for part in steps],
+                        "counts": [_packed(part) for part in np.split(counts, starts[1:])],
                     })
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.uint32)
-        found, places = np.unique(hashes, return_inverse=True)
+        hashes = [_unpacked(part.as_py(), np.uint64).cumsum() for part in bucket["hashes"]]
+        counts = np.concatenate([_unpacked(part.as_py(), np.uint32) for part in bucket["counts"]])
+        found, places = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(places, counts, len(found)).astype(np.int64)
-        ends = np.cumsum([len(h) // 8 for h in bucket["hashes"].to_pylist()])[:-1]
+        ends = np.cumsum([len(part) for part in hashes])[:-1]
         return pa.table({
             "chunk": bucket["chunk"], "length": bucket["length"], "bucket": bucket["bucket"],
-            "totals": [t.tobytes() for t in np.split(totals[places], ends)],
-            "known": pa.array([int((totals > 0).sum())] + [0] * (len(ends)), pa.int64()),
+            "totals": [_packed(t) for t in np.split(totals[places], ends)],
+            "known": pa.array([int((totals > 0).sum())] + [0] * len(ends), pa.int64()),
         })
 
     requests = chunks.mapInArrow(ask, "bucket bigint, length int, chunk bigint, hashes binary, counts binary")
@@ -222,13 +233,12 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         chunk = left.to_pylist()[0]
         words, sizes, levels = _levels(chunk, order)
         answers = right.sort_by([("length", "ascending"), ("bucket", "ascending")])
-        packed = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.int64)
+        answered = np.concatenate([_unpacked(part.as_py(), np.int64) for part in answers["totals"]])
         totals, start = [], 0
         for grams in levels:
-            by_bucket = (grams.hashes % buckets).argsort(kind="stable")
-            totals.append(np.empty(len(by_bucket), np.int64))
-            totals[-1][by_bucket] = packed[start : start + len(by_bucket)]
-            start += len(by_bucket)
+            totals.append(np.empty(len(grams.hashes), np.int64))
+            totals[-1][grams.hashes.argsort(kind="stable")] = answered[start : start + len(grams.hashes)]
+            start += len(grams.hashes)
         automaton = Automaton(levels, totals, tokens, known_words)
         starts = np.cumsum(sizes) - sizes
         base = np.log10((totals[0] + 1) / (tokens + known_words + 1))
