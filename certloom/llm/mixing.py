@@ -19,6 +19,11 @@ from certloom.operators.ordered import assign_ids, running_sums
 MAX_REPEATS = 3
 
 
+def queue_turn(doc_id: Column) -> Column:
+    """The place of a document in its source's queue."""
+    return F.xxhash64(F.lit("mix"), doc_id)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text, split at ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(SPACE.replace("[", "[^") + "+")), F.lit(0)).cast("bigint")
@@ -62,11 +67,12 @@ def mix_sources(
     ``max_repeats``. Only whole documents are taken, so a source ends within one
     document of its target. Copies that finish at the same time are taken together
     or not at all. Documents of size 0 are never taken. The order depends on ids
-    and sizes alone, so reruns agree. Columns of ``sizes`` named in ``keep`` come first.
+    and sizes alone, so reruns agree. Columns of ``sizes`` named in ``keep`` come first and order rows
+    that are equal otherwise.
     """
     targets = source_targets(sizes, share, cycle, max_repeats)
-    shuffled = sizes.withColumn("turn", F.xxhash64(F.lit("mix"), "doc_id"))
-    queued = running_sums(shuffled, ["source"], ["turn", "doc_id", "size"], ["size"], prefix="earlier_")
+    shuffled = sizes.select("doc_id", "source", "size", *keep).withColumn("turn", queue_turn(F.col("doc_id")))
+    queued = running_sums(shuffled, ["source"], ["turn", "doc_id", "size", *keep], ["size"], prefix="earlier_")
     same = F.col("source").eqNullSafe(F.col("target_source"))
     queued = queued.join(targets.withColumnRenamed("source", "target_source"), same).drop("target_source", "turn")
     queued = staged(queued, "queue")
@@ -93,6 +99,27 @@ def mix_sources(
     return queued.select(*keep, "doc_id", "source", "size", "source_size", "target", sum(taken, F.lit(0)).alias("repeats"))
 
 
+def take_mix(docs: DataFrame, doc_id: Column | None = None, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The documents that the mix takes, all columns kept, and ``repeats``: how often it takes each.
+
+    A source's queue is served in order, so the last document taken at least once,
+    twice and so on say all about it: texts are filtered by a few values for each
+    source and never shuffled. Rows equal in ``doc_id`` and text are taken together.
+    Columns named ``repeats`` are replaced.
+    """
+    doc_id = F.col("doc_id") if doc_id is None else doc_id
+    size, version = word_count(F.col("text")), F.xxhash64("text")
+    sizes = staged(docs.select(doc_id.alias("doc_id"), "source", size.alias("size"), version.alias("version")), "sizes")
+    mixed = mix_sources(sizes, max_repeats=max_repeats, keep=["version"]).where("repeats > 0")
+    place = F.struct(queue_turn(F.col("doc_id")), "doc_id", "size", "version")
+    last = [F.max(F.when(F.col("repeats") >= n, place)) for n in range(1, max_repeats + 1)]
+    served = mixed.groupBy(F.col("source").alias("_source")).agg(F.array(*last).alias("_last"))
+    joined = docs.join(staged(served, "served"), F.col("source").eqNullSafe(F.col("_source")))
+    own = F.struct(queue_turn(doc_id), doc_id, size, version)
+    taken = sum((F.coalesce(own <= F.col("_last")[n], F.lit(False)).cast("int") for n in range(max_repeats)), F.lit(0))
+    return joined.where(size > 0).withColumn("repeats", taken).where("repeats > 0").drop("_source", "_last")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, source, size) with the number of words of each document."""
     return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
