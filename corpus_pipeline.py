@@ -8,6 +8,7 @@ each stage's result to the shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +16,20 @@ from certloom.llm.common import read_corpus, staged
 from certloom.llm.decontamination import find_contamination
 from certloom.llm.language import UNDETERMINED, has_letter, language_column, learn_profiles
 from certloom.llm.lines import drop_repeated_lines
-from certloom.llm.mixing import mix_sources, word_count
+from certloom.llm.mixing import take_mix
 from certloom.llm.simhash import near_duplicate_groups
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``_row``, which is never null and never repeated.
 
-    Written first, as another read could number the rows anew.
+    A row is named by its place in its file; what isn't read from files is written first.
     """
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = staged(docs, "numbered")
+    return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -69,11 +74,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A document without an id has its place in the mix by its text.
     """
-    place = F.coalesce("doc_id", F.xxhash64("text"))
-    rows = number_rows(docs.withColumns({"_place": place, "_size": word_count(F.col("text"))}))
-    sizes = rows.select("_row", F.col("_place").alias("doc_id"), "source", F.col("_size").alias("size"))
-    taken = mix_sources(sizes, keep=["_row"]).where("repeats > 0").select("_row", "repeats")
-    return rows.join(taken, "_row").select(*docs.columns, "repeats")
+    return take_mix(docs, F.coalesce("doc_id", F.xxhash64("text"))).select(*docs.columns, "repeats")
 
 
 STAGES = [
