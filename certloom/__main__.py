@@ -2,6 +2,7 @@
 
     spark-submit --py-files certloom.zip certloom/__main__.py department_gaps /data/x /out/gaps
     python -m certloom compliance_report /data/x /out/report --set as_of=2025-03-31 --set course=SAF-101
+    python -m certloom enroll_employees /data/x /out/enrolled --runs /data/x-runs
     python -m certloom --list
 
 The session comes from the environment (``spark-submit`` settings, or a local
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs with their options and exit")
     parser.add_argument("--mode", default="errorifexists", help="write mode for the result folder")
     parser.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="a job option (see --list)")
+    parser.add_argument("--runs", metavar="FOLDER", help="build on the write jobs stored in this folder, and add to them")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(" ".join([name, *catalog.options(name)]) for name in sorted(catalog.JOB_PATHS)))
@@ -38,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if values.keys() - catalog.options(args.job).keys():
         parser.error(f"{args.job} takes these options: {', '.join(catalog.options(args.job)) or 'none'}")
     spark = build_session(app_name=f"certloom-{args.job}")
-    catalog.run(args.job, spark, args.extract, values).write.mode(args.mode).parquet(args.output)
+    catalog.run(args.job, spark, args.extract, values, args.runs).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -18,6 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from certloom.plans import workflows
+from certloom.plans.runs import RunStore
 from certloom.sources.tables import Tables
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
@@ -101,6 +102,7 @@ JOB_PATHS: dict[str, str] = {
     "review_history_report": "certloom.plans.history:review_history_report_job",
     "latest_workflow_entries": "certloom.plans.history:latest_workflow_entries_job",
     "workflow_scenario": "certloom.plans.history:workflow_scenario_job",
+    "chained_workflow_runs": "certloom.plans.runs:chained_workflow_runs_job",
     "request_status_timeline": "certloom.plans.trails:request_status_timeline_job",
     "lapse_follow_up": "certloom.plans.trails:lapse_follow_up_job",
     "workflow_trail_gaps": "certloom.plans.trails:workflow_trail_gaps_job",
@@ -142,16 +144,24 @@ def options(name: str) -> dict[str, Callable[[str], object]]:
     return found
 
 
-def run(name: str, spark: SparkSession, root: str, values: dict[str, str]) -> DataFrame:
-    """Run a job over one extract with the given parameters instead of its defaults."""
-    if not values:
+def run(name: str, spark: SparkSession, root: str, values: dict[str, str], runs: str | None = None) -> DataFrame:
+    """Run a job over one extract with the given parameters instead of its defaults.
+
+    With ``runs`` the job sees the extract as the complete runs stored in that folder
+    left it, and a write job adds a run of its own.
+    """
+    if not values and not runs:
         return job(name)(spark, root)
     known = options(name)
     unknown = sorted(values.keys() - known.keys())
     if unknown:
         raise ValueError(f"{name} has no option {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
-    out = _plan(name)(Tables(spark, root), **{k: known[k](v) for k, v in values.items()})
-    return workflows.write_result(spark, name, out) if isinstance(out, workflows.WorkflowResult) else out
+    store = RunStore(spark, root, runs) if runs else None
+    tables = store.tables() if store else Tables(spark, root)
+    out = _plan(name)(tables, **{k: known[k](v) for k, v in values.items()})
+    if not isinstance(out, workflows.WorkflowResult):
+        return out
+    return store.add(name, tables, out) if store else workflows.write_result(spark, name, out)
 
 
 def oracle_sql(name: str) -> str | None:

@@ -11,6 +11,7 @@ buckets together with a prefix over a small table of per-bucket summaries
 * ``rank_within`` numbers rows 1, 2, ... inside each group (``row_number``) and
   can also return the group's size.
 * ``assign_ids`` gives rows consecutive surrogate keys in a global order.
+* ``number_by_range`` does so for rows that keep arriving, from stored counts per key range.
 * ``islands`` merges ordered intervals into gap-separated runs: sessions of
   calls, continuous certificate coverage.
 
@@ -134,6 +135,32 @@ def assign_ids(
     return ranked.withColumn(id_col, (start.cast("bigint") + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
+def counts_by_range(df: DataFrame, key: str, change: Column, width: int) -> DataFrame:
+    """Rows (range, n): the sum of ``change`` over every range of ``width`` keys that has rows."""
+    return df.groupBy(F.floor(F.col(key) / width).alias("range")).agg(F.sum(change).cast("bigint").alias("n"))
+
+
+def number_by_range(
+    df: DataFrame, key: str, counted: Column, counts: DataFrame, width: int, rank_col: str = "rank"
+) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... by ``key`` to the rows for which ``counted`` holds, null to others.
+
+    ``counts`` holds rows (range, n) as ``counts_by_range`` returns them, with any
+    number of rows to a range: a stream adds those of each batch. A range starts
+    after the total of all ranges before it, so a late row moves later ranges by
+    changing one count, and rows are ordered within their range only. Keys must not
+    repeat. The offsets are one row per range.
+    """
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy(F.col("range").alias("_range")).agg(F.sum("n").alias("_n"))
+    offsets = offsets.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(key)
+    place = F.sum(counted.cast("int")).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ranged = df.withColumn("_range", F.floor(F.col(key) / width)).join(offsets, "_range", "left")
+    rank = F.coalesce("_offset", F.lit(0)) + place
+    return ranged.withColumn(rank_col, F.when(counted, rank).cast("bigint")).drop("_range", "_offset")
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest value of ``id_col`` (0 for an empty table): one scalar for id assignment."""
     row = df.agg(F.max(id_col).alias("m")).first()

@@ -73,9 +73,9 @@ def _history_rows(df: DataFrame, t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def employee_training_history(
-    t: Mapping[str, DataFrame], employee_ids: DataFrame | Iterable[int] | None = None
+    t: Mapping[str, DataFrame], employee_ids: DataFrame | Iterable[int] | None = None, employee: int | None = None
 ) -> DataFrame:
-    """All requests of the given employees (every employee when ``None``).
+    """All requests of the given employees, or of one ``employee`` (every employee when both are ``None``).
 
     A request is listed when its course, its employee (current or former) and
     the employee's person row exist.  ``employee_ids`` may be a DataFrame with a
@@ -83,6 +83,8 @@ def employee_training_history(
     lookups in one job.
     """
     df = _named_requests(t, require_employee=True)
+    if employee is not None:
+        df = df.filter(F.col("business_employee_id") == employee)
     if employee_ids is not None:
         if isinstance(employee_ids, DataFrame):
             ids = employee_ids.select("business_employee_id")

@@ -17,7 +17,7 @@ reported result is exactly what was written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -139,31 +139,42 @@ def _message(codes: dict[int, str]) -> Column:
     return out
 
 
-def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
-    """Each enrollment call with its first failing rule (null when accepted).
-
-    Within the batch, the lowest accepted call id takes an (employee, course)
-    pair and later calls for it get 51005, which equals running the calls one
-    by one in call order.
-    """
+def enrollment_calls(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """The enrollment calls, one row per call id, with the canonical course code as ``code``."""
     asked = ["called_at", "business_employee_id", "course_code", "department_id", "enrollment_date"]
-    calls = views.calls(t, "enroll_employee", "EXECUTE", *asked).select(
+    return read_enrollment_calls(views.calls(t, "enroll_employee", "EXECUTE", *asked), as_of)
+
+
+def read_enrollment_calls(calls: DataFrame, as_of: dt.date) -> DataFrame:
+    return calls.select(
         "call_id", "called_at", "business_employee_id", "course_code", "department_id",
         F.coalesce(F.col("enrollment_date"), _d(as_of)).alias("enrollment_date"),
         c.code_key("course_code").alias("code"),
     )
+
+
+def active_pairs(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Each (business_employee_id, code) with an active request."""
+    active = views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES))
+    return active.select("business_employee_id", "code").distinct()
+
+
+def check_enrollments(
+    t: Mapping[str, DataFrame], calls: DataFrame, active: DataFrame, as_of: dt.date = EXTRACT_DATE
+) -> DataFrame:
+    """Add what the tables alone say about each call, whatever the other calls are.
+
+    ``first_error`` is the first rule that the call breaks, and ``department_fits``
+    tells whether its department exists, which is checked last of all.
+    """
     emp = t["employee"].select(F.col("business_entity_id").alias("business_employee_id"), "current_flag")
     course = views.courses(t).select("code", F.lit(True).alias("course_known"))
     dept = views.departments(t).select("department_id", F.lit(True).alias("dept_known"))
-    active = (
-        views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES))
-        .select("business_employee_id", "code").distinct().withColumn("has_active", F.lit(True))
-    )
     j = (
         calls.join(emp, "business_employee_id", "left")
         .join(course, "code", "left")
         .join(dept, "department_id", "left")
-        .join(active, ["business_employee_id", "code"], "left")
+        .join(active.withColumn("has_active", F.lit(True)), ["business_employee_id", "code"], "left")
     )
     first = (
         F.when(F.col("business_employee_id").isNull() | F.col("course_code").isNull(), 51001)
@@ -172,21 +183,32 @@ def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DAT
         .when(F.col("enrollment_date") > _d(as_of), 51004)
         .when(F.col("has_active").isNotNull(), 51005)
     )
-    dept_ok = F.col("department_id").isNull() | F.col("dept_known").isNotNull()
-    j = j.withColumn("_first", first).withColumn("_dept_ok", dept_ok)
+    fits = F.col("department_id").isNull() | F.col("dept_known").isNotNull()
+    return j.withColumns({"first_error": first, "department_fits": fits}).drop(
+        "current_flag", "course_known", "dept_known", "has_active"
+    )
+
+
+def enrollment_verdicts(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Each enrollment call with its first failing rule (null when accepted).
+
+    Within the batch, the lowest accepted call id takes an (employee, course)
+    pair and later calls for it get 51005, which equals running the calls one
+    by one in call order.
+    """
+    j = check_enrollments(t, enrollment_calls(t, as_of), active_pairs(t), as_of)
     winners = (
-        j.filter(F.col("_first").isNull() & F.col("_dept_ok"))
+        j.filter(F.col("first_error").isNull() & F.col("department_fits"))
         .groupBy("business_employee_id", "code")
         .agg(F.min("call_id").alias("_winner"))
     )
     j = j.join(winners, ["business_employee_id", "code"], "left")
     err = (
-        F.when(F.col("_first").isNotNull(), F.col("_first"))
+        F.when(F.col("first_error").isNotNull(), F.col("first_error"))
         .when(F.col("_winner").isNotNull() & (F.col("call_id") > F.col("_winner")), 51005)
-        .when(~F.col("_dept_ok"), 547)
+        .when(~F.col("department_fits"), 547)
     )
-    return j.withColumn("error_number", err.cast("int")).drop("_first", "_dept_ok", "_winner", "current_flag",
-                                                               "course_known", "dept_known", "has_active")
+    return j.withColumn("error_number", err.cast("int")).drop("first_error", "department_fits", "_winner")
 
 
 DECISION_COLUMNS = ["call_id", "business_employee_id", "code", "enrollment_date", "department_id", "error_number"]
@@ -209,15 +231,29 @@ def decide_enrollments(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE
 
 
 def enroll_employees(
-    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME,
-    keep_call_id: bool = False,
+    t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE, now: dt.datetime = RUN_TIME
 ) -> WorkflowResult:
     """Validate enrollment calls; accepted ones become Pending requests with confirmations.
 
-    With ``keep_call_id`` the appended rows keep the ``call_id`` that caused
-    them, for callers that append only the rows of some calls.
+    Ids follow the call-id order of all accepted calls.
     """
-    return enrollment_outputs(t, decide_enrollments(t, as_of), now, keep_call_id)
+    v = ranked_calls(decide_enrollments(t, as_of))
+    base_request = max_id(t["training_requests"], "training_request_id")
+    base_note = max_id(t["notification_log"], "notification_id")
+    v = v.withColumn("training_request_id", F.lit(base_request) + F.col("_acc_rank"))
+    v = v.withColumn("notification_id", F.lit(base_note) + F.col("_acc_rank"))
+    result = v.select(
+        "call_id", "error_number", "training_request_id", F.col("code").alias("course_code"), "enrollment_date",
+        "department_id",
+    )
+    rejects = v.filter(F.col("error_number").isNotNull()).select(
+        F.col("_call_rank").alias("error_log_id"), "error_number", _message(ENROLL_MESSAGES).alias("error_message"),
+    )
+    ok = v.filter(F.col("error_number").isNull())
+    return WorkflowResult(result, appends={
+        "training_requests": enrolled_requests(ok, now), "notification_log": enrollment_confirmations(ok, now),
+        "error_log": log_rows(rejects, "Error", "enroll_employee", now),
+    })
 
 
 def _confirmation_text(code: str) -> Column:
@@ -225,41 +261,21 @@ def _confirmation_text(code: str) -> Column:
                     F.lit(". RequestID="), F.col("training_request_id").cast("string"))
 
 
-def enrollment_outputs(
-    t: Mapping[str, DataFrame], decisions: DataFrame, now: dt.datetime = RUN_TIME, keep_call_id: bool = False
-) -> WorkflowResult:
-    """Request ids, new Pending requests, confirmations and error rows for decided calls.
-
-    Ids follow the call-id order of all accepted calls in ``decisions``.
-    """
-    v = ranked_calls(decisions)
-    base_request = max_id(t["training_requests"], "training_request_id")
-    base_note = max_id(t["notification_log"], "notification_id")
-    v = v.withColumn("training_request_id", F.lit(base_request) + F.col("_acc_rank"))
-    result = v.select(
-        "call_id", "error_number", "training_request_id", F.col("code").alias("course_code"), "enrollment_date",
+def enrolled_requests(accepted: DataFrame, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The Pending requests of accepted calls, which carry their ``training_request_id``."""
+    rows = accepted.select(
+        *keep, "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "enrollment_date",
         "department_id",
     )
-    ok = v.filter(F.col("error_number").isNull())
-    tag = ["call_id"] if keep_call_id else []
-    new_requests = apply_defaults(
-        ok.select("training_request_id", "business_employee_id", F.col("code").alias("course_code"),
-                  "enrollment_date", "department_id", *tag),
-        "training_requests", now, keep=tag,
-    )
-    confirmations = ok.select(
-        *tag, (F.lit(base_note) + F.col("_acc_rank")).alias("notification_id"), "business_employee_id",
-        F.lit(c.ENROLLMENT_CONFIRMATION).alias("notification_type"),
+    return apply_defaults(rows, "training_requests", now, keep=keep)
+
+
+def enrollment_confirmations(accepted: DataFrame, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The confirmations of accepted calls, which carry their ``notification_id`` and ``training_request_id``."""
+    return accepted.select(
+        *keep, "notification_id", "business_employee_id", F.lit(c.ENROLLMENT_CONFIRMATION).alias("notification_type"),
         _confirmation_text("code").alias("message_text"), _ts(now).alias("sent_date"),
     )
-    rejects = v.filter(F.col("error_number").isNotNull()).select(
-        *tag, F.col("_call_rank").alias("error_log_id"), "error_number",
-        _message(ENROLL_MESSAGES).alias("error_message"),
-    )
-    errors = log_rows(rejects, "Error", "enroll_employee", now, keep=tag)
-    return WorkflowResult(
-        result, appends={"training_requests": new_requests, "notification_log": confirmations, "error_log": errors}
-    )
 
 
 def enrollment_rejection_summary(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> DataFrame:
@@ -439,9 +455,11 @@ def notify_expiry_queue(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME)
     )
 
 
-def notify_department_gaps(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME) -> WorkflowResult:
-    """One warning per department with gaps, addressed to its smallest employee with a gap."""
-    gaps = department_gaps(t)
+def notify_department_gaps(
+    t: Mapping[str, DataFrame], department_name: str | None = None, now: dt.datetime = RUN_TIME
+) -> WorkflowResult:
+    """One warning per department with gaps, or for one department, addressed to its smallest employee with a gap."""
+    gaps = department_gaps(t, department_name)
     msg = F.concat(
         F.lit("Department ["), F.col("department_name"), F.lit("] has "), F.col("missing_count").cast("string"),
         F.lit(" missing required training enrollment(s). Please review compliance."),

@@ -16,29 +16,31 @@ per key (windowed counts) or all batches (append-only outputs).
   the streaming state store drops items already seen, across restarts.
 * ``enrollment_stream`` decides enrollment calls as they arrive with the same
   rules as the batch job.  Calls can arrive out of call-id order, and a lower
-  call id can take a pair from a higher one, so each batch re-decides the seen
-  calls of the (employee, course) pairs its new calls touch, renumbers request
-  ids over the accepted call ids, and appends the rows whose decision changed;
-  the latest decision per call is the batch job's result.
+  call id can take an (employee, course) pair from a higher one: keyed state
+  remembers the calls of each pair that may still change, and counts per range
+  of call ids give each accepted call its request id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 from certloom.functions import canonical as c
 from certloom.operators.changes import OWNED
-from certloom.operators.ordered import assign_ids
+from certloom.operators.ordered import assign_ids, counts_by_range, max_id, number_by_range
 from certloom.plans import access, workflows
+from certloom.plans.reports import current_department
 from certloom.session import new_run_dir
 from certloom.sources import schemas, views
 from certloom.sources.tables import Tables, table_location
@@ -295,19 +297,50 @@ def queue_notification_stream(
 
 # ---------------------------------------------------------------- enrollments
 
-ENROLL_RESULT = StructType([
-    schemas.PROCEDURE_CALLS["call_id"],
-    StructField("error_number", IntegerType(), True),
-    schemas.TRAINING_REQUESTS["training_request_id"], schemas.TRAINING_REQUESTS["course_code"],
-    schemas.TRAINING_REQUESTS["enrollment_date"], schemas.TRAINING_REQUESTS["department_id"],
-])
-
+#: Call ids whose accepted calls are counted together.
+RANGE_CALLS = 100_000
 
-DECISIONS = StructType([
+ENROLL_LOG = StructType([
     schemas.PROCEDURE_CALLS["call_id"], schemas.PROCEDURE_CALLS["business_employee_id"],
-    StructField("code", StringType(), True), schemas.PROCEDURE_CALLS["enrollment_date"],
-    schemas.PROCEDURE_CALLS["department_id"], StructField("error_number", IntegerType(), True),
+    StructField("code", StringType()), schemas.PROCEDURE_CALLS["enrollment_date"],
+    schemas.PROCEDURE_CALLS["department_id"], StructField("error_number", IntegerType()),
+    StructField("decided", BooleanType()), StructField("was_accepted", BooleanType()),
 ])
+RANGE_COUNTS = StructType([StructField("range", LongType()), StructField("n", LongType())])
+
+
+def _settle_pair(key: tuple, calls: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the calls for one employee and course again when one arrives.
+
+    The lowest call with a valid department is accepted and refuses all later ones.
+    Only calls up to that one can still change, so only they are remembered.
+    """
+    known = dict(zip(*state.get)) if state.exists else {}
+    arrived = {int(i): bool(fits) for part in calls for i, fits in zip(part["call_id"], part["department_fits"])}
+
+    def verdicts(fits: dict[int, bool]) -> tuple[int | None, dict[int, int | None]]:
+        winner = min((i for i, f in fits.items() if f), default=None)
+        return winner, {i: None if i == winner else 547 if winner is None or i < winner else 51005 for i in fits}
+
+    _, before = verdicts(known)
+    together = {**arrived, **known}
+    winner, now = verdicts(together)
+    changed = [i for i in now if i not in before or before[i] != now[i]]
+    remembered = sorted(i for i in together if winner is None or i <= winner)
+    state.update((remembered, [together[i] for i in remembered]))
+    yield pd.DataFrame({
+        "call_id": changed, "error_number": pd.array([now[i] for i in changed], "Int32"),
+        "was_accepted": [i in before and before[i] is None for i in changed],
+    })
+
+
+def _stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, written by the first run and read by all later ones."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        make().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
 
 def enrollment_stream(
@@ -315,57 +348,96 @@ def enrollment_stream(
 ) -> DataFrame:
     """Decide enrollment calls as they arrive; return the latest decision per call.
 
-    Stores below ``work_dir`` (each partitioned by micro-batch, so a retried
-    batch overwrites its own rows):
-
-    * ``calls``: every enrollment call seen, once per call id;
-    * ``verdicts``: per-call verdicts.  A new call can only change the calls of
-      its own (employee, course) pair, so each batch re-decides just the seen
-      calls of the pairs it touches;
-    * ``decisions``: reported rows (verdict, request id, code, date,
-      department) that changed in the batch.  Request ids follow the call-id
-      rank of all accepted calls, so a late low call id renumbers later ones;
-      that ranking runs over the narrow accepted-call list only;
-    * ``changes/<table>``: the new requests, confirmations and error rows of
-      the changed decisions, with their ``call_id``.  A later decision on the
-      same call withdraws them; ``valid_enrollment_rows`` reads those that hold.
+    What the tables say about a call is settled when it arrives. Which call takes an
+    (employee, course) pair depends on the pair's other calls: Spark's keyed state
+    remembers those that a lower call id could still change, so a batch looks up
+    the pairs of its own calls and never reads earlier decisions.
+
+    Stores below ``work_dir``, each partitioned by micro-batch, so that a retried
+    batch overwrites its own rows:
+
+    * ``decisions``: arrived calls, and every decision taken or changed;
+    * ``accepted``: by how much the batch changed the number of accepted calls per
+      range of call ids. Request ids follow the order of call ids, and a late call
+      moves those of later ranges by changing one count;
+    * ``changes/<table>``: new requests, confirmations and error rows with their
+      ``call_id``. A later decision on the same call withdraws them;
+      ``valid_enrollment_rows`` reads those that hold.
     """
-    seen_path, verdict_path = f"{work_dir}/calls", f"{work_dir}/verdicts"
-    decided_path, changes_path = f"{work_dir}/decisions", f"{work_dir}/changes"
-    base = Tables(spark, tables_root)
-    cols = [f.name for f in ENROLL_RESULT.fields]
+    t = Tables(spark, tables_root)
+    active = _stored_once(spark, f"{work_dir}/active_pairs", lambda: workflows.active_pairs(t))
+    home = _stored_once(spark, f"{work_dir}/departments", lambda: current_department(t).select(
+        F.col("business_entity_id").alias("business_employee_id"), F.col("department_id").alias("_home")
+    ))
+    _stored_once(spark, f"{work_dir}/first_ids", lambda: spark.createDataFrame(
+        [(max_id(t["training_requests"], "training_request_id"), max_id(t["notification_log"], "notification_id"))],
+        "request long, note long",
+    ))
+
+    stream = read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files)
+    calls = stream.filter((F.col("object_name") == "enroll_employee") & (F.col("action_name") == "EXECUTE"))
+    calls = workflows.read_enrollment_calls(calls, workflows.EXTRACT_DATE)
+    checked = workflows.check_enrollments(t, calls, active).join(home, "business_employee_id", "left")
+    arrived = checked.select(
+        "call_id", "business_employee_id", "code", "enrollment_date",
+        F.coalesce("department_id", "_home").alias("department_id"), F.col("first_error").cast("int").alias("error_number"),
+        F.col("first_error").isNotNull().alias("decided"), F.lit(False).alias("was_accepted"),
+    )
+    settled = (
+        checked.filter("first_error is null").select("business_employee_id", "code", "call_id", "department_fits")
+        .groupBy("business_employee_id", "code")
+        .applyInPandasWithState(
+            _settle_pair, "call_id long, error_number int, was_accepted boolean",
+            "call_ids array<long>, department_fits array<boolean>", "append", GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("decided", F.lit(True))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        calls = batch.filter((F.col("object_name") == "enroll_employee") & (F.col("action_name") == "EXECUTE"))
-        earlier = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS, before=batch_id)
-        fresh = calls.dropDuplicates(["call_id"]).join(earlier.select("call_id"), "call_id", "left_anti")
-        _write_batch(fresh, seen_path, batch_id)
-        fresh = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS).filter(F.col("batch") == batch_id).drop("batch")
-        seen = _read_sink(spark, seen_path, schemas.PROCEDURE_CALLS, before=batch_id + 1).drop("batch")
-
-        key = [F.col("business_employee_id"), c.code_key("course_code").alias("_code")]
-        touched = fresh.select(*key).filter(F.col("business_employee_id").isNotNull() & F.col("_code").isNotNull())
-        affected = seen.withColumn("_code", c.code_key("course_code")).join(
-            touched.distinct(), ["business_employee_id", "_code"], "left_semi"
-        ).drop("_code")
-        keyless = fresh.filter(F.col("business_employee_id").isNull() | F.col("course_code").isNull())
-        verdicts = workflows.decide_enrollments(base.with_frames(procedure_calls=affected.unionByName(keyless)))
-        _write_batch(verdicts, verdict_path, batch_id)
-
-        latest = _latest_per_key(_read_sink(spark, verdict_path, DECISIONS, before=batch_id + 1), ["call_id"])
-        out = workflows.enrollment_outputs(base, latest, keep_call_id=True)
-        prior = _latest_per_key(_read_sink(spark, decided_path, ENROLL_RESULT, before=batch_id), ["call_id"])
-        changed = out.result.select(*cols).exceptAll(prior.select(*cols))
-        _write_batch(changed, decided_path, batch_id)
-        changed_ids = _read_sink(spark, decided_path, ENROLL_RESULT).filter(F.col("batch") == batch_id).select(
-            "call_id"
+        _write_batch(batch.distinct(), f"{work_dir}/decisions", batch_id)
+        log = _read_sink(spark, f"{work_dir}/decisions", ENROLL_LOG).filter(F.col("batch") == batch_id)
+        change = (F.col("decided") & F.col("error_number").isNull()).cast("int") - F.col("was_accepted").cast("int")
+        _write_batch(counts_by_range(log, "call_id", change, RANGE_CALLS), f"{work_dir}/accepted", batch_id)
+
+        decided = _latest_enrollments(log)
+        ids = {name: F.lit(None).cast("bigint") for name in ("training_request_id", "notification_id")}
+        ok = decided.filter("error_number is null").withColumns(ids)
+        rejected = decided.filter("error_number is not null").select(
+            "call_id", F.lit(None).cast("bigint").alias("error_log_id"), "error_number",
+            workflows._message(workflows.ENROLL_MESSAGES).alias("error_message"),
         )
-        for name, rows in out.appends.items():
-            _write_batch(rows.join(changed_ids, "call_id", "left_semi"), f"{changes_path}/{name}", batch_id)
+        now, keep = workflows.RUN_TIME, ["call_id"]
+        for name, rows in {
+            "training_requests": workflows.enrolled_requests(ok, now, keep),
+            "notification_log": workflows.enrollment_confirmations(ok, now, keep),
+            "error_log": workflows.log_rows(rejected, "Error", "enroll_employee", now, keep),
+        }.items():
+            _write_batch(rows, f"{work_dir}/changes/{name}", batch_id)
+
+    run_to_end(arrived.unionByName(settled, allowMissingColumns=True), handle, f"{work_dir}/checkpoint")
+    return _numbered_enrollments(spark, work_dir).select(
+        "call_id", "error_number", "training_request_id", F.col("code").alias("course_code"), "enrollment_date", "department_id"
+    )
 
-    stream = read_stream(spark, source, schemas.PROCEDURE_CALLS, max_files)
-    run_to_end(stream, handle, f"{work_dir}/checkpoint")
-    return _latest_per_key(_read_sink(spark, decided_path, ENROLL_RESULT), ["call_id"]).select(*cols)
+
+def _latest_enrollments(log: DataFrame) -> DataFrame:
+    """Each decided call of the log with its latest decision, and the batch that took it."""
+    when = F.when(F.col("decided"), F.col("batch"))
+    fields = ["business_employee_id", "code", "enrollment_date", "department_id"]
+    latest = log.groupBy("call_id").agg(
+        *[F.max(name).alias(name) for name in fields], F.max_by("error_number", when).alias("error_number"),
+        F.max(when).alias("batch"),
+    )
+    return latest.filter("batch is not null")
+
+
+def _numbered_enrollments(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest decisions with the ids of the request and the confirmation of each accepted call."""
+    latest = _latest_enrollments(_read_sink(spark, f"{work_dir}/decisions", ENROLL_LOG))
+    counts = _read_sink(spark, f"{work_dir}/accepted", RANGE_COUNTS)
+    ranked = number_by_range(latest, "call_id", F.col("error_number").isNull(), counts, RANGE_CALLS, "_rank")
+    request, note = spark.read.parquet(f"{work_dir}/first_ids").first()
+    return ranked.withColumns({"training_request_id": F.col("_rank") + request, "notification_id": F.col("_rank") + note}).drop("_rank")
 
 
 def valid_enrollment_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
@@ -373,13 +445,21 @@ def valid_enrollment_rows(spark: SparkSession, work_dir: str, table: str) -> Dat
 
     ``table`` is training_requests, notification_log or error_log.  There is one
     request and one confirmation per accepted call and one error row per rejected
-    call, each with its ``call_id``.  Error rows are numbered here, in call order,
-    because a late call shifts the numbers of those after it.
+    call, each with its ``call_id``.  Ids are given here, because a late call
+    shifts those of the calls after it.
     """
-    decided = _read_sink(spark, f"{work_dir}/decisions", ENROLL_RESULT).groupBy("call_id").agg(F.max("batch").alias("batch"))
     schema = StructType([StructField("call_id", LongType()), *OWNED[table].fields])
-    rows = _read_sink(spark, f"{work_dir}/changes/{table}", schema).join(decided, ["call_id", "batch"]).drop("batch")
-    return assign_ids(rows, ["call_id"], "error_log_id") if table == "error_log" else rows
+    decided = _numbered_enrollments(spark, work_dir).select("call_id", "batch", "training_request_id", "notification_id", "code")
+    stored = _read_sink(spark, f"{work_dir}/changes/{table}", schema)
+    if table == "error_log":
+        return assign_ids(stored.join(decided.select("call_id", "batch"), ["call_id", "batch"]).drop("batch"), ["call_id"], "error_log_id")
+    if table == "training_requests":
+        rows = stored.drop("training_request_id").join(decided, ["call_id", "batch"])
+    else:
+        dates = _latest_enrollments(_read_sink(spark, f"{work_dir}/decisions", ENROLL_LOG)).select("call_id", "enrollment_date")
+        rows = stored.drop("notification_id").join(decided, ["call_id", "batch"]).join(dates, "call_id")
+        rows = rows.withColumn("message_text", workflows._confirmation_text("code"))
+    return rows.select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- jobs over one extract

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from certloom.operators.ordered import assign_ids, islands, rank_within
+from certloom.operators.ordered import assign_ids, counts_by_range, islands, number_by_range, rank_within
 
 
 def _rows(seed=7):
@@ -71,3 +71,16 @@ def test_islands_on_dates_touching_merge(spark):
     out = islands(df, ["g"], "s", "e", lambda m: F.date_add(m, 1), buckets=3)
     got = sorted((r["g"], r["island"]) for r in out.select("g", "island").collect())
     assert got == [("a", 1), ("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_number_by_range_from_counts_of_batches(spark):
+    rnd = random.Random(4)
+    rows = [(i, rnd.random() < 0.7) for i in rnd.sample(range(5000), 900)]
+    batches = [spark.createDataFrame(rows[i::4], "id long, ok boolean") for i in range(4)]
+    counts = batches[0].sparkSession.createDataFrame([], "range long, n long")
+    for batch in batches:
+        counts = counts.unionByName(counts_by_range(batch, "id", F.col("ok").cast("int"), 100))
+    got = number_by_range(spark.createDataFrame(rows, "id long, ok boolean"), "id", F.col("ok"), counts, 100)
+    accepted = sorted(i for i, ok in rows if ok)
+    want = {i: accepted.index(i) + 1 if ok else None for i, ok in rows}
+    assert {r["id"]: r["rank"] for r in got.collect()} == want
