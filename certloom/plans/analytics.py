@@ -199,25 +199,48 @@ def _month_ends_between(start: Column, end: Column) -> Column:
     )
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _totals_by_month(spans: DataFrame, value: str) -> DataFrame:
+    """Rows (department_id, month, value): how many ``spans`` (department_id, first, last) cover each month.
+
+    A span adds one in its first month and takes one off after its last, so only
+    these differences are summed up in order, a few rows per department and month.
+    """
+    steps = spans.select("department_id", F.inline(F.array(
+        F.struct(F.col("first").alias("month"), F.lit(1).alias("step")), F.struct((F.col("last") + 1).alias("month"), F.lit(-1).alias("step")),
+    )))
+    changes = steps.groupBy("department_id", "month").agg(F.sum("step").alias("step"))
+    in_order = Window.partitionBy("department_id").orderBy("month")
+    levels = changes.select(
+        "department_id", F.sum("step").over(in_order).alias(value), F.col("month").alias("first"),
+        (F.lead("month").over(in_order) - 1).alias("last"),
+    )
+    # A level holds until the next change.
+    return levels.filter(F.col(value) > 0).select("department_id", F.explode(F.sequence("first", "last")).alias("month"), value)
+
+
 def valid_certificates_at_month_end(
     t: Mapping[str, DataFrame], first_month: dt.date = dt.date(2019, 1, 1), last_month: dt.date = dt.date(2025, 6, 1)
 ) -> DataFrame:
     """Certificates valid on each month end, per stored department.
 
-    Each certificate is expanded into the month ends it covers (a bounded
-    generator per row, no join between certificates and a calendar).
+    Certificates are counted by their first and last month end.  For the learners,
+    an employee's overlapping certificates in a department are merged first.
     """
-    lo = F.last_day(_d(first_month))
-    hi = F.last_day(_d(last_month))
-    certs = _certificates(t).filter(F.col("department_id").isNotNull())
-    start = F.greatest(F.col("exam_date"), F.trunc(lo, "month"))
-    end = F.least(F.col("certification_expiry_date"), hi)
-    exploded = certs.select(
-        "department_id", "business_employee_id", F.explode(_month_ends_between(start, end)).alias("month_end")
-    )
-    return exploded.groupBy("month_end", "department_id").agg(
-        F.count(F.lit(1)).alias("valid_count"), F.countDistinct("business_employee_id").alias("learners")
-    )
+    exam, expiry = F.col("exam_date"), F.col("certification_expiry_date")
+    ended = _month_number(expiry) - (expiry < F.last_day(expiry)).cast("int")
+    spans = _certificates(t).filter(F.col("department_id").isNotNull()).select(
+        "department_id", "business_employee_id", F.greatest(_month_number(exam), _month_number(_d(first_month))).alias("first"),
+        F.least(ended, _month_number(_d(last_month))).alias("last"),
+    ).filter("first <= last")
+    merged = islands_of_small_groups(spans, ["department_id", "business_employee_id"], "first", "last", lambda m: m)
+    learners = merged.groupBy("department_id", "business_employee_id", "island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    counts = _totals_by_month(spans, "valid_count").join(_totals_by_month(learners, "learners"), ["department_id", "month"])
+    month_end = F.last_day(F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), (F.col("month") - 1) % 12 + 1, F.lit(1)))
+    return counts.select(month_end.alias("month_end"), "department_id", "valid_count", "learners")
 
 
 def stale_pending_enrollments(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,45 +140,44 @@ def unique_key_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _orphans(child: DataFrame, table: str, col: str, key: Column, parent_keys: DataFrame) -> DataFrame:
-    """Rows of ``child`` whose non-null reference ``key`` is missing from ``parent_keys(k)``."""
-    refs = child.select(key.alias("k")).filter(F.col("k").isNotNull())
-    return (
-        refs.join(parent_keys, "k", "left_anti")
-        .groupBy("k")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(table).alias("table_name"), F.lit(col).alias("rule_name"),
-                F.col("k").cast("string").alias("key_value"), "row_count")
-    )
+# Referencing column of each table -> the table whose key it names.
+REFERENCES = {
+    "training_requests": {
+        "course_code": "training_course", "business_employee_id": "employee", "department_id": "department",
+    },
+    "department_training_requirement": {"department_id": "department", "course_code": "training_course"},
+    "expired_certification_queue": {
+        "training_request_id": "training_requests", "business_employee_id": "employee", "course_code": "training_course",
+    },
+    "notification_log": {"business_employee_id": "employee"},
+}
+REFERENCED_KEYS = {
+    "training_course": "course_code", "employee": "business_entity_id", "department": "department_id",
+    "training_requests": "training_request_id",
+}
+
+
+def _key_text(col: str) -> Column:
+    return c.code_key(col) if col == "course_code" else F.col(col).cast("string")
 
 
 def foreign_key_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     """References that point at no existing row, per foreign key and missing value.
 
-    Course and department keys are tiny and broadcast; employee and request
-    keys are de-duplicated and joined by shuffle.
+    Each table is read once for all its references.  Rows are first counted per
+    foreign key and value, so that a value held by very many rows is looked up once,
+    and one anti-join against the keys of all referenced tables finds the missing ones.
     """
-    courses = t["training_course"].select(c.code_key("course_code").alias("k")).distinct()
-    depts = t["department"].select(F.col("department_id").alias("k")).distinct()
-    emps = t["employee"].select(F.col("business_entity_id").alias("k")).distinct()
-    reqs = t["training_requests"].select(F.col("training_request_id").alias("k")).distinct()
-    tr, rq = t["training_requests"], t["department_training_requirement"]
-    qu, nl = t["expired_certification_queue"], t["notification_log"]
-    parts = [
-        _orphans(tr, "training_requests", "course_code", c.code_key("course_code"), courses),
-        _orphans(tr, "training_requests", "business_employee_id", F.col("business_employee_id"), emps),
-        _orphans(tr, "training_requests", "department_id", F.col("department_id"), depts),
-        _orphans(rq, "department_training_requirement", "department_id", F.col("department_id"), depts),
-        _orphans(rq, "department_training_requirement", "course_code", c.code_key("course_code"), courses),
-        _orphans(qu, "expired_certification_queue", "training_request_id", F.col("training_request_id"), reqs),
-        _orphans(qu, "expired_certification_queue", "business_employee_id", F.col("business_employee_id"), emps),
-        _orphans(qu, "expired_certification_queue", "course_code", c.code_key("course_code"), courses),
-        _orphans(nl, "notification_log", "business_employee_id", F.col("business_employee_id"), emps),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counted, keys = [], []
+    for table, columns in REFERENCES.items():
+        held = [F.struct(F.lit(col).alias("rule_name"), F.lit(parent).alias("parent"), _key_text(col).alias("key_value"))
+                for col, parent in columns.items()]
+        rows = t[table].select(F.inline(F.array(*held))).filter("key_value is not null")
+        counted.append(rows.groupBy(F.lit(table).alias("table_name"), *rows.columns).agg(F.count(F.lit(1)).alias("row_count")))
+    for parent, key in REFERENCED_KEYS.items():
+        keys.append(t[parent].select(F.lit(parent).alias("parent"), _key_text(key).alias("key_value")))
+    found = reduce(DataFrame.unionByName, counted).join(reduce(DataFrame.unionByName, keys), ["parent", "key_value"], "left_anti")
+    return found.select("table_name", "rule_name", "key_value", "row_count")
 
 
 def written_log_violations(t: Mapping[str, DataFrame]) -> DataFrame:
