@@ -124,22 +124,29 @@ def _search(distinct: DataFrame, index: MultiIndex, dimensions: int, min_cosine:
                 break
         links = np.zeros(len(node), np.int64)
         links[~filed] = near @ copies[filed]
+        # A filed vector finds the searcher itself unless its own search leaves out the searcher's cell.
+        homes, visited = np.asarray(table["home"])[~filed], np.stack(table["visited"].filter(table["filed"]).to_pylist())
+        for home in np.unique(homes):
+            missed = (visited != home).all(1)
+            links[np.flatnonzero(filed)[missed]] += copies[~filed][homes == home] @ near[homes == home][:, missed]
         used = (links > 0) | (low != node)
         return pa.table({"node": node[used], "links": links[used], "low": low[used]})
 
     cell = ["label", "size", "cell"]
-    visits = distinct.withColumn("size", F.size("embedding")).select("*", F.posexplode(cells("embedding")).alias("turn", "cell"))
-    visits = staged(visits.select(*cell, "turn", "node"), "cell-visits")
+    visits = distinct.withColumns({"size": F.size("embedding"), "visited": cells("embedding")})
+    visits = visits.select("*", F.posexplode("visited").alias("turn", "cell"))
+    visited = F.when(F.col("turn") == 0, F.col("visited")).alias("visited")
+    visits = staged(visits.select(*cell, "turn", "node", F.col("visited")[0].alias("home"), visited), "cell-visits")
     sizes = visits.groupBy(*cell).agg(_parts(F.count("*")).alias("query_parts"), _parts(F.count_if(F.col("turn") == 0)).alias("filed_parts"))
     # A cell in which nothing is filed has nothing to compare with.
     visits = visits.join(staged(sizes.where("filed_parts > 0"), "cell-sizes"), cell)
     turn = F.xxhash64("node")
     queries = visits.select(
-        *cell, "node", F.lit(False).alias("filed"), F.pmod(turn, "query_parts").alias("query_part"),
+        *cell, "node", "home", "visited", F.lit(False).alias("filed"), F.pmod(turn, "query_parts").alias("query_part"),
         F.explode(F.expr("sequence(0, filed_parts - 1)")).alias("filed_part"),
     )
     filed = visits.where("turn = 0").select(
-        *cell, "node", F.lit(True).alias("filed"),
+        *cell, "node", "home", "visited", F.lit(True).alias("filed"),
         F.explode(F.expr("sequence(0, query_parts - 1)")).alias("query_part"),
         F.pmod(turn, "filed_parts").alias("filed_part"),
     )

@@ -9,7 +9,7 @@ labelled pages and decoded by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,6 +30,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = set("head script style template noscript title svg math iframe object canvas select textarea button".split())
+#: Elements that a head can hold; any other ends it.
+HEAD_CONTENT = set("base link meta noscript script style template title".split())
 #: Elements that end an open element of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -41,17 +43,26 @@ class Block(NamedTuple):
 
 class Element(NamedTuple):
     tag: str
+    #: Names of the element and all around it, and those of the nearest one that is not within a line.
     names: frozenset[str]
-    hidden: bool
+    block: frozenset[str]
 
 
 class BlockParser(HTMLParser):
-    """Collects the leaf blocks of a page; unclosed and stray tags are tolerated."""
+    """Collects the leaf blocks of a page; unclosed and stray tags are tolerated.
+
+    ``open`` holds the open elements, and ``places`` where those of each tag are, so
+    that a tag takes the same time however many are open. An element within a line
+    that closes before the ones inside it leaves ``None``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [Element("", frozenset(), False)]
+        self.open: list[Element | None] = [Element("", frozenset(), frozenset())]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        #: Open elements without text of the page, and what is open inside the innermost.
+        self.hidden: list[tuple[str, Counter]] = []
         self.parts: list[str] = []
         self.link_chars = 0
 
@@ -65,53 +76,87 @@ class BlockParser(HTMLParser):
                 own.add("ends a sentence")
             if "©" in text:
                 own.add("copyright sign")
-            block = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.blocks.append(Block(text, block.names | own))
+            self.blocks.append(Block(text, self.open[-1].block | own))
         self.parts, self.link_chars = [], 0
 
-    def close_through(self, tags: set[str]) -> None:
-        """Close the innermost open element of ``tags`` and everything within it."""
-        at = max((i for i, e in enumerate(self.open) if e.tag in tags), default=0)
-        if at:
-            del self.open[at:]
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 for none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def close_through(self, place: int) -> None:
+        """Close the element at ``place`` and everything within it; 0 closes nothing."""
+        while place and len(self.open) > place or self.open[-1] is None:
+            element = self.open.pop()
+            if element:
+                self.places[element.tag].pop()
+
+    def starts_hidden(self, tag: str) -> bool:
+        """Whether a starting element lies within a hidden one, or is one."""
+        if self.hidden and self.hidden[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self.hidden.pop()  # its end tag may be left out
+        if tag in HIDDEN:
+            self.hidden.append((tag, Counter()))
+        elif self.hidden and tag not in VOID:
+            self.hidden[-1][1][tag] += 1
+        return bool(self.hidden)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.starts_hidden(tag):
+            return
         if tag == "br":
             self.parts.append(" ")
-        if tag not in INLINE:
-            if tag != "br":
-                self.end_block()
-            if tag not in VOID and tag not in HIDDEN:
-                self.close_through({"p"})
+        elif tag not in INLINE:
+            self.end_block()
+            if tag not in VOID:
+                self.close_through(self.innermost(["p"]))
         # A new item ends the one before it, unless a list or table opened in between.
         if tag in SIBLINGS:
-            last = next((e.tag for e in reversed(self.open) if e.tag in SIBLINGS or e.tag in ("ul", "ol", "dl", "table")), "")
-            if last in SIBLINGS[tag]:
-                self.close_through({last})
+            last = self.innermost([*SIBLINGS, "ul", "ol", "dl", "table"])
+            if self.open[last].tag in SIBLINGS[tag]:
+                self.close_through(last)
         if tag in VOID:
             return
         outer = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower())
         names = outer.names | {f"in {tag}"} | {f"named {w.removesuffix('s')}" for w in words}
-        self.open.append(Element(tag, frozenset(names), outer.hidden or tag in HIDDEN))
+        self.places[tag].append(len(self.open))
+        self.open.append(Element(tag, names, outer.block if tag in INLINE else names))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in ("svg", "math"):  # only these can end in their start tag
+            self.handle_starttag(tag, attrs)
+
+    def ends_hidden(self, tag: str) -> bool:
+        """Whether an end tag belongs to a hidden element or to what is inside it."""
+        while self.hidden:
+            outermost, inside = self.hidden[-1]
+            if outermost == tag or inside[tag]:
+                inside[tag] -= 1
+                if outermost == tag:
+                    self.hidden.pop()
+                return True
+            if not self.places[tag] and all(tag != t and not i[tag] for t, i in self.hidden):
+                return True  # a stray end tag
+            self.hidden.pop()  # an element around it ends
+        return False
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
-            at = max((i for i, e in enumerate(self.open) if e.tag == tag), default=0)
-            if at:
-                del self.open[at]
-        elif tag not in VOID:
+        if self.ends_hidden(tag) or tag in VOID:
+            return
+        place = self.innermost([tag])
+        if tag not in INLINE:
             self.end_block()
-            self.close_through({tag})
+            self.close_through(place)
+        elif place:
+            self.places[tag].pop()
+            self.open[place] = None
+            self.close_through(0)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].hidden:
+        if not self.hidden:
             self.parts.append(data)
-            if any(e.tag == "a" for e in self.open):
+            if self.places["a"]:
                 self.link_chars += len(data)
 
 

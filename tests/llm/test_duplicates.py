@@ -197,3 +197,22 @@ def test_empty_tables(spark):
     assert substrings.drop_repeated_passages(docs).count() == 0
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert embeddings.near_duplicate_vectors(empty).count() == 0
+
+
+def test_both_vectors_of_a_pair_count_the_link(spark):
+    rng = np.random.default_rng(4)
+    first = rng.normal(size=(3000, 16))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape)
+    aside -= (aside * first).sum(1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    second = 0.935 * first + np.sqrt(1 - 0.935**2) * aside
+    vectors = np.concatenate([first, second])
+    rows = [(i, v.tolist(), i % 3000 % 2) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r for r in embeddings.near_duplicate_vectors(df).collect()}
+    near = (vectors @ vectors.T >= 0.93) & (np.arange(6000)[:, None] % 3000 % 2 == np.arange(6000) % 3000 % 2)
+    alone = [i for i in range(3000) if near[i].sum() == near[i + 3000].sum() == 2]
+    assert len(alone) > 2000
+    assert all(found[i].n_links == found[i + 3000].n_links for i in alone)
+    assert sum(found[i].n_links for i in alone) >= 0.9 * len(alone)

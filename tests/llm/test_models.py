@@ -1,6 +1,7 @@
 """Learned operators: accuracy on rows they did not learn from, and odd rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -106,3 +107,46 @@ def test_extraction_of_odd_pages(spark, chain):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 3000), (5, "<article><p>x</p></article>")]
     df = spark.createDataFrame(rows, "page_id bigint, html string").withColumn("text", F.lit("old"))
     assert {r.page_id: r.text for r in extraction.extract_main_text(df).collect()} == {1: "", 2: "", 3: "", 4: "", 5: "x"}
+
+
+def texts_of(html):
+    return [block.text for block in extraction.page_blocks(html)]
+
+
+def test_blocks_of_pages_that_leave_out_end_tags():
+    assert texts_of("<head><title>Tea</title><script>x()</script><body><p>Pour <b>hot</b> water.") == ["Pour hot water."]
+    assert texts_of("<head><meta charset=utf-8><title>Tea</title><p>Stir.<p>Drink.") == ["Stir.", "Drink."]
+    assert texts_of("<head><noscript><p>Turn scripts on.</p></noscript></head><p>Sip.") == ["Sip."]
+
+
+def test_hidden_elements_inside_a_paragraph():
+    assert texts_of("<p>Choose <select><option>Apples<option>Pears</select> now.<p>Pay.") == ["Choose now.", "Pay."]
+    assert texts_of("<p>Up <svg><g><title>arrow</title><text>x</text></g></svg>and <svg/>down.</p>") == ["Up and down."]
+    assert texts_of("<div><p>Ask <button><div>Send</p>Later.</div>") == ["Ask", "Later."]
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert len(texts_of("<div><font>x<p><i>" * n + "</i>" * n)) == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(20_000) < 60 * seconds(1000)
+
+
+def test_toxicity_learns_from_long_texts_alone(spark):
+    # "vrax" stands for an insult; every text is long.
+    rng = random.Random(12)
+    rows = [(i, f"{prose(rng, 14_000)} {'vrax ' * 40 * (i % 2)}{prose(rng, 500)}", None, None, None) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1)] * 50, "doc_id bigint, toxic int")
+    scored = toxicity.score_toxicity(documents(spark, rows), labels).select("doc_id", "toxicity").collect()
+    assert min(r.toxicity for r in scored if r.doc_id % 2) > max(r.toxicity for r in scored if not r.doc_id % 2)
+
+
+def test_training_texts_are_bounded_by_size(spark):
+    docs = documents(spark, [(i, "a" * (5000 if i % 3 else 50), None, None, None) for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id bigint, toxic int")
+    chosen = toxicity.training_documents(docs, labels, 1000, 100_000).join(docs, "doc_id")
+    size = {r[0]: (r[1], r[2]) for r in chosen.groupBy("toxic").agg(F.sum(F.length("text")), F.count_if(F.length("text") > 50)).collect()}
+    assert all(90_000 < total <= 100_000 and long > 5 for total, long in size.values()) and len(size) == 2
