@@ -109,6 +109,8 @@ JOB_PATHS: dict[str, str] = {
     "written_log_violations": "certloom.plans.quality:written_log_violations_job",
     "access_verdict_drift": "certloom.plans.access:access_verdict_drift_job",
     "enroll_department_gaps": "certloom.plans.workflows:enroll_department_gaps_job",
+    "re_enroll_after_review": "certloom.plans.workflows:re_enroll_after_review_job",
+    "expiry_sweep_stream": "certloom.streaming.expiry:expiry_sweep_stream_job",
     "call_sessions_stream": "certloom.streaming.streams:call_sessions_stream_job",
     "renewal_horizon_by_department": "certloom.plans.analytics:renewal_horizon_by_department_job",
     "department_course_compliance_summary": "certloom.plans.compliance:department_course_compliance_summary_job",

@@ -505,6 +505,46 @@ def enroll_department_gaps(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_
     return WorkflowResult(result, appends={"training_requests": requests, "notification_log": notes})
 
 
+def re_enroll_after_review(t: Mapping[str, DataFrame], as_of: dt.date = EXTRACT_DATE) -> WorkflowResult:
+    """Enroll employees whose latest review for a course decided Re-Enroll and who have not enrolled since.
+
+    Only current employees and existing courses count, and an active request rules a
+    new one out, so a second run adds nothing.
+    """
+    now = dt.datetime.combine(as_of, dt.time())
+    requests = views.requests(t, "business_employee_id", "enrollment_date")
+    decision = c.review_decision("review_decision").alias("decision")
+    review = F.struct("review_id", decision, F.to_date("review_date").alias("day"))
+    pair = ["business_employee_id", "code"]
+    latest = (
+        t["certification_release_review"].select("training_request_id", review.alias("review"))
+        .join(requests.select("training_request_id", *pair), "training_request_id")
+        .groupBy(*pair).agg(F.max("review").alias("review")).filter("review.decision = 'Re-Enroll'")
+    )
+    so_far = requests.groupBy(*pair).agg(
+        F.bool_or(F.col("status").isin(*c.ACTIVE_STATUSES)).alias("active"), F.max("enrollment_date").alias("last_enrollment")
+    )
+    staff = views.current_employees(t).select(F.col("business_entity_id").alias("business_employee_id"))
+    home = current_department(t).select(F.col("business_entity_id").alias("business_employee_id"), "department_id")
+    open_pairs = (
+        latest.join(so_far, pair).filter("not active and last_enrollment < review.day")
+        .join(staff, "business_employee_id", "left_semi").join(views.courses(t), "code", "left_semi")
+        .join(home, "business_employee_id", "left")
+    )
+    placed = reliable_checkpoint(assign_ids(open_pairs, pair, "_place")).withColumns({
+        "training_request_id": F.col("_place") + max_id(t["training_requests"], "training_request_id"),
+        "notification_id": F.col("_place") + max_id(t["notification_log"], "notification_id"),
+        "enrollment_date": _d(as_of),
+    })
+    result = placed.select(
+        "training_request_id", "business_employee_id", F.col("code").alias("course_code"), "enrollment_date",
+        "department_id", "review.review_id",
+    )
+    return WorkflowResult(result, appends={
+        "training_requests": enrolled_requests(placed, now), "notification_log": enrollment_confirmations(placed, now),
+    })
+
+
 # ---------------------------------------------------------------- reviews
 
 REVIEW_MESSAGES = {
@@ -815,6 +855,10 @@ def enroll_department_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return write_result(spark, "enroll_department_gaps", enroll_department_gaps(Tables(spark, root)))
 
 
+def re_enroll_after_review_job(spark: SparkSession, root: str) -> DataFrame:
+    return write_result(spark, "re_enroll_after_review", re_enroll_after_review(Tables(spark, root)))
+
+
 def process_certification_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return write_result(spark, "process_certification_reviews", process_certification_reviews(Tables(spark, root)))
 
