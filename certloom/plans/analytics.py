@@ -344,8 +344,8 @@ def compliance_history_backfill(
     """Department compliance on every month end between two months, from history and certificates.
 
     Both history rows and certificates are expanded into the month ends they
-    cover (at most the months of the window per row); requirement rows are
-    broadcast; the pairs meet in one equi-join on (month end, employee, course).
+    cover (at most the months of the window per row); the
+    pairs meet in one equi-join on (month end, employee, course).
     """
     lo, hi = F.last_day(_d(first_month)), F.last_day(_d(last_month))
     far = F.lit(dt.date(9999, 12, 31))

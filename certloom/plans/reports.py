@@ -2,9 +2,9 @@
 
 Each report is a pure function from the tables (and its parameters) to a lazy
 DataFrame; the ``*_job(spark, root)`` functions load an extract from ``root``
-and run the report with the extract's standard parameters.  Small catalogs
-(courses, departments) are broadcast after a size check; the request table is
-only ever shuffled on employee or request keys.
+and run the report with the extract's standard parameters.  How small
+catalogs are joined is left to Spark; the request table is only ever shuffled on
+employee or request keys.
 """
 
 from __future__ import annotations
