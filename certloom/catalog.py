@@ -107,6 +107,8 @@ JOB_PATHS: dict[str, str] = {
     "lapse_follow_up": "certloom.plans.trails:lapse_follow_up_job",
     "workflow_trail_gaps": "certloom.plans.trails:workflow_trail_gaps_job",
     "written_log_violations": "certloom.plans.quality:written_log_violations_job",
+    "load_with_quarantine": "certloom.plans.loading:load_with_quarantine_job",
+    "unauthorized_changes": "certloom.plans.authority:unauthorized_changes_job",
     "access_verdict_drift": "certloom.plans.access:access_verdict_drift_job",
     "enroll_department_gaps": "certloom.plans.workflows:enroll_department_gaps_job",
     "re_enroll_after_review": "certloom.plans.workflows:re_enroll_after_review_job",

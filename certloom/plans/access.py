@@ -64,18 +64,21 @@ def access_audit(t: Mapping[str, DataFrame]) -> DataFrame:
     return judged_calls(t).drop("called_at")
 
 
-def access_verdict_drift(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Calls judged differently under the roles held at call time and under today's.
-
-    Today's roles and past memberships are joined to the grants together.  A
-    (login, object, action) keeps the spans in which a role denied or granted it,
-    so each call meets one row and looks its own time up there, late calls too.
-    """
-    now = t["principals"].select(F.lower("login").alias("lk"), "role_name", F.lit(True).alias("today"))
-    past = t["role_membership_history"].select(
+def past_roles(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Role memberships with the span in which each was held, logins in lower case as ``lk``."""
+    return t["role_membership_history"].select(
         F.lower("login").alias("lk"), "role_name", F.lit(False).alias("today"), "valid_from", "valid_to"
     )
-    roles = past.unionByName(now, allowMissingColumns=True)
+
+
+def judge_over_time(t: Mapping[str, DataFrame], roles: DataFrame) -> DataFrame:
+    """Every call with ``verdict_then``, by the roles held at call time, and ``verdict_today``.
+
+    ``roles`` holds past memberships and, marked ``today``, present ones; both are
+    joined to the grants together.  A (login, object, action) keeps the spans in which
+    a role denied or granted it, so each call meets one row and looks its own time up
+    there, late calls too.
+    """
 
     def held(condition: Column, name: str) -> list[Column]:
         span = F.when(condition & ~F.col("today"), F.struct("valid_from", "valid_to"))
@@ -97,7 +100,14 @@ def access_verdict_drift(t: Mapping[str, DataFrame]) -> DataFrame:
         "call_id", "called_at", "login", "object_name", "action_name",
         _verdict(then("admin"), then("deny"), then("grant")).alias("verdict_then"),
         _verdict(F.col("admin_today"), F.col("deny_today"), F.col("grant_today")).alias("verdict_today"),
-    ).filter(F.col("verdict_then") != F.col("verdict_today"))
+    )
+
+
+def access_verdict_drift(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Calls judged differently under the roles held at call time and under today's."""
+    now = t["principals"].select(F.lower("login").alias("lk"), "role_name", F.lit(True).alias("today"))
+    roles = past_roles(t).unionByName(now, allowMissingColumns=True)
+    return judge_over_time(t, roles).filter(F.col("verdict_then") != F.col("verdict_today"))
 
 
 def effective_permissions(t: Mapping[str, DataFrame]) -> DataFrame:

@@ -54,6 +54,47 @@ def active_uniqueness_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def request_rules() -> list[tuple[str, Column]]:
+    """Rules on the values of a training request, each with the condition that breaks it; nulls break none."""
+    score = F.col("score")
+    return [
+        ("score_range", (score < 0) | (score > 100)),
+        ("status_value", ~c.request_status("request_status").isin(*c.REQUEST_STATUSES)),
+        ("exam_order", F.col("exam_date") < F.col("enrollment_date")),
+        ("expiry_order", F.col("certification_expiry_date") < F.col("exam_date")),
+    ]
+
+
+def queue_rules() -> list[tuple[str, Column]]:
+    return [("status_value", ~c.queue_status("queue_status").isin(*c.QUEUE_STATUSES))]
+
+
+def notification_rules() -> list[tuple[str, Column]]:
+    return [
+        ("type_value", ~c.notification_type("notification_type").isin(*c.NOTIFICATION_TYPES)),
+        ("message_blank", c.blank("message_text")),
+        ("message_length", c.rtrim_length("message_text") > 500),
+    ]
+
+
+def review_rules() -> list[tuple[str, Column]]:
+    decision = F.col("review_decision")
+    return [
+        ("decision_value", decision.isNotNull() & c.review_decision(decision).isNull()),
+        ("reviewer_blank", c.blank("reviewed_by")),
+        ("reviewer_length", c.rtrim_length("reviewed_by") > 100),
+        ("notes_length", c.rtrim_length("review_notes") > 500),
+    ]
+
+
+def log_rules() -> list[tuple[str, Column]]:
+    return [
+        ("category_value", ~F.lower(F.trim("log_category")).isin("error", "audit", "warning")),
+        ("message_length", c.rtrim_length("error_message") > 4000),
+        ("procedure_length", c.rtrim_length("error_procedure") > 200),
+    ]
+
+
 def _rule_findings(df: DataFrame, table: str, key: Column, rules: list[tuple[str, Column]]) -> DataFrame:
     """Count rows per (rule, key) for every rule a row breaks, in one pass over ``df``."""
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
@@ -75,28 +116,14 @@ def row_constraint_violations(t: Mapping[str, DataFrame]) -> DataFrame:
         ("code_length", c.rtrim_length("course_code") > 10),
         ("name_length", c.rtrim_length("course_name") > 100),
     ]
-    req = t["training_requests"]
-    score, status = F.col("score"), c.request_status("request_status")
-    req_rules = [
-        ("score_range", score.isNotNull() & ((score < 0) | (score > 100))),
-        ("status_value", ~status.isin(*c.REQUEST_STATUSES)),
-        ("exam_order", F.col("exam_date") < F.col("enrollment_date")),
-        ("expiry_order", F.col("certification_expiry_date") < F.col("exam_date")),
-        ("code_length", c.rtrim_length("course_code") > 10),
-    ]
-    queue = t["expired_certification_queue"]
-    queue_rules = [("status_value", ~c.queue_status("queue_status").isin(*c.QUEUE_STATUSES))]
-    notes = t["notification_log"]
-    note_rules = [
-        ("type_value", ~c.notification_type("notification_type").isin(*c.NOTIFICATION_TYPES)),
-        ("message_blank", c.blank("message_text")),
-        ("message_length", c.rtrim_length("message_text") > 500),
-    ]
     parts = [
         _rule_findings(course, "training_course", F.col("course_code"), course_rules),
-        _rule_findings(req, "training_requests", F.col("training_request_id"), req_rules),
-        _rule_findings(queue, "expired_certification_queue", F.col("queue_id"), queue_rules),
-        _rule_findings(notes, "notification_log", F.col("notification_id"), note_rules),
+        _rule_findings(
+            t["training_requests"], "training_requests", F.col("training_request_id"),
+            [*request_rules(), ("code_length", c.rtrim_length("course_code") > 10)],
+        ),
+        _rule_findings(t["expired_certification_queue"], "expired_certification_queue", F.col("queue_id"), queue_rules()),
+        _rule_findings(t["notification_log"], "notification_log", F.col("notification_id"), notification_rules()),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -186,27 +213,15 @@ def written_log_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     Works on the tables of an extract and on those that a write job has left.
     """
     reviews, log = t["certification_release_review"], t["error_log"]
-    decision, category = F.col("review_decision"), F.lower(F.trim("log_category"))
-    review_rules = [
-        ("decision_value", decision.isNotNull() & c.review_decision(decision).isNull()),
-        ("reviewer_blank", c.blank("reviewed_by")),
-        ("reviewer_length", c.rtrim_length("reviewed_by") > 100),
-        ("notes_length", c.rtrim_length("review_notes") > 500),
-    ]
-    log_rules = [
-        ("category_value", ~category.isin("error", "audit", "warning")),
-        ("message_length", c.rtrim_length("error_message") > 4000),
-        ("procedure_length", c.rtrim_length("error_procedure") > 200),
-    ]
     known = t["training_requests"].select("training_request_id")
     orphans = reviews.filter(F.col("training_request_id").isNotNull()).join(known, "training_request_id", "left_anti")
     review_table, log_table = "certification_release_review", "error_log"
     return (
         _key_findings(reviews, review_table, "primary_key", _text("review_id"))
         .unionByName(_rule_findings(orphans, review_table, F.col("review_id"), [("request_unknown", F.lit(True))]))
-        .unionByName(_rule_findings(reviews, review_table, F.col("review_id"), review_rules))
+        .unionByName(_rule_findings(reviews, review_table, F.col("review_id"), review_rules()))
         .unionByName(_key_findings(log, log_table, "primary_key", _text("error_log_id")))
-        .unionByName(_rule_findings(log, log_table, F.col("error_log_id"), log_rules))
+        .unionByName(_rule_findings(log, log_table, F.col("error_log_id"), log_rules()))
     )
 
 

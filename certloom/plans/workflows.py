@@ -290,19 +290,13 @@ def enrollment_rejection_summary(t: Mapping[str, DataFrame], as_of: dt.date = EX
 
 # ---------------------------------------------------------------- exam results
 
-def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME) -> WorkflowResult:
-    """Apply exam-result update calls: exam date, score, status and expiry; audit status changes.
-
-    The accepted call with the highest id per request applies.  Each call
-    yields at most one log row (an audit row for an applied status change or
-    an error row for a rejection), so log ids come from the call's rank.
-    """
+def exam_result_calls(t: Mapping[str, DataFrame]) -> DataFrame:
+    """The exam-result update calls with the rule each one breaks as ``error_message``, null when accepted."""
     given = ["login", "training_request_id", "exam_date", "score", "request_status", "certification_expiry_date"]
     calls = views.calls(t, "training_requests", "UPDATE", *given).select(
         "call_id", "login", "training_request_id", "exam_date", "score",
         F.col("request_status").alias("call_status"), F.col("certification_expiry_date").alias("call_expiry"),
     )
-    req = views.requests(t)
     known = views.requests(t, "enrollment_date").select(
         "training_request_id", "enrollment_date", "code", F.col("status").alias("old_status")
     )
@@ -314,13 +308,27 @@ def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME)
         .when(F.col("exam_date") < F.col("enrollment_date"), F.lit("exam date is before the enrollment date"))
         .when((score < 0) | (score > 100), F.lit("score must be between 0 and 100"))
     )
-    j = j.withColumn("error_message", err).withColumn(
-        "error_number", F.when(F.col("error_message").isNotNull(), F.lit(-1)).cast("int")
-    )
-    j = ranked_calls(j)
-    accepted = j.filter(F.col("error_message").isNull())
+    return j.withColumn("error_message", err)
+
+
+def applied_exam_results(calls: DataFrame) -> DataFrame:
+    """Of the accepted calls for a request, the one with the highest id: it applies."""
+    accepted = calls.filter(F.col("error_message").isNull())
     last = accepted.groupBy("training_request_id").agg(F.max("call_id").alias("call_id"))
-    applied = accepted.join(last, ["training_request_id", "call_id"])
+    return accepted.join(last, ["training_request_id", "call_id"])
+
+
+def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME) -> WorkflowResult:
+    """Apply exam-result update calls: exam date, score, status and expiry; audit status changes.
+
+    The accepted call with the highest id per request applies.  Each call
+    yields at most one log row (an audit row for an applied status change or
+    an error row for a rejection), so log ids come from the call's rank.
+    """
+    j = exam_result_calls(t)
+    j = ranked_calls(j.withColumn("error_number", F.when(F.col("error_message").isNotNull(), F.lit(-1)).cast("int")))
+    applied = applied_exam_results(j)
+    score = F.col("score")
     validity = views.courses(t).select("code", "validity_months")
     applied = applied.join(validity, "code", "left")
     given = F.col("call_status").isNotNull() & ~c.blank("call_status")
@@ -335,7 +343,7 @@ def record_exam_results(t: Mapping[str, DataFrame], now: dt.datetime = RUN_TIME)
     result = applied.select("training_request_id", "exam_date", "score", "request_status", "certification_expiry_date")
 
     snapshot = _new_requests_snapshot(
-        req.select(*schemas.TRAINING_REQUESTS.fieldNames()), result,
+        views.requests(t).select(*schemas.TRAINING_REQUESTS.fieldNames()), result,
         ["exam_date", "score", "request_status", "certification_expiry_date"],
     )
     changed = applied.filter(~F.col("old_status").eqNullSafe(F.col("request_status"))).select(
