@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,26 @@ WORD_BYTES = bytes(
 )
 
 
+#: Bytes of a long text that are worked on at a time.
+PIECE_BYTES = 1 << 20
+
+
+def text_pieces(text: bytes, size: int = PIECE_BYTES, within_words: bool = False) -> Iterator[bytes]:
+    """Cut a text after blanks into pieces of about ``size`` bytes, so that long texts need little memory.
+
+    A piece without a blank grows to the next one, or is cut anywhere ``within_words``.
+    """
+    start = 0
+    while start < len(text):
+        end = len(text)
+        if start + size < end:
+            end = text.rfind(b" ", start, start + size) + 1
+            if not end:
+                end = start + size if within_words else text.find(b" ", start + size) + 1 or len(text)
+        yield text[start:end]
+        start = end
+
+
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -138,7 +138,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    block_of = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
         rows = benchmark.where(block_of == block).select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
         pairs = [(r[0], split_words(r[1])) for r in rows.collect()]

@@ -7,6 +7,7 @@ whose profile its own most frequent n-grams are least out of place in.
 
 from __future__ import annotations
 
+from codecs import getincrementaldecoder
 from functools import cache
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from certloom.llm.common import held_out, read_corpus, sample_by_class
+from certloom.llm.common import held_out, read_corpus, sample_by_class, text_pieces
 
 #: N-grams in a profile.
 PROFILE_SIZE = 300
@@ -29,16 +30,36 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
+def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Total count of each code."""
+    distinct, places = np.unique(np.concatenate(codes), return_inverse=True)
+    return distinct, np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
 def ngram_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of a text's n-grams; a code packs up to three code points."""
-    points = np.frombuffer((text or b"").decode("utf-8", "replace").lower().encode("utf-32-le"), "<u4")
-    letter = _letters()[points]
-    # Any run of other characters between letters becomes one blank.
-    inner = letter | np.concatenate([[False], letter[:-1]])
-    chars = np.concatenate([[32], np.where(letter, points, 32)[inner], [32]]).astype(np.int64)
-    pairs = chars[:-1] << 21 | chars[1:]
-    grams = np.concatenate([chars[chars != 32], pairs, chars[:-2] << 42 | pairs[1:]])
-    return np.unique(grams, return_counts=True) if letter.any() else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    text = text or b""
+    decode = getincrementaldecoder("utf-8")("replace").decode
+    codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    last, after_letter, found, read = np.array([32]), False, False, 0
+    for piece in text_pieces(text, within_words=True):
+        read += len(piece)
+        points = np.frombuffer(decode(piece, read == len(text)).lower().encode("utf-32-le"), "<u4")
+        letter = _letters()[points]
+        # Any run of other characters between letters becomes one blank.
+        inner = letter | np.concatenate([[after_letter], letter[:-1]])[: len(letter)]
+        new = np.where(letter, points, 32)[inner]
+        if read == len(text):
+            new = np.append(new, 32)
+        # N-grams that end in this piece; the last two characters before it may begin them.
+        chars = np.concatenate([last, new]).astype(np.int64)
+        pairs = chars[:-1] << 21 | chars[1:]
+        grams = np.concatenate([new[new != 32], pairs[len(last) - 1 :], chars[:-2] << 42 | pairs[1:]]).astype(np.int64)
+        part = np.unique(grams, return_counts=True)
+        codes, counts = _merged([codes, part[0]], [counts, part[1]]) if len(codes) else part
+        last, found = chars[-2:], found or bool(letter.any())
+        after_letter = bool(letter[-1]) if len(letter) else after_letter
+    return (codes, counts) if found else (codes[:0], counts[:0])
 
 
 class Profiles(NamedTuple):

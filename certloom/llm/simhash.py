@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.llm.common import read_corpus, staged
+from certloom.llm.common import read_corpus, staged, text_pieces
 from certloom.llm.components import connected_components
 
 MAX_BITS = 3
@@ -26,22 +26,26 @@ SHINGLE_WORDS = 3
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS, seed: int = 42) -> int:
     """Bit k is set when more than half of the shingles' hashes have it set; 0 without words."""
-    words = (text or b"").lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        return xxhash.xxh64_intdigest(joined, seed)
-    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
-    starts = [0, *(blanks + 1).tolist()]
-    ends = [*blanks.tolist(), len(joined)]
-    hashes = np.fromiter(
-        (xxhash.xxh64_intdigest(joined[s:e], seed) for s, e in zip(starts, ends[shingle_words - 1 :])), "<u8"
-    )
-    votes = np.zeros(64, np.int64)
-    for part in np.array_split(hashes, len(hashes) // 100_000 + 1):
-        votes += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little")
+    votes, total, words = np.zeros(64, np.int64), 0, []
+    for piece in text_pieces((text or b"").lower()):
+        # Shingles may begin in the last words of the piece before.
+        words += piece.split()
+        if len(words) < shingle_words:
+            continue
+        joined = b" ".join(words)
+        blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
+        starts = [0, *(blanks + 1).tolist()]
+        ends = [*blanks.tolist(), len(joined)]
+        hashes = np.fromiter(
+            (xxhash.xxh64_intdigest(joined[s:e], seed) for s, e in zip(starts, ends[shingle_words - 1 :])), "<u8"
+        )
+        for part in np.array_split(hashes, len(hashes) // 100_000 + 1):
+            votes += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+        total += len(hashes)
+        words = words[len(words) - shingle_words + 1 :]
+    if not total:
+        return xxhash.xxh64_intdigest(b" ".join(words), seed) if words else 0
+    return int.from_bytes(np.packbits(2 * votes > total, bitorder="little").tobytes(), "little")
 
 
 def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
