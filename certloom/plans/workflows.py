@@ -607,29 +607,26 @@ def review_verdicts(t: Mapping[str, DataFrame]) -> DataFrame:
     j = j.withColumn(
         "_e5", F.when(F.col("_base").isNotNull(), F.col("_base")).when(F.col("call_id") > F.col("_item_first"), 51205)
     )
-    active = views.requests(t, "business_employee_id").filter(F.col("status").isin(*c.ACTIVE_STATUSES)).select(
-        F.col("business_employee_id").alias("item_employee_id"), F.col("code").alias("item_code"),
-        F.col("training_request_id").alias("_other_id"),
-    )
-    blocked = (
-        j.filter(F.col("_e5").isNull() & (F.col("review_decision") == "Waived"))
-        .select("call_id", "item_employee_id", "item_code", "item_request_id")
-        .join(active, ["item_employee_id", "item_code"])
-        .filter(F.col("_other_id") != F.col("item_request_id"))
-        .select("call_id").distinct().withColumn("_has_other", F.lit(True))
-    )
-    first_waiver = (
-        j.filter(F.col("_e5").isNull() & (F.col("review_decision") == "Waived"))
-        .groupBy("item_employee_id", "item_code").agg(F.min("call_id").alias("_pair_first"))
-    )
-    j = j.join(blocked, "call_id", "left").join(first_waiver, ["item_employee_id", "item_code"], "left")
+    # Only requests of pairs with a waiver are looked at, and copies don't change the smallest and largest id,
+    # so the table is never shuffled for this.
+    pair = ["item_employee_id", "item_code"]
+    waivers = j.filter(F.col("_e5").isNull() & (F.col("review_decision") == "Waived"))
+    active = t["training_requests"].filter(c.request_status().isin(*c.ACTIVE_STATUSES)).select(
+        F.col("business_employee_id").alias("item_employee_id"), c.code_key("course_code").alias("item_code"),
+        F.col("training_request_id").alias("_active_id"),
+    )
+    held = waivers.groupBy(*pair).agg(F.min("call_id").alias("_first")).join(active, pair, "left").groupBy(*pair).agg(
+        F.min("_first").alias("_pair_first"), F.min("_active_id").alias("_lowest"), F.max("_active_id").alias("_highest")
+    )
+    j = j.join(held, pair, "left")
+    has_other = (F.col("_lowest") != F.col("item_request_id")) | (F.col("_highest") != F.col("item_request_id"))
     err = (
         F.when(F.col("_e5").isNotNull(), F.col("_e5"))
-        .when((F.col("review_decision") == "Waived")
-              & (F.col("_has_other").isNotNull() | (F.col("call_id") > F.col("_pair_first"))), 2601)
+        .when((F.col("review_decision") == "Waived") & (has_other | (F.col("call_id") > F.col("_pair_first"))), 2601)
+    )
+    return j.withColumn("error_number", err.cast("int")).drop(
+        "_base", "_item_first", "_e5", "_pair_first", "_lowest", "_highest", "raw_decision"
     )
-    return j.withColumn("error_number", err.cast("int")).drop("_base", "_item_first", "_e5", "_has_other",
-                                                                "_pair_first", "raw_decision")
 
 
 def process_certification_reviews(
@@ -690,7 +687,7 @@ def process_certification_reviews(
         F.concat(F.lit("Review completed for QueueID="), F.col("queue_id").cast("string"), F.lit(" Decision="),
                  F.col("review_decision"), F.lit(" by "), F.trim("reviewed_by")).alias("error_message"),
     )
-    old = views.requests(t, "request_status").select("training_request_id", F.col("status").alias("old_status"))
+    old = t["training_requests"].select("training_request_id", c.request_status().alias("old_status"))
     status_audit = steps.join(old, "training_request_id").withColumn(
         "old_status", F.coalesce("status_before", "old_status")
     ).filter(
@@ -699,7 +696,7 @@ def process_certification_reviews(
         (F.col("_call_rank") * 2).alias("error_log_id"), F.lit(None).cast("int").alias("error_number"),
         status_change_message(F.col("training_request_id"), F.col("old_status"), F.col("request_status"),
                               F.lit(actor) if actor else F.col("login")).alias("error_message"),
-    )
+    ).distinct()
     rejects = v.filter(F.col("error_number").isNotNull()).select(
         (F.col("_call_rank") * 2 - 1).alias("error_log_id"), "error_number",
         _message(REVIEW_MESSAGES).alias("error_message"),
