@@ -9,10 +9,14 @@ from certloom.llm.common import staged
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """``links`` (u, v) with the smallest of ``u`` and all its neighbours as ``low``."""
+    """``links`` (u, v) with the smallest of ``u`` and all its neighbours as ``low``.
+
+    Links to a common node fill little space in files and much in memory, so their
+    join is never chosen by the size of the files, which would send it through the driver.
+    """
     low = links.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select(F.col("u").alias("w"), F.least("u", "m").alias("low"))
-    return links.join(low, F.col("u") == F.col("w")).select("u", "v", "low")
+    return links.join(low.hint("merge"), F.col("u") == F.col("w")).select("u", "v", "low")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

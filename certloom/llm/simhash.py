@@ -83,7 +83,7 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     )
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= MAX_BITS
     return (
-        cells.join(probes, ["half", "cell"])
+        cells.join(probes.hint("merge"), ["half", "cell"])
         .where(near & (F.col("node") != F.col("b")))
         .select(F.col("node").alias("a"), "b")
     )
@@ -102,10 +102,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     prints = staged(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")), "fingerprints")
     distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct.where("node is not null")))
-    groups = distinct.join(roots, "node", "left").select(
+    # Fingerprints take many times the size of their files in memory, so these joins never go through the driver.
+    groups = distinct.join(roots.hint("merge"), "node", "left").select(
         F.col("fp").alias("group_fp"), F.coalesce("root", "node").alias("component_id")
     )
-    return prints.join(groups, F.col("fp") == F.col("group_fp")).select("doc_id", "fp", "component_id")
+    return prints.join(groups.hint("merge"), F.col("fp") == F.col("group_fp")).select("doc_id", "fp", "component_id")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,13 @@ def test_simhash_groups(spark):
     assert {(r.doc_id, r.fp % 2**64, r.component_id) for r in found} == {(d, prints[d], want[d]) for d in prints}
 
 
+def test_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
+    simhash.fingerprint_links(prints).explain()
+    simhash.near_duplicate_groups(documents(spark, [(i, f"text {i}", None, None, None) for i in range(9)])).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_every_pair_within_three_bits_is_linked(spark):
     rng = random.Random(3)
     base = rng.getrandbits(64)
