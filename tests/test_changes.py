@@ -67,3 +67,13 @@ def test_tables_read_folder_layout(spark, data_dir, tmp_path):
     src = Tables(spark, f"{data_dir}/sf0.001")["department"]
     src.write.parquet(str(tmp_path / "department"))
     assert Tables(spark, str(tmp_path))["department"].count() == src.count()
+
+
+def test_updates_join_only_rows_that_may_match(spark):
+    target = spark.range(-50_000, 50_000).selectExpr("id", "id % 7 AS v").unionByName(spark.sql("SELECT null AS id, 3L AS v"))
+    rows = spark.range(0, 50_000, 500).selectExpr("id", "-id AS v")
+    may, others = changes.may_match(target, rows, ["id"])
+    assert may.count() + others.count() == 100_001
+    assert may.count() < 10_000 and others.join(rows, "id").isEmpty()
+    updated = changes.update_by_key(target, rows, ["id"], ["v"])
+    assert updated.count() == 100_001 and updated.filter("v < -6").count() == 99

@@ -142,6 +142,15 @@ def test_write_jobs_in_sequence(ferry, spark, tmp_path):
     assert len(set(ids)) == 6 and ids[0] == 70
 
 
+def test_scenario_writes_logs_whole_only_at_the_end(ferry, spark, tmp_path):
+    earlier = [{"notification_id": 5, "business_employee_id": 501, "message_text": "Earlier notice"}]
+    t = ferry.with_frames(notification_log=frame(spark, "notification_log", earlier))
+    history.workflow_scenario(t, str(tmp_path / "run"), AS_OF)
+    first, last = "1-enroll_employees", "5-process_certification_reviews"
+    sizes = [spark.read.parquet(str(tmp_path / "run" / step / "notification_log")).count() for step in (first, last)]
+    assert sizes == [0, 2]
+
+
 def test_department_in_effect_after_the_last_change(ferry):
     got = {r.training_request_id for r in quality.request_department_mismatch(ferry).collect()}
     assert got == {4}
