@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
-from certloom.operators.ordered import islands_of_small_groups
+from certloom.operators.ordered import islands_of_small_groups, spread
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.sources import views
 from certloom.sources.tables import Tables
@@ -132,8 +132,9 @@ def row_constraint_violations(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _key_findings(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
+    # Nearly every key is a group of its own.
     return (
-        df.select(key.alias("key_value"))
+        spread(df.select(key.alias("key_value")), "key_value")
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .filter(F.col("row_count") > 1)

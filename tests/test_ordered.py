@@ -5,7 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from certloom.operators import ordered
 from certloom.operators.ordered import assign_ids, counts_by_range, islands, number_by_range, rank_within
+from certloom.plans import quality
+from certloom.sources.tables import Tables
 
 
 def _rows(seed=7):
@@ -84,3 +87,10 @@ def test_number_by_range_from_counts_of_batches(spark):
     accepted = sorted(i for i, ok in rows if ok)
     want = {i: accepted.index(i) + 1 if ok else None for i, ok in rows}
     assert {r["id"]: r["rank"] for r in got.collect()} == want
+
+
+def test_tasks_follow_the_number_of_rows(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 10)
+    assert ordered.spread(spark.range(95), "id").rdd.getNumPartitions() == 10
+    quality.unique_key_violations(Tables(spark, f"{data_dir}/sf0.001")).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
