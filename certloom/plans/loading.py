@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from certloom.functions import canonical as c
+from certloom.operators.ordered import spread
 from certloom.plans import quality
 from certloom.session import new_run_dir
 from certloom.sources import schemas
@@ -77,13 +78,13 @@ def _refuse_later(df: DataFrame, rule: str, among: Column, same: list[str], row_
 
 def _copies_once(t: Mapping[str, DataFrame], name: str, key: str) -> DataFrame:
     """Rows without exact copies, shuffled by the column that the checks join on, once for both."""
-    return t[name].repartition(key).distinct()
+    return spread(t[name], key).distinct()
 
 
 def _check(t: Mapping[str, DataFrame], name: str, requests: DataFrame | None) -> DataFrame:
     """The rows of table ``name`` with the first ``rule`` that each one breaks, null when it breaks none."""
     if name == "error_log":
-        return t[name].distinct().withColumn("rule", _first_broken(quality.log_rules()))
+        return _copies_once(t, name, "error_log_id").withColumn("rule", _first_broken(quality.log_rules()))
 
     def unknown_employee(df: DataFrame) -> DataFrame:
         key, value = F.col("business_entity_id"), F.col("business_employee_id")

@@ -85,3 +85,9 @@ def test_empty_tables(spark, tmp_path):
     t = with_logs(spark, tables(spark))
     assert loading.load_with_quarantine(t, str(tmp_path / "out")).count() == 0
     assert loading.read_loaded(spark, str(tmp_path / "out"), "error_log").count() == 0
+
+
+def test_tables_are_dealt_by_their_number_of_rows(spark, data_dir, capsys):
+    for name in ("training_requests", "notification_log", "error_log"):
+        loading._check(Tables(spark, f"{data_dir}/sf0.001"), name, None).explain()
+        assert "REPARTITION_BY_NUM" in capsys.readouterr().out, name
