@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
 from certloom.operators.changes import wall_clock
+from certloom.operators.ordered import spread
 from certloom.plans.reports import EXTRACT_DATE, _d
 from certloom.sources import views
 from certloom.sources.tables import Tables
@@ -103,8 +104,8 @@ def workflow_trail_gaps(t: Mapping[str, DataFrame], start: dt.datetime = LOGS_ST
 
     Changes before ``start`` need no entry.
     """
-    requests = t["training_requests"].select("training_request_id", "created_date").distinct()
-    notes = views.notifications(t, "message_text")
+    requests = spread(t["training_requests"].select("training_request_id", "created_date"), "training_request_id").distinct()
+    notes = views.notifications({"notification_log": spread(t["notification_log"], "notification_id")}, "message_text")
     confirmations = notes.filter(F.col("type") == c.ENROLLMENT_CONFIRMATION).select(
         "notification_id", F.explode_outer(_named_ids("message_text", "RequestID")).alias("training_request_id")
     )
