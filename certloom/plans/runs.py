@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions import canonical as c
 from certloom.operators.ordered import max_id
-from certloom.plans.history import KEYS, NUMBERED_FROM_ONE, workflow_steps
+from certloom.plans.history import KEYS, NUMBERED_FROM_ONE, without_copies, workflow_steps
 from certloom.plans.reports import EXTRACT_DATE
 from certloom.plans.workflows import WorkflowResult
 from certloom.session import new_run_dir
@@ -32,8 +32,10 @@ INDEX = "run long, job string, table_name string, added boolean, folder string"
 class RunStore:
     """The runs stored below ``folder`` on top of the extract at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, folder: str, extract: Tables | None = None) -> None:
+        """``extract``: the tables at ``root`` if ``without_copies`` has read them already; they never change."""
         self.spark, self.root, self.folder = spark, root, folder.rstrip("/")
+        self.extract = extract
 
     def complete_runs(self) -> list:
         """One row per table of every complete run, oldest first."""
@@ -44,13 +46,13 @@ class RunStore:
 
     def tables(self) -> Tables:
         """The extract as all complete runs left it, copies of rows removed from the tables that runs change."""
-        t = Tables(self.spark, self.root)
-        changed = {name: t[name].distinct() for name in KEYS}
+        t = self.extract = self.extract or without_copies(Tables(self.spark, self.root))
+        changed = {name: t[name] for name in KEYS}
         for row in self.complete_runs():
             schema = t[row.table_name].schema
             stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{row.folder}")
             changed[row.table_name] = changed[row.table_name].unionByName(stored) if row.added else stored
-        return t.with_frames(**changed)
+        return t.with_unique_frames(**changed)
 
     def add(self, job: str, before: Tables, out: WorkflowResult) -> DataFrame:
         """Store what ``job`` decided on ``before`` as a complete run and return its result read back."""
@@ -92,11 +94,12 @@ def chained_workflow_runs(
     be separate applications on separate days.
     """
     folder = folder or new_run_dir(spark, "chained_workflow_runs")
+    extract = without_copies(Tables(spark, root))
     for job, run in workflow_steps(as_of).items():
-        store = RunStore(spark, root, folder)
+        store = RunStore(spark, root, folder, extract)
         before = store.tables()
         store.add(job, before, run(before))
-    return request_states(RunStore(spark, root, folder).tables())
+    return request_states(RunStore(spark, root, folder, extract).tables())
 
 
 def chained_workflow_runs_job(spark: SparkSession, root: str) -> DataFrame:

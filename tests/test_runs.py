@@ -51,3 +51,8 @@ def test_a_run_that_broke_off_leaves_no_trace(spark, data_dir, tmp_path, monkeyp
     assert catalog.run("expiry_sweep", spark, root, {}, folder).count() == 0
     queue = catalog.run("queue_backlog_aging", spark, root, {}, folder)
     assert queue.agg({"items": "sum"}).first()[0] == before["expired_certification_queue"].count() + first
+
+
+def test_stored_tables_are_known_to_hold_no_copies(spark, data_dir, tmp_path):
+    tables = runs.RunStore(spark, f"{data_dir}/odd", str(tmp_path / "runs")).tables()
+    assert tables.unique == set(history.KEYS)
