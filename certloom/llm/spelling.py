@@ -62,15 +62,15 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
         counts = Counter()
         for batch in batches:
             for text in batch.column(0):
-                for runs in letter_runs(text.as_py()):
+                for runs in letter_runs(text.as_py() or ""):
                     counts.update(runs)
                 if len(counts) >= COUNTED_WORDS:
                     yield packed(counts)
                     counts.clear()
         yield packed(counts)
 
-    texts = docs.where("text is not null").select("text")
-    return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    # Null texts are passed over in the function: a filter would compute a derived text twice.
+    return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _bit_sets(member: np.ndarray) -> np.ndarray:

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from certloom.llm import spelling
-from certloom.llm.spelling import near_words, spelling_variants
+from certloom.llm.spelling import near_words, spelling_variants, word_counts
 
 from .corpora import documents, odd_rows, with_clashes
 
@@ -72,3 +74,16 @@ def test_large_groups_are_dealt_into_parts(spark, monkeypatch):
 def test_without_words(spark):
     assert spelling_variants(documents(spark, [])).collect() == []
     assert spelling_variants(documents(spark, [(1, None, None, None, None), (2, "one two", None, None, None)])).collect() == []
+
+
+def test_derived_texts_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        computed.add(1)
+        return text
+
+    docs = documents(spark, [(i, None if i == 3 else "Harbour", None, None, None) for i in range(8)])
+    assert [tuple(r) for r in word_counts(docs.select(noted("text").alias("text"))).collect()] == [("harbour", 7)]
+    assert computed.value == 8
