@@ -27,6 +27,7 @@ import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -306,32 +307,45 @@ ENROLL_LOG = StructType([
     schemas.PROCEDURE_CALLS["department_id"], StructField("error_number", IntegerType()),
     StructField("decided", BooleanType()), StructField("was_accepted", BooleanType()),
 ])
+#: Groups that the (employee, course) pairs are dealt to. Each call of the state function
+#: costs about as much as a thousand pairs, so it settles the pairs of a whole group.
+PAIR_GROUPS = 1024
+#: What the state remembers of a call, as one array each.
+REMEMBERED = ["business_employee_id", "code", "call_id", "department_fits"]
+#: Stands for the accepted call of a pair without one; above all call ids.
+NO_CALL = np.iinfo(np.int64).max
+
 RANGE_COUNTS = StructType([StructField("range", LongType()), StructField("n", LongType())])
 
 
-def _settle_pair(key: tuple, calls: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide the calls for one employee and course again when one arrives.
+def _settle_pairs(key: tuple, calls: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the calls for a group's employees and courses again when some arrive.
 
-    The lowest call with a valid department is accepted and refuses all later ones.
-    Only calls up to that one can still change, so only they are remembered.
+    The lowest call with a valid department is accepted and refuses all later ones
+    for the same employee and course. Only calls up to that one can still change, so
+    only they are remembered.
     """
-    known = dict(zip(*state.get)) if state.exists else {}
-    arrived = {int(i): bool(fits) for part in calls for i, fits in zip(part["call_id"], part["department_fits"])}
-
-    def verdicts(fits: dict[int, bool]) -> tuple[int | None, dict[int, int | None]]:
-        winner = min((i for i, f in fits.items() if f), default=None)
-        return winner, {i: None if i == winner else 547 if winner is None or i < winner else 51005 for i in fits}
-
-    _, before = verdicts(known)
-    together = {**arrived, **known}
-    winner, now = verdicts(together)
-    changed = [i for i in now if i not in before or before[i] != now[i]]
-    remembered = sorted(i for i in together if winner is None or i <= winner)
-    state.update((remembered, [together[i] for i in remembered]))
+    together = pd.concat(calls)[REMEMBERED].assign(known=False)
+    if state.exists:
+        together = pd.concat([pd.DataFrame(dict(zip(REMEMBERED, state.get))).assign(known=True), together])
+    together = together.drop_duplicates(REMEMBERED[:3], ignore_index=True)
+    ids, known = together["call_id"], together["known"]
+    pair = [together["business_employee_id"], together["code"]]
+
+    def winners(fits: pd.Series) -> pd.Series:
+        return ids.where(fits, NO_CALL).groupby(pair).transform("min")
+
+    def verdicts(winner: pd.Series) -> np.ndarray:
+        return np.select([ids == winner, ids < winner], [0, 547], 51005)
+
+    winner = winners(together["department_fits"])
+    before, now = verdicts(winners(together["department_fits"] & known)), verdicts(winner)
+    remembered = together[ids <= winner]
+    state.update(tuple(remembered[name].tolist() for name in REMEMBERED))
+    changed = ~known | (before != now)
     yield pd.DataFrame({
-        "call_id": changed, "error_number": pd.array([now[i] for i in changed], "Int32"),
-        "was_accepted": [i in before and before[i] is None for i in changed],
-    })
+        "call_id": ids, "error_number": pd.arrays.IntegerArray(now.astype("int32"), now == 0), "was_accepted": known & (before == 0),
+    })[changed]
 
 
 def _stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -350,8 +364,8 @@ def enrollment_stream(
 
     What the tables say about a call is settled when it arrives. Which call takes an
     (employee, course) pair depends on the pair's other calls: Spark's keyed state
-    remembers those that a lower call id could still change, so a batch looks up
-    the pairs of its own calls and never reads earlier decisions.
+    remembers those that a lower call id could still change, for groups of pairs, so a
+    batch looks up the groups of its own calls and never reads earlier decisions.
 
     Stores below ``work_dir``, each partitioned by micro-batch, so that a retried
     batch overwrites its own rows:
@@ -384,11 +398,13 @@ def enrollment_stream(
         F.col("first_error").isNotNull().alias("decided"), F.lit(False).alias("was_accepted"),
     )
     settled = (
-        checked.filter("first_error is null").select("business_employee_id", "code", "call_id", "department_fits")
-        .groupBy("business_employee_id", "code")
+        checked.filter("first_error is null")
+        .select(*REMEMBERED, F.pmod(F.xxhash64("business_employee_id", "code"), F.lit(PAIR_GROUPS)).alias("pair_group"))
+        .groupBy("pair_group")
         .applyInPandasWithState(
-            _settle_pair, "call_id long, error_number int, was_accepted boolean",
-            "call_ids array<long>, department_fits array<boolean>", "append", GroupStateTimeout.NoTimeout,
+            _settle_pairs, "call_id long, error_number int, was_accepted boolean",
+            "employees array<long>, codes array<string>, call_ids array<long>, department_fits array<boolean>",
+            "append", GroupStateTimeout.NoTimeout,
         )
         .withColumn("decided", F.lit(True))
     )

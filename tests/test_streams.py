@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +61,34 @@ def test_enrollment_stream_restart_equals_batch(spark, data_dir):
     assert len({r.error_log_id for r in errors}) == len(errors) == final.filter("error_number is not null").count()
 
 
+class State:
+    """What the state function uses of Spark's group state."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_pairs_of_a_group_are_settled_together():
+    rng = random.Random(3)
+    calls = [(rng.randrange(6), rng.choice("ab"), 2**60 + i, rng.random() < 0.4) for i in range(80)]
+    arriving = rng.sample(calls, len(calls)) + calls[:10]
+    state, errors, accepted = State(), {}, set()
+    for start in range(0, len(arriving), 9):
+        batch = pd.DataFrame(arriving[start : start + 9], columns=streams.REMEMBERED)
+        for row in pd.concat(streams._settle_pairs((0,), iter([batch[:4], batch[4:]]), state)).itertuples():
+            assert row.was_accepted == (row.call_id in accepted)
+            errors[row.call_id] = None if pd.isna(row.error_number) else row.error_number
+            (accepted.discard if errors[row.call_id] else accepted.add)(row.call_id)
+    taken, expected = set(), {}
+    for employee, code, call, fits in calls:
+        expected[call] = 51005 if (employee, code) in taken else None if fits else 547
+        taken |= {(employee, code)} if fits else set()
+    assert errors == expected
+    assert len(state.get[2]) < len(calls)
+
+
 @pytest.fixture
 def other_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
