@@ -3,13 +3,16 @@
 A word's embedding is the sum of the embeddings of its hash and of its first
 bytes' hash, so that inflected forms share what was learned. Filters of one to
 three words slide over the whole text, each keeps its strongest response, and a
-logistic output weighs these. The network is trained in numpy on a bounded sample
-of labelled documents. A quarter of the sample is set aside to place the decision
+logistic output weighs these. It learns from every labelled document that is not
+held out. In each round the tasks train copies of the network on their own documents
+and Spark averages what they changed, so only the network itself, whose size is fixed,
+passes through the driver. A quarter of the documents is set aside to place the decision
 threshold for each language, where the language is itself predicted from the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -18,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.llm.common import WORD_BYTES, hash_share, held_out, read_corpus, sample_by_class, text_pieces
+from certloom.llm.common import WORD_BYTES, hash_share, held_out, read_corpus, staged, text_pieces
 from certloom.llm.language import Profiles, learn_profiles
 
-#: Labelled documents of each class that the network learns from.
-DOCS_PER_CLASS = 3000
-#: Bytes of text of each class that the network learns from, which bounds what the driver holds.
-BYTES_PER_CLASS = 32 << 20
+#: Labelled documents that a task trains on, about; more documents make more tasks.
+TASK_DOCS = 4000
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 FILTERS = 8
@@ -33,6 +34,9 @@ STEM_BYTES = 5
 #: Words that the filters slide over at a time.
 WORDS_AT_ONCE = 1 << 17
 EPOCHS = 6
+RATE = 0.05
+#: Shapes of the output weights, the filters, the biases and the offset, which fills a row.
+SHAPES = [(FILTERS * len(WIDTHS),), *[(w, DIMENSIONS, FILTERS) for w in WIDTHS], *[(FILTERS,) for _ in WIDTHS], (DIMENSIONS,)]
 
 
 def hashed_words(text: bytes | None) -> np.ndarray:
@@ -56,24 +60,37 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=lambda: {"": 0.0})
 
     def responses(self, ids: np.ndarray):
-        """Strongest response of every filter, where it was, and the padded word vectors."""
-        words = np.zeros((max(ids.shape[1], max(WIDTHS)), DIMENSIONS), np.float32)
-        words[: ids.shape[1]] = self.embeddings[ids[0]] + self.embeddings[ids[1]]
+        """Strongest response of every filter, and where it was."""
+        words = self.embeddings.take(ids[0], 0) + self.embeddings.take(ids[1], 0)
+        if len(words) < max(WIDTHS):
+            words = np.pad(words, ((0, max(WIDTHS) - len(words)), (0, 0)))
+        # Each filter's response to each word, by the word's place in the filter.
+        single = np.concatenate(self.filters).transpose(0, 2, 1).reshape(-1, DIMENSIONS) @ words.T
         strongest, places = [], []
-        for width, weights, bias in zip(WIDTHS, self.filters, self.biases):
+        for width, bias in zip(WIDTHS, self.biases):
             last = len(words) - width + 1
-            response = sum(words[i : i + last] @ weights[i] for i in range(width))
-            at = response.argmax(0)
+            response = single[:FILTERS, :last]
+            for i in range(1, width):
+                response = response + single[i * FILTERS : (i + 1) * FILTERS, i : i + last]
+            single = single[width * FILTERS :]
+            at = response.argmax(1)
             places.append(at)
-            strongest.append(response[at, np.arange(FILTERS)] + bias)
-        return np.concatenate(strongest), places, words
+            strongest.append(response[np.arange(FILTERS), at] + bias)
+        return np.concatenate(strongest), places
 
-    def logit(self, ids: np.ndarray) -> float:
+    def peaks(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of every filter to a text of any length, and where it was."""
         # Long texts pass in parts that overlap by all but one word of the widest filter.
         overlap = max(WIDTHS) - 1
-        starts = range(0, max(ids.shape[1] - overlap, 1), WORDS_AT_ONCE)
-        strongest = np.max([self.responses(ids[:, i : i + WORDS_AT_ONCE + overlap])[0] for i in starts], 0)
-        return float(np.maximum(strongest, 0) @ self.output + self.offset)
+        strongest, places = np.full(FILTERS * len(WIDTHS), -np.inf), np.zeros(FILTERS * len(WIDTHS), int)
+        for start in range(0, max(ids.shape[1] - overlap, 1), WORDS_AT_ONCE):
+            found, at = self.responses(ids[:, start : start + WORDS_AT_ONCE + overlap])
+            places = np.where(found > strongest, np.concatenate(at) + start, places)
+            strongest = np.maximum(strongest, found)
+        return strongest, places
+
+    def logit(self, ids: np.ndarray) -> float:
+        return float(np.maximum(self.peaks(ids)[0], 0) @ self.output + self.offset)
 
     def score(self, text: bytes | None, profiles: Profiles) -> float:
         """Toxicity from 0 to 1, shifted so that 0.5 is the threshold of the text's language."""
@@ -81,59 +98,137 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(np.clip(threshold - self.logit(hashed_words(text)), -30, 30))))
 
 
-def _class_evidence(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How much more often toxic documents hold a bucket than others, damped for rare buckets."""
-    holds = np.ones((2, BUCKETS))
-    for ids, label in zip(examples, labels):
-        holds[label, np.unique(ids)] += 1
-    share = holds / (np.bincount(labels, minlength=2)[:, None] + 2)
-    seen = holds.sum(0) - 2
-    return np.log(share[1] / share[0]) * seen / (seen + 10)
+def _arrays(table: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The weights of ``SHAPES`` and the sums of their squared steps, which follow the embeddings in ``table``."""
+    flat, arrays = table[BUCKETS:].reshape(-1), []
+    for shape in SHAPES * 2:
+        size = int(np.prod(shape))
+        arrays.append(flat[:size].reshape(shape))
+        flat = flat[size:]
+    return arrays[: len(SHAPES)], arrays[len(SHAPES) :]
 
 
-def train(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.05) -> ToxicityModel:
-    """Fit the network by stochastic gradient steps with per-weight step sizes."""
+def _network(table: np.ndarray) -> ToxicityModel:
+    output, *rest, offset = _arrays(table)[0]
+    return ToxicityModel(table[:BUCKETS], rest[: len(WIDTHS)], rest[len(WIDTHS) :], output, float(offset[0]))
+
+
+def _untrained(evidence: np.ndarray) -> np.ndarray:
+    """The table of a new network.
+
+    The first dimension of the embeddings starts from class frequencies: with one
+    telling word in a long text, a filter rarely finds it from random vectors.
+    """
     rng = np.random.default_rng(0)
-    embeddings = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    # The first dimension starts from class frequencies: with one telling word in a
-    # long text, a filter rarely finds it from random vectors.
-    embeddings[:, 0] = _class_evidence(examples, labels)
-    filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
-    for weights in filters:
+    rows = BUCKETS + 2 * sum(int(np.prod(shape)) for shape in SHAPES) // DIMENSIONS
+    table = rng.normal(0, 0.01, (rows, DIMENSIONS)).astype(np.float32)
+    table[:BUCKETS, 0] = evidence
+    (output, *rest, offset), history = _arrays(table)
+    for weights in rest[: len(WIDTHS)]:
+        weights[:] = rng.normal(0, 0.1, weights.shape)
         weights[:, 0] = np.abs(weights[:, 0]) + 0.5 / len(weights)
-    biases = [np.full(FILTERS, -0.5, np.float32) for _ in WIDTHS]
-    model = ToxicityModel(embeddings, filters, biases, np.full(FILTERS * len(WIDTHS), 0.1, np.float32), -1.0)
-    history = [np.full_like(a, 1e-2) for a in (model.output, *filters, *biases)]
-    offset_history = 1e-2
-    for _ in range(epochs):
-        for n in rng.permutation(len(examples)):
-            strongest, places, words = model.responses(examples[n])
-            active = np.maximum(strongest, 0)
-            error = 1 / (1 + np.exp(-np.clip(active @ model.output + model.offset, -30, 30))) - labels[n]
-            back = (error * model.output * (strongest > 0)).reshape(len(WIDTHS), FILTERS)
-            steps = [error * active]
-            for width, at, g in zip(WIDTHS, places, back):
-                steps.append(np.stack([(words[at + i] * g[:, None]).T for i in range(width)]))
-            for value, step, seen in zip((model.output, *filters, *biases), (*steps, *back), history):
-                seen += step * step
-                value -= rate * step / np.sqrt(seen)
-            offset_history += error * error
-            model.offset -= rate * error / np.sqrt(offset_history)
-            for weights, width, at, g in zip(filters, WIDTHS, places, back):
-                for i in range(width):
-                    inside = (at + i < examples[n].shape[1]) & (g != 0)
-                    change = (0.1 * rate * g * weights[i]).T[inside]
-                    for ids in examples[n]:
-                        np.subtract.at(embeddings, ids[(at + i)[inside]], change)
-    return model
-
-
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between neighbouring outputs that splits the labels with the fewest errors."""
+    for bias in rest[len(WIDTHS) :]:
+        bias[:] = -0.5
+    output[:], offset[:] = 0.1, -1.0
+    for seen in history:
+        seen[:] = 1e-2
+    return table
+
+
+def _learn(model: ToxicityModel, arrays: tuple, ids: np.ndarray, label: int, weight: float) -> None:
+    """Change the model's table, of which ``arrays`` are parts, by a gradient step for one document.
+
+    Every weight has a step size of its own.
+    """
+    weights, history = arrays
+    strongest, places = model.peaks(ids)
+    active = np.maximum(strongest, 0)
+    error = weight * (1 / (1 + np.exp(-np.clip(active @ model.output + weights[-1][0], -30, 30))) - label)
+    back = (error * model.output * (strongest > 0)).reshape(len(WIDTHS), FILTERS)
+    places = places.reshape(len(WIDTHS), FILTERS)
+    steps, read = [error * active], []
+    for width, at, g in zip(WIDTHS, places, back):
+        spots = at + np.arange(width)[:, None]
+        inside = spots < ids.shape[1]
+        words = np.zeros((width, FILTERS, DIMENSIONS), np.float32)
+        words[inside] = model.embeddings[ids[:, spots[inside]]].sum(0)
+        steps.append((words * g[:, None]).transpose(0, 2, 1))
+        read.append((spots, inside & (g != 0)))
+    for value, step, seen in zip(weights, (*steps, *back, error), history):
+        seen += step * step
+        value -= RATE * step / np.sqrt(seen)
+    for filters, g, (spots, used) in zip(model.filters, back, read):
+        change = (0.1 * RATE * g * filters).transpose(0, 2, 1)[used]
+        for row in ids:
+            np.subtract.at(model.embeddings, row[spots[used]], change)
+
+
+def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashed words and label of each row (ids, size, toxic)."""
+    for ids, size, toxic in zip(*(batch[name].to_pylist() for name in ("ids", "size", "toxic"))):
+        yield np.frombuffer(_unpacked(ids, size), np.int32).reshape(2, -1), toxic
+
+
+def class_evidence(examples: DataFrame, n: np.ndarray) -> np.ndarray:
+    """How much more often toxic documents hold a bucket than others, damped for rare buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holds = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for ids, toxic in _examples(batch):
+                holds[toxic, np.unique(ids)] += 1
+        held = np.flatnonzero(holds.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, holds[:, held])], ["bucket", "clean", "toxic"])
+
+    counts = examples.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    seen = np.zeros((2, BUCKETS))
+    seen[:, counts["bucket"].to_numpy()] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
+    share = (seen + 1) / (n[:, None] + 2)
+    return np.log(share[1] / share[0]) * seen.sum(0) / (seen.sum(0) + 10)
+
+
+def train(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
+    """Fit the network to all rows (ids, size, toxic).
+
+    Both classes weigh the same, however rare one is. A round averages each changed
+    row of the network's table over the tasks that changed it.
+    """
+    n = np.zeros(2)
+    for toxic, count in examples.groupBy("toxic").count().collect():
+        n[toxic] = count
+    table = _untrained(class_evidence(examples, n))
+    weight = n.sum() / np.maximum(2 * n, 1)
+    names = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = table.copy()
+        model, arrays = _network(own), _arrays(own)
+        for batch in batches:
+            for ids, toxic in _examples(batch):
+                _learn(model, arrays, ids, toxic, weight[toxic])
+        changed = np.flatnonzero((own != table).any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(changed), *map(pa.array, own[changed].T.copy())], ["row", *names])
+
+    for _ in range(epochs if n.all() else 0):
+        changes = examples.mapInArrow(practise, "row long, " + ", ".join(f"{v} float" for v in names))
+        changes = changes.groupBy("row").agg(*[F.avg(v).cast("float").alias(v) for v in names]).toArrow()
+        table = table.copy()
+        table[changes["row"].to_numpy()] = np.stack([changes[v].to_numpy() for v in names], 1)
+    return _network(table)
+
+
+def best_threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray | None = None) -> float:
+    """The middle of the gap between neighbouring outputs that splits the labels with the fewest errors.
+
+    ``toxic`` and ``clean`` count the documents with each output; without ``clean``
+    there is one document each.
+    """
+    clean = 1 - toxic if clean is None else clean
     order = np.argsort(logits, kind="stable")
-    logits, labels = logits[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
-    errors[1:-1][logits[1:] == logits[:-1]] = len(labels) + 1
+    logits, toxic, clean = logits[order], toxic[order], clean[order]
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
+    errors[1:-1][logits[1:] == logits[:-1]] = toxic.sum() + clean.sum() + 1
     edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     gaps = edges[1:] - edges[:-1]
     best = np.flatnonzero(errors == errors.min())
@@ -141,51 +236,66 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     return float((edges[cut] + edges[cut + 1]) / 2)
 
 
-def training_documents(docs: DataFrame, labels: DataFrame, docs_per_class: int, bytes_per_class: int) -> DataFrame:
-    """Rows (doc_id, toxic) to learn from, none held out: about ``docs_per_class`` of each class.
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True) if size else b""
+
 
-    Documents are taken in the order of a hash of their ids until the next one would
-    exceed ``bytes_per_class``, so long texts have the same chance as short ones.
-    Only the ids and sizes of the bounded sample come to the driver.
+def training_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (doc_id, toxic, packed, size) of all documents to learn from: those with a label and a text, none held out.
+
+    The texts are compressed before they are shuffled to their labels.
     """
-    named = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    sample = sample_by_class(named.select("doc_id", "toxic"), "toxic", ["doc_id"], docs_per_class)
-    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(sample, "doc_id").where("size is not null")
-    taken, total = [], {}
-    for row in sorted(sizes.withColumn("turn", hash_share(F.lit("training"), F.col("doc_id"))).collect(), key=lambda r: (r.turn, r.doc_id)):
-        if not total.get(row.toxic) or total[row.toxic] + row.size <= bytes_per_class:
-            taken.append((row.doc_id, row.toxic))
-            total[row.toxic] = total.get(row.toxic, 0) + row.size
-    return docs.sparkSession.createDataFrame(taken, sample.schema).distinct()
-
-
-def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> tuple[ToxicityModel, Profiles]:
-    """Train on about ``docs_per_class`` labelled documents of each class, none held out."""
-    profiles = learn_profiles(docs)
 
-    @F.arrow_udf("ids binary, lang string")
-    def prepare(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("packed binary, size long")
+    def pack(texts: pa.Array) -> pa.Array:
         texts = [t.as_py() for t in texts]
-        ids = pa.array([hashed_words(t).tobytes() for t in texts], pa.binary())
-        return pa.StructArray.from_arrays([ids, pa.array([profiles.nearest(t)[0] for t in texts])], ["ids", "lang"])
+        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        return pa.StructArray.from_arrays([packed, pa.array(map(len, texts), pa.int64())], ["packed", "size"])
 
-    # The sample is bounded, whatever the size of the tables.
-    chosen = F.broadcast(training_documents(docs, labels, docs_per_class, BYTES_PER_CLASS))
-    rows = docs.select("doc_id", F.col("text").cast("binary")).where("text is not null").join(chosen, "doc_id").select(
-        "toxic", prepare("text").alias("x"), (hash_share(F.lit("threshold"), F.col("doc_id")) < 0.25).alias("aside"), "doc_id"
-    )
-    rows = sorted(rows.collect(), key=lambda r: r.doc_id)
-    examples = [np.frombuffer(r.x.ids, np.int32).reshape(2, -1) for r in rows]
-    toxic = np.array([r.toxic for r in rows], int)
-    aside = np.array([r.aside for r in rows], bool)
-    model = train([e for e, a in zip(examples, aside) if not a], toxic[~aside])
-
-    logits = np.array([model.logit(e) for e, a in zip(examples, aside) if a])
-    langs, toxic = np.array([r.x.lang for r in rows if r.aside]), toxic[aside]
+    texts = docs.where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+    texts = texts.select("doc_id", pack(F.col("text").cast("binary")).alias("text"))
+    named = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    return texts.join(named.hint("merge"), "doc_id").select("doc_id", "toxic", "text.*")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, Profiles]:
+    """Train on all labelled documents that are not held out."""
+    profiles = learn_profiles(docs)
+
+    @F.arrow_udf("ids binary, size long, lang string")
+    def prepare(packed: pa.Array, size: pa.Array, aside: pa.Array) -> pa.Array:
+        ids, sizes, langs = [], [], []
+        for data, length, apart in zip(packed, size.to_pylist(), aside.to_pylist()):
+            text = _unpacked(data.as_py(), length)
+            words = hashed_words(text).tobytes()
+            ids.append(pa.compress(words, "zstd", asbytes=True))
+            sizes.append(len(words))
+            langs.append(profiles.nearest(text)[0] if apart else None)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(langs, pa.string())], ["ids", "size", "lang"])
+
+    aside = hash_share(F.lit("threshold"), F.col("doc_id")) < 0.25
+    rows = training_documents(docs, labels).withColumn("aside", aside)
+    rows = rows.select("doc_id", "toxic", "aside", prepare("packed", "size", "aside").alias("x")).select("doc_id", "toxic", "aside", "x.*")
+    # Every task gets a random part of the documents, in random order.
+    turn = hash_share(F.lit("training"), F.col("doc_id"))
+    rows = rows.repartition(labels.count() // TASK_DOCS + 1, turn).sortWithinPartitions(turn, "doc_id", "toxic")
+    rows = staged(rows, "labelled")
+    model = train(rows.where("not aside").select("ids", "size", "toxic"))
+
+    @F.arrow_udf("double")
+    def logit(ids: pa.Array, size: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([ids, size, size], ["ids", "size", "toxic"])
+        return pa.array([model.logit(words) for words, _ in _examples(batch)], pa.float64())
+
+    # Outputs are counted to two decimals, so that few numbers come to the driver.
+    outputs = rows.where("aside").select("lang", "toxic", F.round(logit("ids", "size"), 2).alias("logit")).groupBy("lang", "logit")
+    found = outputs.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect()
+    langs = np.array([r.lang for r in found], str)
+    logits, toxic, clean = np.array([(r.logit, r.toxic, r.clean) for r in found]).reshape(-1, 3).T
     for lang in ["", *sorted(set(langs))]:
         own = (langs == lang) | (lang == "")
-        if min(np.bincount(toxic[own], minlength=2)) >= (1 if lang == "" else 10):
-            model.thresholds[lang] = best_threshold(logits[own], toxic[own])
+        if min(toxic[own].sum(), clean[own].sum()) >= (1 if lang == "" else 10):
+            model.thresholds[str(lang)] = best_threshold(logits[own], toxic[own], clean[own])
     return model, profiles
 
 

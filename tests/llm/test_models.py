@@ -2,6 +2,7 @@
 
 import random
 import time
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -145,8 +146,24 @@ def test_toxicity_learns_from_long_texts_alone(spark):
 
 
 def test_training_texts_are_bounded_by_size(spark):
+    # Only by the size of the table: every labelled text that is not held out is learned from.
     docs = documents(spark, [(i, "a" * (5000 if i % 3 else 50), None, None, None) for i in range(300)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id bigint, toxic int")
-    chosen = toxicity.training_documents(docs, labels, 1000, 100_000).join(docs, "doc_id")
-    size = {r[0]: (r[1], r[2]) for r in chosen.groupBy("toxic").agg(F.sum(F.length("text")), F.count_if(F.length("text") > 50)).collect()}
-    assert all(90_000 < total <= 100_000 and long > 5 for total, long in size.values()) and len(size) == 2
+    chosen = toxicity.training_documents(docs, labels)
+    learned = [i for i in range(300) if crc32(str(i).encode()) % 5]
+    assert sorted((r.doc_id, r.toxic, r.size) for r in chosen.collect()) == [(i, i % 2, 5000 if i % 3 else 50) for i in learned]
+
+
+def test_toxicity_learns_from_every_document(spark, monkeypatch):
+    # "vrax" stands for an insult; a network that learned from a part of the texts would count fewer.
+    monkeypatch.setattr(toxicity, "TASK_DOCS", 40)
+    counted = []
+    evidence = toxicity.class_evidence
+    monkeypatch.setattr(toxicity, "class_evidence", lambda rows, n: counted.append(n.tolist()) or evidence(rows, n))
+    docs = documents(spark, [(i, "tea and cake" + " vrax" * (i % 2), None, None, None) for i in range(9000)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9000)], "doc_id bigint, toxic int")
+    found = toxicity.score_toxicity(docs, labels)
+    aside = toxicity.hash_share(F.lit("threshold"), F.col("doc_id")) < 0.25
+    learned = labels.where(~aside & (F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    assert counted == [[learned.where(f"toxic = {t}").count() for t in (0, 1)]]
+    assert found.where("(toxicity >= 0.5) <> (doc_id % 2 = 1)").isEmpty()
